@@ -178,11 +178,11 @@ def series_weighting(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SERIES_WEIGHTING_SQL = f"""with {CLEAN_POINTS_SQL},
-s as (select dataset, series, min(value) lo, max(value) hi, any_value(variable) variable from clean group by all)
+s as (select dataset, series, min(value) lo, max(value) hi, any_value(variable) var from clean group by all)
 select dataset, series, t,
-  case variable when 'load' then 2.0 when 'ev_charging' then 1e-6 else 1.0 end as w,
+  case var when 'load' then 2.0 when 'ev_charging' then 1e-6 else 1.0 end as w,
   case when value is null then null when hi = lo then 0.0 else (value - lo) / (hi - lo) end
-  * case variable when 'load' then 2.0 when 'ev_charging' then 1e-6 else 1.0 end as xw
+  * case var when 'load' then 2.0 when 'ev_charging' then 1e-6 else 1.0 end as xw
 from clean join s using (dataset, series)"""
 
 

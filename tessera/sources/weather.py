@@ -56,11 +56,12 @@ def quarantine_rule(value: str = "value", variable: str = "variable"):
     NaN; negative for any variable but temperature; above 1 for cloud cover (a fraction).
     """
     v = F.col(value)
-    return (
+    rule = (
         F.isnan(v)
         | ((F.col(variable) != F.lit("temperature")) & (v < 0))
         | ((F.col(variable) == F.lit("cloud_cover")) & (v > 1))
-    ).fillna(False)
+    )
+    return F.coalesce(rule, F.lit(False))
 
 
 def split_quarantine(weather: DataFrame) -> tuple[DataFrame, DataFrame]:
