@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import cluster as C
 from tessera.operators import periods as P
 from tessera.operators.distances import period_distances
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 from tessera.sources.weather import clean_points
 
@@ -67,9 +68,9 @@ def view_of(pts: DataFrame, horizon: int | None = YEAR_HOURS, steps: int = 24, s
             "vec", F.transform("vec", lambda v: v * F.coalesce(F.col("w"), F.lit(1.0)))
         ).drop("w")
     periods = cells.groupBy("dataset").agg((F.max("period_idx") + 1).alias("n_periods"))
-    pairs = period_distances(vectors, periods).persist()
+    pairs = cut_lineage(period_distances(vectors, periods))
     return ClusterView(pts, cells, vectors, periods, pairs, stats)
 
 
 def ward_assignment(view: ClusterView, k: int = DEFAULT_K) -> DataFrame:
-    return C.cluster_hierarchical(view.pairs, view.periods, k).persist()
+    return cut_lineage(C.cluster_hierarchical(view.pairs, view.periods, k))

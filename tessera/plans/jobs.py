@@ -30,7 +30,7 @@ from tessera.plans.apply import MAX_SELECTION_ROWS, YEAR_DAYS
 from tessera.plans.common import DEFAULT_K, YEAR_HOURS, ClusterView, points, view_of
 from tessera.plans.prepare import DAY_TO_INDEX, FORCED_DAYS, VARIABLE_WEIGHTS
 from tessera.plans.reduce import MINMAXMEAN_RULES, write_handoff
-from tessera.session import work_root
+from tessera.session import cut_lineage, work_root
 from tessera.sources import versioned
 from tessera.sources.tables import DATABASE_TABLES, SCHEMAS, read_table, table_path
 
@@ -104,7 +104,7 @@ def fit_typical_periods(view: ClusterView, opts: FitOptions) -> dict[str, DataFr
     """Cluster, represent, add extremes, rescale, weight and segment.  Returns the frames of the fit:
     ``assignment``, ``centres``, ``labels`` (dataset, cluster, period standing for it), ``weights``,
     ``typical`` (segmented when asked)."""
-    a = _assign(view, opts).persist()
+    a = cut_lineage(_assign(view, opts))
     centres, chosen = _represent(view, a, opts)
     extreme_clusters = None
     if opts.extremes != "none":
@@ -162,7 +162,7 @@ def period_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.sql import Window
 
     view = view_of(points(spark, folder), YEAR_HOURS)
-    cuts = C.cluster_sweep(view.pairs, view.periods, list(SWEEP_COUNTS)).persist()
+    cuts = cut_lineage(C.cluster_sweep(view.pairs, view.periods, list(SWEEP_COUNTS)))
     members = view.cells.join(cuts, ["dataset", "period_idx"])
     centres = members.groupBy("dataset", "k", "cluster", "series", "step").agg(F.avg("x").alias("c"))
     pred = members.join(centres, ["dataset", "k", "cluster", "series", "step"]).select(
@@ -197,7 +197,7 @@ def _selection_from_fit(view: ClusterView, n_final: int) -> tuple[DataFrame, Dat
     ).select("dataset", F.col("_f.rank").alias("rank"),
              F.floor(F.col("_f.day") + DAY_TO_INDEX).cast("bigint").alias("period_idx"))
     k = max(1, n_final - len(FORCED_DAYS))
-    a = C.cluster_hierarchical(view.pairs, view.periods, k).persist()
+    a = cut_lineage(C.cluster_hierarchical(view.pairs, view.periods, k))
     meds = C.medoids(view.pairs, a).select("dataset", "cluster", F.col("medoid").alias("centre_period"))
     picks = X.first_picks(X.pick_list(X.peak_periods(view.points, 0), None, forced, kinds=()))
     picks = X.drop_centre_equal(picks, view.pairs, meds)
@@ -214,7 +214,7 @@ def _selection_from_fit(view: ClusterView, n_final: int) -> tuple[DataFrame, Dat
 
 
 def _pc_points(spark: SparkSession, folder: str) -> DataFrame:
-    scores = PCA.pca_scores(points(spark, folder), YEAR_HOURS, PCA_COMPONENTS)
+    scores = cut_lineage(PCA.pca_scores(points(spark, folder), YEAR_HOURS, PCA_COMPONENTS))
     return scores.select("dataset", F.format_string("pc%d", F.col("component")).alias("series"), "t",
                          F.col("score").alias("value"))
 

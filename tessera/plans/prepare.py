@@ -16,7 +16,7 @@ from tessera.operators import scaling as SC
 from tessera.operators import timeseries as TS
 from tessera.operators.cluster import cluster_averaging as averaging
 from tessera.plans.common import STUDY_YEAR, YEAR_HOURS, points
-from tessera.session import work_root
+from tessera.session import fresh_folder, work_root
 from tessera.sources import versioned
 from tessera.sources.tables import read_table
 from tessera.sources.weather import current_values, latest_per_key, split_quarantine
@@ -371,7 +371,7 @@ def ingest_weather_points(spark: SparkSession, folder: str) -> DataFrame:
     from tessera.sources.tables import table_path
     from tessera.sources.weather import ingest_delivery
 
-    root = f"{work_root(spark)}/current_values"
+    root = fresh_folder(spark, "current_values")
     path = table_path(folder, "weather_points")
     ingest_delivery(spark, path, root)
     ingest_delivery(spark, path, root)

@@ -11,16 +11,21 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera") -> SparkSession:
-    """A session tuned for the library: AQE on, UTC session zone, Arrow transfer, no web UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera",
+                  driver_memory: str = "16g") -> SparkSession:
+    """A session tuned for the library: AQE on, UTC session zone, Arrow transfer, no web UI.
+
+    ``driver_memory`` only matters for local runs, where the driver JVM also runs every task.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -51,3 +56,14 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run of one job."""
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     return os.path.join(work_root(spark), name, stamp)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the shared work folder and continue from it.
+
+    Used after expensive stages that several later stages read (pair distances, cluster assignments,
+    component scores): the plan that follows starts from the written files, so a lost executor does not
+    recompute the whole history and the query plans stay small.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
