@@ -125,11 +125,12 @@ def fit_typical_periods(view: ClusterView, opts: FitOptions) -> dict[str, DataFr
             centres = centres.unionByName(ex_centres)
             chosen = chosen.unionByName(ex.select("dataset", "cluster", F.col("period_idx").alias("centre_period")))
             extreme_clusters = ex.select("dataset", "cluster")
-            a = a.select("dataset", "period_idx", "cluster")
+            a = cut_lineage(a.select("dataset", "period_idx", "cluster"))
     sizes = R.cluster_sizes(a)
     if opts.rescale:
         originals = view.cells.groupBy("dataset", "series").agg(F.sum("x").alias("total"))
         centres = EV.rescale_to_mean(centres, sizes, originals, extreme_clusters=extreme_clusters).drop("converged")
+    centres = cut_lineage(centres)
     weights = sizes.select("dataset", "cluster", F.col("size").cast("double").alias("weight"))
     labels = chosen.select("dataset", "cluster", day_label(F.col("centre_period") + 1).alias("season"))
     if opts.segments:
@@ -202,15 +203,17 @@ def _selection_from_fit(view: ClusterView, n_final: int) -> tuple[DataFrame, Dat
     picks = X.first_picks(X.pick_list(X.peak_periods(view.points, 0), None, forced, kinds=()))
     picks = X.drop_centre_equal(picks, view.pairs, meds)
     ex = X.number_extremes(picks, a.groupBy("dataset").agg((F.max("cluster") + 1).alias("k")))
-    a2 = X.extreme_new_centre(a, ex, view.pairs, meds).select("dataset", "period_idx", "cluster")
+    a2 = cut_lineage(X.extreme_new_centre(a, ex, view.pairs, meds).select("dataset", "period_idx", "cluster"))
     chosen = meds.unionByName(ex.select("dataset", "cluster", F.col("period_idx").alias("centre_period")))
-    labels = chosen.select("dataset", "cluster", day_label(F.col("centre_period") - DAY_TO_INDEX).alias("season"))
+    labels = cut_lineage(
+        chosen.select("dataset", "cluster", day_label(F.col("centre_period") - DAY_TO_INDEX).alias("season"))
+    )
     weights = R.cluster_sizes(a2).join(labels, ["dataset", "cluster"]).select(
         "dataset", "season", F.col("size").cast("double").alias("weight")
     )
     sequence = a2.join(labels, ["dataset", "cluster"]).select("dataset", F.col("period_idx").alias("position"),
                                                               "season")
-    return weights, sequence
+    return cut_lineage(weights), cut_lineage(sequence)
 
 
 def _pc_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -474,7 +477,8 @@ def table_set_sink(spark: SparkSession, folder: str) -> DataFrame:
     write_table_set(spark, written, sel, root)
     parts = []
     for key in written:
-        back = versioned.read(spark, f"{root}/{key}")
+        schema = T.StructType(written[key].schema.fields + [T.StructField("copy", T.StringType())])
+        back = versioned.read(spark, f"{root}/{key}", schema=schema)
         parts.append(back.groupBy("copy").agg(F.count("*").alias("rows")).withColumn("table", F.lit(key)))
     out = parts[0]
     for p in parts[1:]:
