@@ -437,3 +437,53 @@ union all
 select ids.selection_id, 'seasonal_limits', c.row_id from seasonal_limits c join ids on true
 where c.db in (select db from dbs) and (c.season is null
   or exists (select 1 from sel where sel.selection_id = ids.selection_id and sel.season = c.season))"""
+
+
+# SQL stating the results of the table-building jobs above over the raw tables (DuckDB dialect).
+
+_VERSIONS_SQL = """v as (select db, cast(arg_max(value, row_id) filter (where element = 'DB_MAJOR') as bigint) major,
+  cast(arg_max(value, row_id) filter (where element = 'DB_MINOR') as bigint) minor from model_meta group by db),
+d31 as (select db from v where major = 3 and minor = 1),
+single as (select selection_id, season, weight, sum(weight) over (partition by selection_id) tot from day_selection
+  where selection_id not in (select selection_id from day_selection where contains(season, '-')))"""
+
+DISTRIBUTION_WEIGHTING_SQL = f"""with {_VERSIONS_SQL},
+dia as (select d.db, case when v.db is null then 'legacy' when major = 3 and minor = 0 then '3.0'
+  when major = 3 and minor = 1 then '3.1' else 'skip' end dialect from (select distinct db from demand_shares) d
+  left join v using (db))
+select s.selection_id, d.row_id, d.db, d.dsd * case dia.dialect when '3.1' then s.weight
+  when '3.0' then 365 * s.weight / s.tot else s.weight / s.tot end as weighted
+from demand_shares d join dia using (db) join single s on d.season = s.season where dia.dialect <> 'skip'"""
+
+SEGMENT_FRACTIONS_SQL = f"""with {_VERSIONS_SQL},
+per as (select distinct db, cast(period as bigint) period from demand_shares where db in (select db from d31))
+select s.selection_id, p.db, p.period, s.season, printf('H%02d', h) tod, s.weight / (s.tot * 24) segfrac
+from single s cross join per p cross join range(1, 25) t(h)"""
+
+TIME_DIMENSIONS_SQL = f"""with {_VERSIONS_SQL},
+per as (select distinct db, cast(period as bigint) period from demand_shares where db in (select db from d31))
+select s.selection_id, p.db, 'season' kind, p.period, s.season label,
+  cast(row_number() over (partition by s.selection_id, p.db, p.period order by s.season) - 1 as bigint) seq
+from single s cross join per p
+union all
+select s.selection_id, d.db, 'tod', cast(null as bigint), printf('H%02d', h), cast(h as bigint)
+from (select distinct selection_id from single) s cross join (select distinct db from per) d cross join range(1, 25) t(h)"""
+
+SEQUENCE_RUNS_SQL = """with s as (select selection_id, position, season,
+  case when season = lag(season) over (partition by selection_id order by position) then 0 else 1 end brk
+  from day_sequence),
+r as (select *, sum(brk) over (partition by selection_id order by position rows unbounded preceding) - 1 run from s),
+g as (select selection_id, run, any_value(season) season, count(*) num_days from r group by selection_id, run),
+n as (select selection_id, count(*) nruns from g group by selection_id)
+select selection_id, 'S' || lpad(cast(run as varchar), cast(length(cast(nruns as varchar)) as integer), '0') seas_seq, season,
+  cast(num_days as bigint) num_days from g join n using (selection_id)"""
+
+METADATA_UPSERT_SQL = f"""with {_VERSIONS_SQL},
+m as (select db, element, arg_max(value, row_id) value from model_meta where db in (select db from d31)
+  group by db, element),
+sel as (select selection_id, sum(weight) w from day_selection group by selection_id)
+select s.selection_id, m.db, m.element, case when m.element = 'days_per_period' then s.w else m.value end value
+from m cross join sel s
+union all
+select s.selection_id, d.db, 'days_per_period', s.w from sel s cross join d31 d
+where not exists (select 1 from m where m.db = d.db and m.element = 'days_per_period')"""
