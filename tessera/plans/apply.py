@@ -487,3 +487,44 @@ from m cross join sel s
 union all
 select s.selection_id, d.db, 'days_per_period', s.w from sel s cross join d31 d
 where not exists (select 1 from m where m.db = d.db and m.element = 'days_per_period')"""
+
+DEMAND_APPLY_V3_1_SQL = f"""with {_VERSIONS_SQL},
+m as (select s.selection_id, d.row_id, d.db, d.region, d.period, d.demand_name, d.dsd * s.weight w
+  from demand_shares d join single s on d.season = s.season where d.db in (select db from d31)),
+f as (select *, case when sum(w) over g = 0 then 1.0 / count(*) over g else w end w2 from m
+  window g as (partition by selection_id, db, region, period, demand_name)),
+r as (select *, sum(w2) over (partition by selection_id, db, region, period, demand_name order by w2, row_id
+  rows unbounded preceding) / sum(w2) over (partition by selection_id, db, region, period, demand_name) share from f),
+c as (select *, max(case when share < 0.01 then w2 end)
+  over (partition by selection_id, db, region, period, demand_name) cut from r),
+z as (select *, case when cut is not null and w2 < cut then 0 else w2 end w3 from c)
+select selection_id, row_id, w3 / sum(w3) over (partition by selection_id, db, region, period, demand_name) dsd_out
+from z"""
+
+_OLDER_DEMAND_SQL = """with {versions},
+dbs as ({dbs}),
+m as (select s.selection_id, d.row_id, d.db, d.region, d.demand_name, d.dsd * {factor} w
+  from demand_shares d join single s on d.season = s.season where d.db in (select db from dbs))
+select selection_id, row_id, case when sum(w) over g = 0 then null else w / sum(w) over g end dsd_out from m
+  window g as (partition by selection_id, db, region, demand_name)
+union all
+select s.selection_id, d.row_id, d.dsd from demand_shares d cross join (select distinct selection_id from single) s
+where d.db in (select db from dbs) and d.season is null"""
+
+DEMAND_APPLY_V3_SQL = _OLDER_DEMAND_SQL.format(
+    versions=_VERSIONS_SQL, dbs="select db from v where major = 3 and minor = 0", factor="365 * s.weight / s.tot")
+
+DEMAND_APPLY_LEGACY_SQL = _OLDER_DEMAND_SQL.format(
+    versions=_VERSIONS_SQL, dbs="select distinct db from demand_shares where db not in (select db from model_meta)",
+    factor="s.weight / s.tot")
+
+MULTIDAY_DISAGGREGATE_SQL = """with s as (select selection_id, season,
+  weight / sum(weight) over (partition by selection_id) share from day_selection),
+d as (select selection_id, cast(substr(season, 2, 3) as int) a,
+  cast(case when contains(season, '-') then substr(season, 7, 3) else substr(season, 2, 3) end as int) b, share from s),
+e as (select selection_id, unnest(range(a, b + 1)) x, share / (b - a + 1) part from d)
+select selection_id, printf('D%03d', x) season, sum(part) share from e group by selection_id, x"""
+
+LABEL_CLEAN_SQL = """select row_id, clean, lower(regexp_replace(clean, '[1-9]', '', 'g')) stripped, exs from (
+  select row_id, regexp_replace(description, '[^\\p{L}\\p{N} ()/\\-–]', '', 'g') clean,
+    rtrim(description, ' ') like '%-EXS' exs from model_techs)"""
