@@ -528,3 +528,42 @@ select selection_id, printf('D%03d', x) season, sum(part) share from e group by
 LABEL_CLEAN_SQL = """select row_id, clean, lower(regexp_replace(clean, '[1-9]', '', 'g')) stripped, exs from (
   select row_id, regexp_replace(description, '[^\\p{L}\\p{N} ()/\\-–]', '', 'g') clean,
     rtrim(description, ' ') like '%-EXS' exs from model_techs)"""
+
+#: The stored weekly selection the multi-day jobs use.
+_WEEKLY_SQL = """s as (select season, cast(substr(season, 2, 3) as int) a, cast(substr(season, 7, 3) as int) b
+  from day_selection where selection_id = 105)"""
+
+SEASONAL_ROLLUP_SQL = f"""with {_WEEKLY_SQL},
+m as (select l.*, s.season as wk from seasonal_limits l join s
+  on try_cast(substr(l.season, 2) as int) between s.a and s.b)
+select db, region, cast(period as bigint) period, tech, kind, wk as season, sum(act) as act, count(*) as "days"
+from m group by db, region, period, tech, kind, wk"""
+
+MULTIDAY_RELABEL_SQL = f"""with {_VERSIONS_SQL}, {_WEEKLY_SQL},
+older as (select db from v where major = 3 and minor = 0
+  union select distinct db from capacity_factors where db not in (select db from model_meta))
+select c.row_id, c.db, s.season new_season,
+  printf('H%03d', 24 * (try_cast(substr(c.season, 2) as int) - s.a) + cast(substr(c.tod, 2) as int)) new_tod, c.factor
+from capacity_factors c join s on try_cast(substr(c.season, 2) as int) between s.a and s.b
+where c.db in (select db from older)"""
+
+TIME_SLICE_LABELS_SQL = """with d as (select distinct selection_id, position,
+  case when selection_id = 105 then 7 else 1 end dpp from day_sequence),
+e as (select *, position * dpp + 1 as day, 24 * dpp as n_hours from d)
+select selection_id, cast(position as bigint) position,
+  case when dpp = 1 then printf('D%03d', day) else printf('D%03d-D%03d', day, day + dpp - 1) end season,
+  case when n_hours < 100 then 'H01' else 'H001' end tod_first,
+  case when n_hours < 100 then printf('H%02d', n_hours) else printf('H%03d', n_hours) end tod_last from e"""
+
+SELECTION_SCAN_SQL = """with ids as (select selection_id from day_selection union select selection_id from day_sequence),
+s as (select selection_id, count(*) n_seasons, sum(weight) weight_sum from day_selection group by 1),
+q as (select selection_id, count(*) n_positions from day_sequence group by 1),
+unk as (select q.selection_id, count(*) unknown from day_sequence q where not exists (
+  select 1 from day_selection s where s.selection_id = q.selection_id and s.season = q.season) group by 1),
+unu as (select s.selection_id, count(*) unused from day_selection s where not exists (
+  select 1 from day_sequence q where q.selection_id = s.selection_id and q.season = s.season) group by 1)
+select i.selection_id, coalesce(n_seasons, 0) n_seasons, weight_sum, coalesce(n_positions, 0) n_positions,
+  coalesce(unknown, 0) unknown, coalesce(unused, 0) unused,
+  coalesce(unknown, 0) = 0 and abs(coalesce(weight_sum, 0) - coalesce(n_positions, 0)) < 1 ok
+from ids i left join s using (selection_id) left join q using (selection_id) left join unk using (selection_id)
+  left join unu using (selection_id)"""
