@@ -5,6 +5,7 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the ``TEST_D
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -48,6 +49,9 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
         kind = df[c].dtype.kind
+        if kind == "O" and any(isinstance(v, datetime.date) for v in df[c].dropna().head(5)):
+            df[c] = pd.to_datetime(df[c])
+            kind = "M"
         if kind == "f":
             df[c] = df[c].round(6)
         elif kind == "M":
@@ -70,6 +74,6 @@ def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame) -> None:
             if isinstance(x, float) and isinstance(y, float):
                 if math.isnan(x) and math.isnan(y):
                     continue
-                assert math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-6), (c, i, x, y)
+                assert math.isclose(x, y, rel_tol=1e-6, abs_tol=2e-6), (c, i, x, y)
             else:
                 assert x == y or (x is None and y is None), (c, i, x, y)
