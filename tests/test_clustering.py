@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 import pandas as pd
 
 from tessera.operators import linkage
@@ -55,3 +56,44 @@ def test_weights_cover_every_period(spark, small_dir):
     totals = w.groupby("dataset")["weight"].sum()
     for ds, total in totals.items():
         assert abs(total - n[ds] / 24.0) < 1e-9, (ds, total, n[ds])
+
+
+def _padded_matrices(folder: str) -> dict[str, tuple[np.ndarray, int]]:
+    """Per dataset, N x (series * 24) profiles over the dataset's whole span, the last period padded with the
+    first hours of each series; also n, the number of hours."""
+    pdf = _clean(folder)
+    pdf = pdf[pdf["t"] >= 0]
+    out = {}
+    for ds, g in pdf.groupby("dataset"):
+        n = int(g["t"].max()) + 1
+        periods = -(-n // 24)
+        names = sorted(g["series"].unique(), key=lambda s: s.encode())
+        mat = np.zeros((periods, len(names) * 24))
+        for j, name in enumerate(names):
+            s = g[g["series"] == name]
+            v = s["value"]
+            lo, hi = v.min(), v.max()
+            x = np.zeros(periods * 24)
+            vals = (((v - lo) / (hi - lo)) if hi > lo else v * 0.0).fillna(0.0).to_numpy()
+            x[s["t"].to_numpy()] = vals
+            x[n:] = x[: periods * 24 - n]
+            mat[:, j * 24:(j + 1) * 24] = x.reshape(periods, 24)
+        out[ds] = (mat, n)
+    return out
+
+
+def test_weights_and_labels_match_numpy(spark, small_dir):
+    got = RD.cluster_weights(spark, small_dir).toPandas()
+    for ds, (mat, n) in _padded_matrices(small_dir).items():
+        d = np.sqrt(((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1))
+        labels = linkage.ward(d ** 2, 16)
+        weight = np.ones(len(mat))
+        if n % 24:
+            weight[-1] = (n % 24) / 24.0
+        want = {}
+        for c in np.unique(labels):
+            members = np.flatnonzero(labels == c)
+            medoid = members[np.argmin(d[np.ix_(members, members)].sum(1))]
+            want[f"D{medoid + 1:03d}"] = weight[members].sum()
+        mine = got[got["dataset"] == ds]
+        assert dict(zip(mine["season"], mine["weight"])) == pytest.approx(want), ds
