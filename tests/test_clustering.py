@@ -97,3 +97,46 @@ def test_weights_and_labels_match_numpy(spark, small_dir):
             want[f"D{medoid + 1:03d}"] = weight[members].sum()
         mine = got[got["dataset"] == ds]
         assert dict(zip(mine["season"], mine["weight"])) == pytest.approx(want), ds
+
+
+def _year_profiles(folder: str):
+    """Per dataset: series names, 365 x (series * 24) min-max profiles, and each series' (lo, hi)."""
+    pdf = _clean(folder)
+    pdf = pdf[(pdf["t"] >= 0) & (pdf["t"] < YEAR_HOURS)]
+    for ds, g in pdf.groupby("dataset"):
+        names = sorted(g["series"].unique(), key=lambda s: s.encode())
+        mat = np.zeros((YEAR_HOURS // 24, len(names) * 24))
+        bounds = {}
+        for j, name in enumerate(names):
+            s = g[g["series"] == name]
+            v = s["value"]
+            lo, hi = v.min(), v.max()
+            bounds[name] = (lo, hi)
+            x = (((v - lo) / (hi - lo)) if hi > lo else v * 0.0).fillna(0.0).to_numpy()
+            t = s["t"].to_numpy()
+            mat[t // 24, j * 24 + t % 24] = x
+        yield ds, names, mat, bounds
+
+
+def _mean_prediction(mat: np.ndarray) -> np.ndarray:
+    labels = linkage.ward(((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1), 16)
+    centres = np.stack([mat[labels == c].mean(0) for c in range(labels.max() + 1)])
+    return centres[labels]
+
+
+def test_reconstruction_and_accuracy_match_numpy(spark, small_dir):
+    rec = RD.reconstruct(spark, small_dir).toPandas().set_index(["dataset", "series", "t"]).sort_index()
+    acc = RD.accuracy_indicators(spark, small_dir).toPandas().set_index(["dataset", "series"])
+    for ds, names, mat, bounds in _year_profiles(small_dir):
+        pred = _mean_prediction(mat)
+        for j, name in enumerate(names):
+            o = mat[:, j * 24:(j + 1) * 24].ravel()
+            p = pred[:, j * 24:(j + 1) * 24].ravel()
+            lo, hi = bounds[name]
+            want_values = p * ((hi - lo) if hi > lo else 0.0) + lo
+            np.testing.assert_allclose(rec.loc[(ds, name)]["value"].to_numpy(), want_values, rtol=1e-9, atol=1e-9)
+            row = acc.loc[(ds, name)]
+            assert row["rmse"] == pytest.approx(np.sqrt(np.mean((o - p) ** 2)), rel=1e-9, abs=1e-12)
+            assert row["mae"] == pytest.approx(np.mean(np.abs(o - p)), rel=1e-9, abs=1e-12)
+            dur = np.sqrt(np.mean((np.sort(o)[::-1] - np.sort(p)[::-1]) ** 2))
+            assert row["rmse_duration"] == pytest.approx(dur, rel=1e-9, abs=1e-12)
