@@ -140,3 +140,21 @@ def test_reconstruction_and_accuracy_match_numpy(spark, small_dir):
             assert row["mae"] == pytest.approx(np.mean(np.abs(o - p)), rel=1e-9, abs=1e-12)
             dur = np.sqrt(np.mean((np.sort(o)[::-1] - np.sort(p)[::-1]) ** 2))
             assert row["rmse_duration"] == pytest.approx(dur, rel=1e-9, abs=1e-12)
+
+
+def test_medoids_maxoids_and_sequence_match_numpy(spark, small_dir):
+    med = RD.represent_medoid(spark, small_dir).toPandas().set_index(["dataset", "cluster"])
+    mx = RD.represent_maxoid(spark, small_dir).toPandas().set_index(["dataset", "cluster"])
+    seq = RD.period_sequence(spark, small_dir).toPandas().set_index(["dataset", "position"])
+    for ds, _names, mat, _bounds in _year_profiles(small_dir):
+        d = np.sqrt(((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1))
+        labels = linkage.ward(d ** 2, 16)
+        for c in np.unique(labels):
+            members = np.flatnonzero(labels == c)
+            medoid = members[np.argmin(d[np.ix_(members, members)].sum(1))]  # argmin keeps the lowest on ties
+            maxoid = members[np.argmax(d[members].sum(1))]
+            assert med.loc[(ds, c)]["medoid"] == medoid
+            assert med.loc[(ds, c)]["size"] == len(members)
+            assert mx.loc[(ds, c)]["maxoid"] == maxoid
+            for p in members:
+                assert seq.loc[(ds, p)]["season"] == f"D{medoid + 1:03d}"
