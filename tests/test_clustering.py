@@ -158,3 +158,20 @@ def test_medoids_maxoids_and_sequence_match_numpy(spark, small_dir):
             assert mx.loc[(ds, c)]["maxoid"] == maxoid
             for p in members:
                 assert seq.loc[(ds, p)]["season"] == f"D{medoid + 1:03d}"
+
+
+def test_mean_and_minmaxmean_centres_match_numpy(spark, small_dir):
+    mean = RD.represent_mean(spark, small_dir).toPandas().set_index(["dataset", "cluster", "series", "step"])
+    mmm = RD.represent_minmaxmean(spark, small_dir).toPandas().set_index(["dataset", "cluster", "series", "step"])
+    variables = _clean(small_dir).groupby(["dataset", "series"])["variable"].first()
+    rules = {"load": np.max, "temperature": np.min}
+    for ds, names, mat, _bounds in _year_profiles(small_dir):
+        labels = linkage.ward(((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1), 16)
+        for c in np.unique(labels):
+            block = mat[labels == c]
+            for j, name in enumerate(names):
+                cols = block[:, j * 24:(j + 1) * 24]
+                pick = rules.get(variables[(ds, name)], np.mean)
+                for step in range(24):
+                    assert mean.loc[(ds, c, name, step)]["value"] == pytest.approx(cols[:, step].mean(), abs=1e-12)
+                    assert mmm.loc[(ds, c, name, step)]["value"] == pytest.approx(pick(cols[:, step]), abs=1e-12)
