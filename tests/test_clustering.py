@@ -175,3 +175,29 @@ def test_mean_and_minmaxmean_centres_match_numpy(spark, small_dir):
                 for step in range(24):
                     assert mean.loc[(ds, c, name, step)]["value"] == pytest.approx(cols[:, step].mean(), abs=1e-12)
                     assert mmm.loc[(ds, c, name, step)]["value"] == pytest.approx(pick(cols[:, step]), abs=1e-12)
+
+
+def test_rescaled_centres_match_numpy(spark, small_dir):
+    got = RD.rescale_to_mean(spark, small_dir).toPandas().set_index(["dataset", "cluster", "series", "step"])
+    for ds, names, mat, _bounds in _year_profiles(small_dir):
+        labels = linkage.ward(((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1), 16)
+        k = labels.max() + 1
+        sizes = np.bincount(labels, minlength=k).astype(float)
+        centres = np.stack([mat[labels == c].mean(0) for c in range(k)])
+        for j, name in enumerate(names):
+            cs = centres[:, j * 24:(j + 1) * 24].copy()
+            total = mat[:, j * 24:(j + 1) * 24].sum()
+            weighted = (sizes[:, None] * cs).sum()
+            rounds = 0
+            while abs(total - weighted) > 1e-6 * total and rounds < 20:
+                if weighted > 0:
+                    cs = cs * total / weighted
+                cs = np.nan_to_num(np.clip(cs, 0.0, 1.0))
+                weighted = (sizes[:, None] * cs).sum()
+                rounds += 1
+            converged = abs(total - weighted) <= 1e-6 * total
+            for c in range(k):
+                for step in range(24):
+                    row = got.loc[(ds, c, name, step)]
+                    assert row["value"] == pytest.approx(cs[c, step], rel=1e-9, abs=1e-12)
+                    assert bool(row["converged"]) == converged
