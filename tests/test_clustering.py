@@ -201,3 +201,33 @@ def test_rescaled_centres_match_numpy(spark, small_dir):
                     row = got.loc[(ds, c, name, step)]
                     assert row["value"] == pytest.approx(cs[c, step], rel=1e-9, abs=1e-12)
                     assert bool(row["converged"]) == converged
+
+
+def test_appended_extremes_match_numpy(spark, small_dir):
+    got = RD.extreme_append(spark, small_dir).toPandas().set_index(["dataset", "period_idx"])
+    pdf = _clean(small_dir)
+    pdf = pdf[(pdf["t"] >= 0) & (pdf["t"] < YEAR_HOURS) & pdf["value"].notna()]
+    for ds, names, mat, _bounds in _year_profiles(small_dir):
+        d = np.sqrt(((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1))
+        labels = linkage.ward(d ** 2, 16)
+        k = labels.max() + 1
+        medoids = []
+        for c in range(k):
+            members = np.flatnonzero(labels == c)
+            medoids.append(members[np.argmin(d[np.ix_(members, members)].sum(1))])
+        picks = []
+        g = pdf[pdf["dataset"] == ds]
+        for name in names:
+            s = g[g["series"] == name].sort_values("t")
+            if s.empty:
+                continue
+            p = int(s["t"].to_numpy()[np.argmax(s["value"].to_numpy())]) // 24
+            if p in picks or any(np.array_equal(mat[p], mat[m]) for m in medoids):
+                continue
+            picks.append(p)
+        want = labels.copy()
+        for i, p in enumerate(picks):
+            want[p] = k + i
+        mine = got.loc[ds].sort_index()
+        assert np.array_equal(mine["cluster"].to_numpy(), want), ds
+        assert set(np.flatnonzero(mine["is_extreme"].to_numpy())) == set(picks), ds
