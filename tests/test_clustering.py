@@ -203,31 +203,64 @@ def test_rescaled_centres_match_numpy(spark, small_dir):
                     assert bool(row["converged"]) == converged
 
 
+def _ward_with_extremes(pdf: pd.DataFrame, ds: str, names: list[str], mat: np.ndarray):
+    """Ward labels, medoids, squared distances and the surviving peak periods of one dataset."""
+    d2 = ((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1)
+    d = np.sqrt(d2)
+    labels = linkage.ward(d2, 16)
+    k = labels.max() + 1
+    medoids = []
+    for c in range(k):
+        members = np.flatnonzero(labels == c)
+        medoids.append(members[np.argmin(d[np.ix_(members, members)].sum(1))])
+    picks = []
+    g = pdf[pdf["dataset"] == ds]
+    for name in names:
+        s = g[g["series"] == name].sort_values("t")
+        if s.empty:
+            continue
+        p = int(s["t"].to_numpy()[np.argmax(s["value"].to_numpy())]) // 24
+        if p in picks or any(np.array_equal(mat[p], mat[m]) for m in medoids):
+            continue
+        picks.append(p)
+    return labels, medoids, d2, picks
+
+
+def _non_null_year(folder: str) -> pd.DataFrame:
+    pdf = _clean(folder)
+    return pdf[(pdf["t"] >= 0) & (pdf["t"] < YEAR_HOURS) & pdf["value"].notna()]
+
+
 def test_appended_extremes_match_numpy(spark, small_dir):
     got = RD.extreme_append(spark, small_dir).toPandas().set_index(["dataset", "period_idx"])
-    pdf = _clean(small_dir)
-    pdf = pdf[(pdf["t"] >= 0) & (pdf["t"] < YEAR_HOURS) & pdf["value"].notna()]
+    pdf = _non_null_year(small_dir)
     for ds, names, mat, _bounds in _year_profiles(small_dir):
-        d = np.sqrt(((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1))
-        labels = linkage.ward(d ** 2, 16)
+        labels, _medoids, _d2, picks = _ward_with_extremes(pdf, ds, names, mat)
         k = labels.max() + 1
-        medoids = []
-        for c in range(k):
-            members = np.flatnonzero(labels == c)
-            medoids.append(members[np.argmin(d[np.ix_(members, members)].sum(1))])
-        picks = []
-        g = pdf[pdf["dataset"] == ds]
-        for name in names:
-            s = g[g["series"] == name].sort_values("t")
-            if s.empty:
-                continue
-            p = int(s["t"].to_numpy()[np.argmax(s["value"].to_numpy())]) // 24
-            if p in picks or any(np.array_equal(mat[p], mat[m]) for m in medoids):
-                continue
-            picks.append(p)
         want = labels.copy()
         for i, p in enumerate(picks):
             want[p] = k + i
         mine = got.loc[ds].sort_index()
         assert np.array_equal(mine["cluster"].to_numpy(), want), ds
         assert set(np.flatnonzero(mine["is_extreme"].to_numpy())) == set(picks), ds
+
+
+def test_extremes_as_new_centres_match_numpy(spark, small_dir):
+    got = RD.extreme_new_centre(spark, small_dir).toPandas().set_index(["dataset", "period_idx"])
+    pdf = _non_null_year(small_dir)
+    for ds, names, mat, _bounds in _year_profiles(small_dir):
+        labels, medoids, d2, picks = _ward_with_extremes(pdf, ds, names, mat)
+        k = labels.max() + 1
+        want = labels.copy()
+        for q in range(len(mat)):
+            if q in picks:
+                continue
+            own = d2[q, medoids[labels[q]]]
+            for i, p in enumerate(picks):
+                if d2[q, p] < own:
+                    want[q] = k + i  # the last qualifying extreme wins
+        for i, p in enumerate(picks):
+            want[p] = k + i
+        mine = got.loc[ds].sort_index()
+        assert np.array_equal(mine["cluster"].to_numpy(), want), ds
+        assert set(np.flatnonzero(mine["is_extreme"].to_numpy())) == set(picks), ds
