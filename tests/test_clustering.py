@@ -264,3 +264,62 @@ def test_extremes_as_new_centres_match_numpy(spark, small_dir):
         mine = got.loc[ds].sort_index()
         assert np.array_equal(mine["cluster"].to_numpy(), want), ds
         assert set(np.flatnonzero(mine["is_extreme"].to_numpy())) == set(picks), ds
+
+
+def _brute_adjacent(mat: np.ndarray, k: int) -> np.ndarray:
+    """Merge the cheapest pair of neighbouring runs by explicit centroids until k runs remain."""
+    sums = [row.copy() for row in mat]
+    sizes = [1.0] * len(mat)
+    starts = list(range(len(mat)))
+    while len(starts) > k:
+        cent = np.stack(sums) / np.array(sizes)[:, None]
+        na, nb = np.array(sizes[:-1]), np.array(sizes[1:])
+        cost = na * nb / (na + nb) * ((cent[:-1] - cent[1:]) ** 2).sum(1)
+        j = int(np.flatnonzero(cost <= cost.min() + 1e-9 * abs(cost.min()))[0])
+        sums[j] = sums[j] + sums[j + 1]
+        sizes[j] += sizes[j + 1]
+        del sums[j + 1], sizes[j + 1], starts[j + 1]
+    labels = np.zeros(len(mat), dtype=int)
+    for c, s in enumerate(starts):
+        labels[s:] = c
+    return labels
+
+
+def test_adjacent_clusters_match_brute_force(spark, small_dir):
+    got = RD.cluster_adjacent(spark, small_dir).toPandas()
+    for ds, _names, mat, _bounds in _year_profiles(small_dir):
+        mine = got[got["dataset"] == ds].sort_values("period_idx")["cluster"].to_numpy()
+        assert np.array_equal(mine, _brute_adjacent(mat, 16)), ds
+
+
+def test_distribution_centres_match_numpy(spark, small_dir):
+    got = RD.represent_distribution(spark, small_dir).toPandas().set_index(["dataset", "cluster", "series", "step"])
+    for ds, names, mat, _bounds in _year_profiles(small_dir):
+        labels = linkage.ward(((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1), 16)
+        for c in np.unique(labels):
+            block = mat[labels == c]
+            n = len(block)
+            for j, name in enumerate(names):
+                cols = block[:, j * 24:(j + 1) * 24]
+                bins = np.sort(cols.ravel()).reshape(24, n).mean(1)
+                ranks = np.argsort(cols.mean(0), kind="stable")
+                for r, step in enumerate(ranks):
+                    assert got.loc[(ds, c, name, step)]["value"] == pytest.approx(bins[r], abs=1e-12)
+
+
+def test_copies_from_representative_days_match_pandas(spark, small_dir):
+    got = RD.reconstruct_from_source(spark, small_dir).toPandas().set_index(["dataset", "series", "t"]).sort_index()
+    clean = _clean(small_dir).set_index(["dataset", "series", "t"])["value"]
+    for ds, names, mat, _bounds in _year_profiles(small_dir):
+        d = np.sqrt(((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1))
+        labels = linkage.ward(d ** 2, 16)
+        rep = np.zeros(len(mat), dtype=int)
+        for c in np.unique(labels):
+            members = np.flatnonzero(labels == c)
+            rep[members] = members[np.argmin(d[np.ix_(members, members)].sum(1))]
+        t = np.arange(YEAR_HOURS)
+        source = 24 * rep[t // 24] + t % 24
+        for name in names:
+            raw = clean.loc[(ds, name)].reindex(source).to_numpy(dtype=float)
+            mine = got.loc[(ds, name)]["value"].to_numpy(dtype=float)
+            np.testing.assert_allclose(mine, raw, rtol=0, atol=0, equal_nan=True)
