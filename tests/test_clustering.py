@@ -323,3 +323,42 @@ def test_copies_from_representative_days_match_pandas(spark, small_dir):
             raw = clean.loc[(ds, name)].reindex(source).to_numpy(dtype=float)
             mine = got.loc[(ds, name)]["value"].to_numpy(dtype=float)
             np.testing.assert_allclose(mine, raw, rtol=0, atol=0, equal_nan=True)
+
+
+def _numbered_by_earliest(labels: np.ndarray) -> bool:
+    return np.array_equal(labels, linkage.renumber(labels))
+
+
+def test_kmeans_is_a_good_fixed_point(spark, small_dir):
+    got = RD.cluster_kmeans(spark, small_dir).toPandas()
+    for ds, _names, mat, _bounds in _year_profiles(small_dir):
+        labels = got[got["dataset"] == ds].sort_values("period_idx")["cluster"].to_numpy()
+        assert len(labels) == len(mat) and len(np.unique(labels)) == 16 and _numbered_by_earliest(labels)
+        means = np.stack([mat[labels == c].mean(0) for c in range(16)])
+        dist = ((mat[:, None, :] - means[None]) ** 2).sum(-1)
+        assert np.all(dist[np.arange(len(mat)), labels] <= dist.min(1) + 1e-9)
+        sse = dist[np.arange(len(mat)), labels].sum()
+        d2 = ((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1)
+        other = linkage.kmeans_sse(d2, linkage.kmeans(d2, 16, restarts=10, seed=1000))
+        assert sse <= 1.05 * other + 1e-9
+
+
+def test_kmedoids_is_a_swap_local_optimum(spark, small_dir):
+    got = RD.cluster_kmedoids(spark, small_dir).toPandas()
+    for ds, _names, mat, _bounds in _year_profiles(small_dir):
+        mine = got[got["dataset"] == ds].sort_values("period_idx")
+        labels, medoid_of = mine["cluster"].to_numpy(), mine["medoid"].to_numpy()
+        d = np.sqrt(((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1))
+        meds = sorted(set(medoid_of.tolist()))
+        assert len(meds) == 16
+        nearest = np.array(meds)[np.argmin(d[:, meds], axis=1)]  # lowest medoid on ties
+        assert np.array_equal(medoid_of, nearest)
+        assert len(np.unique(labels)) == 16
+        cost = d[:, meds].min(1).sum()
+        for i in range(len(meds)):
+            trial = np.array(meds)
+            rest = np.delete(trial, i)
+            best_without = d[:, rest].min(1)
+            swapped = np.minimum(best_without[None, :], d).sum(1)  # swap medoid i for each period h
+            swapped[meds] = np.inf
+            assert swapped.min() >= cost - 1e-9 * cost
