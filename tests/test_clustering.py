@@ -362,3 +362,12 @@ def test_kmedoids_is_a_swap_local_optimum(spark, small_dir):
             swapped = np.minimum(best_without[None, :], d).sum(1)  # swap medoid i for each period h
             swapped[meds] = np.inf
             assert swapped.min() >= cost - 1e-9 * cost
+
+
+def test_total_accuracy_is_rms_of_series_indicators(spark, small_dir):
+    per_series = RD.accuracy_indicators(spark, small_dir).toPandas()
+    total = RD.total_accuracy(spark, small_dir).toPandas().set_index("dataset")
+    for ds, g in per_series.groupby("dataset"):
+        for col in ("rmse", "rmse_duration", "mae"):
+            assert total.loc[ds][col] == pytest.approx(np.sqrt(np.mean(g[col] ** 2)), rel=1e-9, abs=1e-12)
+    assert set(total.index) == set(per_series["dataset"])
