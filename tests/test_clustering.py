@@ -40,9 +40,11 @@ def _year_matrices(folder: str) -> dict[str, np.ndarray]:
     return out
 
 
-def test_ward_on_spark_distances_matches_numpy_profiles(spark, small_dir):
-    got = RD.cluster_hierarchical(spark, small_dir).toPandas()
-    for ds, mat in _year_matrices(small_dir).items():
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_ward_on_spark_distances_matches_numpy_profiles(spark, request, which):
+    folder = request.getfixturevalue(f"{which}_dir")
+    got = RD.cluster_hierarchical(spark, folder).toPandas()
+    for ds, mat in _year_matrices(folder).items():
         d2 = ((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1)
         want = linkage.ward(d2, 16)
         mine = got[got["dataset"] == ds].sort_values("period_idx")["cluster"].to_numpy()
@@ -82,9 +84,11 @@ def _padded_matrices(folder: str) -> dict[str, tuple[np.ndarray, int]]:
     return out
 
 
-def test_weights_and_labels_match_numpy(spark, small_dir):
-    got = RD.cluster_weights(spark, small_dir).toPandas()
-    for ds, (mat, n) in _padded_matrices(small_dir).items():
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_weights_and_labels_match_numpy(spark, request, which):
+    folder = request.getfixturevalue(f"{which}_dir")
+    got = RD.cluster_weights(spark, folder).toPandas()
+    for ds, (mat, n) in _padded_matrices(folder).items():
         d = np.sqrt(((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1))
         labels = linkage.ward(d ** 2, 16)
         weight = np.ones(len(mat))
