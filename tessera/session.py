@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Remembers the folder made for a local session that names none.
+WORK_CONF = "tessera.work.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera",
@@ -41,14 +43,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and published tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset (local runs and tests) a new
-    folder is made and registered, so later calls in the same session agree.
+    Reads ``spark.checkpoint.dir`` from the session.  Where it is unset, a local session gets a fresh folder,
+    remembered for its later calls; on a cluster that is an error, because executors cannot share the driver's disk.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(WORK_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tessera-work-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        spark.conf.set(WORK_CONF, root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 
@@ -67,3 +72,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new folder under the work root and read it back.
+
+    Like a checkpoint it cuts lineage, but it is columnar and compressed, and Spark knows the size of what it reads.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
