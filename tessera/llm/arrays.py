@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 #: Longest stretch that powers of the hash base are kept for.
@@ -113,3 +114,15 @@ def buckets(df: DataFrame) -> int:
 def in_slices(batch: pa.RecordBatch, rows: int = 50_000) -> Iterator[pa.RecordBatch]:
     for i in range(0, batch.num_rows, rows):
         yield batch.slice(i, rows)
+
+
+def words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of a column of texts, in order, with A-Z as they are, and the n + 1 offsets between texts.
+
+    Words are what stands between ASCII white space; null and empty texts have none.
+    """
+    trimmed = pc.ascii_trim_whitespace(column.cast(pa.large_string()).fill_null(""))
+    lists = pc.ascii_split_whitespace(trimmed)
+    counts = np.where(pc.binary_length(trimmed).to_numpy(zero_copy_only=False) > 0, pc.list_value_length(lists).to_numpy(zero_copy_only=False), 0)
+    flat = pc.list_flatten(lists)
+    return flat.filter(pc.greater(pc.binary_length(flat), 0)), np.r_[0, np.cumsum(counts)].astype(np.int64)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, exact, hosts, mixing, repeats
+from tessera.llm import decontaminate, exact, hosts, language_model, mixing, passages, quality, repeats, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,6 +18,12 @@ def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def removed_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without passages of 50 or more words that an earlier document holds."""
+    left = passages.remove_passages(table(spark, folder, "documents"), window=50)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document the copy of its text that stays."""
     return exact.copy_groups(table(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
@@ -50,3 +56,35 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus with each source repeated or thinned to the square root of its size, in random order."""
     return mixing.mix_sources(table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and group of near-duplicates of each document."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"), shingle=3, bits=2)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id", "n_links")
+
+
+def _fold(parts: int):
+    """The part that a document's identifier falls into, for holding documents out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def quality_scores(spark: SparkSession, folder: str, accept: float = 0.7) -> DataFrame:
+    """Quality of each document, learnt from labelled documents of which one part in four is held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return docs.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"),
+                       quality.quality_score(F.col("text"), fit_on_labels(spark, folder)).alias("score")).withColumn(
+        "predicted", (F.col("score") >= accept).cast("int"))
+
+
+def fit_on_labels(spark: SparkSession, folder: str) -> quality.QualityModel:
+    """The quality model of the folder's labelled documents outside the held-out part."""
+    labels = table(spark, folder, "labels").filter(_fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
+    return quality.fit_quality(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of each document under models learnt from four documents in five."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", (_fold(5) != 1).alias("learn"))
+    return language_model.score_texts(docs).select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                                                   "base_score", "score")
