@@ -126,3 +126,13 @@ def words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     counts = np.where(pc.binary_length(trimmed).to_numpy(zero_copy_only=False) > 0, pc.list_value_length(lists).to_numpy(zero_copy_only=False), 0)
     flat = pc.list_flatten(lists)
     return flat.filter(pc.greater(pc.binary_length(flat), 0)), np.r_[0, np.cumsum(counts)].astype(np.int64)
+
+
+def portions(batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = 12 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most_bytes`` of text, or of one row, to bound what a task holds in memory."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        portion = np.cumsum(sizes) // most_bytes
+        cuts = np.flatnonzero(np.r_[True, portion[1:] != portion[:-1]]).tolist() if batch.num_rows else []
+        for i, j in zip(cuts, [*cuts[1:], batch.num_rows]):
+            yield batch.slice(i, j - i)

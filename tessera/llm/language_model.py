@@ -53,7 +53,7 @@ def _classes(tokens: pa.Array) -> np.ndarray:
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in A.portions(batches):
         codes, distinct, offsets = _tokens(batch.column("text"))
         learn = batch.column("learn").to_numpy(zero_copy_only=False)
         n = np.bincount(codes, np.repeat(learn, np.diff(offsets)), minlength=len(distinct))
@@ -132,7 +132,7 @@ class SuffixTree:
 def _count_sequences(tree: SuffixTree, length: int):
     """Counts of sequences of ``length`` symbols all of whose shorter parts are stored."""
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in A.portions(batches):
             codes, distinct, starts = _tokens(batch.column("text"))
             sequence, fits = tree.sequences(tree.symbols(distinct)[codes], starts, length)
             found, n = np.unique(sequence[fits], return_counts=True)
@@ -197,7 +197,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         names = pa.array(names, pa.large_string())
         seen, base, inside = (np.r_[v, 0.0] for v in values)
         row = itertools.count(TaskContext.get().partitionId() << 40)
-        for batch in batches:
+        for batch in A.portions(batches):
             codes, distinct, starts = _tokens(batch.column("text"))
             at = pc.index_in(distinct, names).fill_null(len(names)).to_numpy(zero_copy_only=False)[codes]
             text = np.repeat(np.arange(batch.num_rows), np.diff(starts))

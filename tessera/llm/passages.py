@@ -149,13 +149,13 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     n_buckets = A.buckets(docs)
 
     def hash_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in A.portions(batches):
             found = anchors(*_word_hashes(batch.column("text")), window)
             found["doc"] = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[found["doc"]]
             yield _deal(found, n_buckets)
 
     def hash_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in A.portions(batches):
             words, offsets = _word_hashes(batch.column("text"))
             spans = batch.column("spans")
             doc = np.repeat(np.arange(batch.num_rows), pc.list_value_length(spans).to_numpy(zero_copy_only=False))

@@ -76,7 +76,7 @@ def _earliest(run: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.nda
 
 def _deal_runs(width: int, n_buckets: int):
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in A.portions(batches):
             data, offsets = A.text_bytes(batch.column("text"))
             run = anchored_runs(data, offsets, width)
             if not len(run["h"]):
@@ -191,15 +191,33 @@ def hash_bytes(text: bytes) -> int:
     return int(A.range_hash(A.prefix_hash(codes), np.array([0]), np.array([len(text)])).view(np.int64)[0])
 
 
-def _scan_pieces(width: int):
-    """Sorted rows of pieces -> occurrences of every maximal repeat, anchor by anchor."""
-    def found(key: int, pieces: list) -> Iterator[tuple]:
-        for n, (left, right, group) in enumerate(repeat_groups(pieces, width)):
-            name = (key + n * 0x5851F42D4C957F2D + 2**63) % 2**64 - 2**63
-            earliest = min(pieces[i][:2] for i in group)
-            for i in group:
-                yield name, pieces[i][0], pieces[i][1] - left, left + right, pieces[i][:2] == earliest
+def _all_occurrences(key: int, pieces: list, width: int) -> Iterator[tuple]:
+    """Every occurrence of every maximal repeat around one anchor."""
+    for n, (left, right, group) in enumerate(repeat_groups(pieces, width)):
+        name = (key + n * 0x5851F42D4C957F2D + 2**63) % 2**64 - 2**63
+        earliest = min(pieces[i][:2] for i in group)
+        for i in group:
+            yield name, pieces[i][0], pieces[i][1] - left, left + right, pieces[i][:2] == earliest
+
 
+def _later_occurrences(key: int, pieces: list, width: int) -> Iterator[tuple]:
+    """For each piece the bytes that belong to repeats with an earlier occurrence.
+
+    All repeats around an anchor hold it, so those of one piece join up to a single span.
+    """
+    reach: dict[int, tuple[int, int]] = {}
+    for left, right, group in repeat_groups(pieces, width):
+        earliest = min(pieces[i][:2] for i in group)
+        for i in group:
+            if pieces[i][:2] != earliest:
+                before = reach.get(i, (0, 0))
+                reach[i] = max(before[0], left), max(before[1], right)
+    for i, (left, right) in reach.items():
+        yield key, pieces[i][0], pieces[i][1] - left, left + right, False
+
+
+def _scan_pieces(width: int, found):
+    """Sorted rows of pieces -> what ``found`` says of the pieces of each anchor."""
     def table(rows: list[tuple]) -> pa.RecordBatch:
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_())
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
@@ -214,35 +232,37 @@ def _scan_pieces(width: int):
                     out.append((None, row[1], row[2], width, False))
                     continue
                 if row[0] != key:
-                    out += found(key, pieces) if len(pieces) > 1 else ()
+                    out += found(key, pieces, width) if len(pieces) > 1 else ()
                     key, pieces = row[0], []
                 pieces.append(row[1:])
                 if len(out) > 20_000:
                     yield table(out)
                     out = []
-        out += found(key, pieces) if len(pieces) > 1 else ()
+        out += found(key, pieces, width) if len(pieces) > 1 else ()
         if out:
             yield table(out)
     return task
 
 
-def find_repeats(docs: DataFrame, width: int = 100, largest_group: int = LARGEST_GROUP) -> DataFrame:
+def find_repeats(docs: DataFrame, width: int = 100, largest_group: int = LARGEST_GROUP, later_only: bool = False) -> DataFrame:
     """Occurrences of all byte strings of at least ``width`` bytes that repeat in ``docs`` (doc_id, text).
 
     Returns grp, doc_id, start, length (bytes) and first: whether no earlier occurrence of the group exists, by doc_id
-    and then by start.  A long repeat is reported in overlapping parts, one for each anchor.  Null texts count as empty;
-    rows without a doc_id are left out; rows that repeat a doc_id are taken for one document.
+    and then by start.  A long repeat is reported in overlapping parts, one for each anchor.  With ``later_only``, first
+    occurrences are left out and a place's repeats around one anchor are joined, so the result cannot outgrow the text.
+    Null texts count as empty; rows without a doc_id are left out; rows that repeat a doc_id are taken for one document.
     """
     docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     runs = docs.mapInArrow(_deal_runs(width, A.buckets(docs)), A.packed_schema(RUN)).repartition("bucket")
     found = stored(runs.mapInArrow(_settle_runs(width, largest_group), FOUND), "repeat-pieces")
-    whole = found.filter(F.col("kind") < K_OPEN).select("grp", "doc_id", "start", "length", (F.col("kind") == K_FIRST).alias("first"))
+    whole = found.filter(F.col("kind") == K_REPEAT if later_only else F.col("kind") < K_OPEN).select(
+        "grp", "doc_id", "start", "length", (F.col("kind") == K_FIRST).alias("first"))
     waiting = found.filter(F.col("kind") >= K_OPEN).groupBy("doc_id").agg(
         F.collect_list(F.struct("grp", "start", "length", "left", "kind")).alias("pieces"))
     pieces = docs.join(waiting, "doc_id").mapInArrow(_cut_pieces(width), "grp long, doc_id long, anchor long, left binary, right binary")
     spread = F.coalesce("grp", F.xxhash64("doc_id", "anchor"))
-    scanned = pieces.repartition(spread).sortWithinPartitions("grp").mapInArrow(_scan_pieces(width), OCCURRENCE)
-    return whole.unionByName(scanned)
+    scan = _scan_pieces(width, _later_occurrences if later_only else _all_occurrences)
+    return whole.unionByName(pieces.repartition(spread).sortWithinPartitions("grp").mapInArrow(scan, OCCURRENCE))
 
 
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,7 +292,7 @@ def remove_repeats(docs: DataFrame, width: int = 100, largest_group: int = LARGE
     Returns doc_id, n_bytes, n_removed, n_spans (removed runs) and kept (the remaining bytes; cut at any byte, so they
     need not be valid UTF-8).  See ``find_repeats`` for null and repeated rows; rows without a doc_id stay whole.
     """
-    again = find_repeats(docs, width, largest_group).filter("not first")
+    again = find_repeats(docs, width, largest_group, later_only=True)
     spans = again.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
     return docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
