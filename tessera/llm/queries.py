@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontaminate, exact, hosts, language_model, mixing, passages, quality, repeats, simhash
+from tessera.session import stored
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,10 +78,18 @@ def quality_scores(spark: SparkSession, folder: str, accept: float = 0.7) -> Dat
         "predicted", (F.col("score") >= accept).cast("int"))
 
 
-def fit_on_labels(spark: SparkSession, folder: str) -> quality.QualityModel:
-    """The quality model of the folder's labelled documents outside the held-out part."""
+def fit_on_labels(spark: SparkSession, folder: str, per_label: int = 10_000) -> quality.QualityModel:
+    """The quality model of the folder's labelled documents outside the held-out part.
+
+    At most about ``per_label`` documents of either label are read, chosen by a hash of doc_id, so their list is small
+    enough to send to every executor and no text is shuffled.
+    """
     labels = table(spark, folder, "labels").filter(_fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
-    return quality.fit_quality(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    sizes = {r["label"]: r["n"] for r in labels.filter("label is not null").groupBy("label").agg(F.count("*").alias("n")).collect()}
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * F.lit(2.0**-53)
+    chosen = labels.filter(F.coalesce(*[F.when(F.col("label") == label, place < per_label / n) for label, n in sizes.items()], F.lit(False)))
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return quality.fit_quality(stored(docs.join(F.broadcast(chosen), "doc_id"), "labelled-texts"))
 
 
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
