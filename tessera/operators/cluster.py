@@ -1,7 +1,7 @@
 """Clustering the periods of every dataset.
 
 Each method reads the pair table of ``period_distances`` and runs one pandas task per dataset over that
-dataset's N x N matrix (N = number of periods, bounded by the calendar; checked by ``max_periods``).  The
+dataset's N x N matrix (N = number of periods, bounded by the calendar).  The
 matrix never grows with the number of series or readings, which stay distributed.  ``cluster_averaging``
 and ``cluster_predefined`` need no distances at all and are plain column expressions and joins.
 """
@@ -24,9 +24,6 @@ ASSIGN_SCHEMA = T.StructType([
     T.StructField("centre_period", T.LongType()),
 ])
 
-#: Largest matrix one task accepts: 10 years of daily periods.
-MAX_PERIODS = 3660
-
 
 def _with_counts(pairs: DataFrame, periods: DataFrame) -> DataFrame:
     diag = periods.select("dataset", F.lit(0).cast("bigint").alias("p"), F.lit(0).cast("bigint").alias("q"),
@@ -34,12 +31,9 @@ def _with_counts(pairs: DataFrame, periods: DataFrame) -> DataFrame:
     return pairs.unionByName(diag).join(periods, "dataset")
 
 
-def _run(pairs: DataFrame, periods: DataFrame, solve, max_periods: int = MAX_PERIODS) -> DataFrame:
+def _run(pairs: DataFrame, periods: DataFrame, solve) -> DataFrame:
     def task(pdf: pd.DataFrame) -> pd.DataFrame:
         n = int(pdf["n_periods"].iloc[0])
-        if n > max_periods:
-            raise ValueError(f"dataset {pdf['dataset'].iloc[0]} has {n} periods, above {max_periods}; "
-                             "use the pre-clustered approximation")
         labels, centres = solve(matrix_from_pairs(pdf, n))
         centre_of = np.full(n, -1, dtype=np.int64) if centres is None else np.asarray(centres)[labels]
         return pd.DataFrame({
@@ -90,8 +84,6 @@ def cluster_sweep(pairs: DataFrame, periods: DataFrame, counts: list[int]) -> Da
 
     def task(pdf: pd.DataFrame) -> pd.DataFrame:
         n = int(pdf["n_periods"].iloc[0])
-        if n > MAX_PERIODS:
-            raise ValueError(f"dataset {pdf['dataset'].iloc[0]} has {n} periods, above {MAX_PERIODS}")
         cuts = linkage.merge_tree_cuts(matrix_from_pairs(pdf, n), counts)
         frames = [pd.DataFrame({"dataset": pdf["dataset"].iloc[0], "k": np.int32(c),
                                 "period_idx": np.arange(n, dtype=np.int64), "cluster": lab.astype(np.int32)})

@@ -15,9 +15,11 @@ KEY = ["dataset", "series"]
 KINDS = ("peak_max", "peak_min", "mean_max", "mean_min")
 
 
-def peak_periods(points: DataFrame, horizon: int, steps: int = 24) -> DataFrame:
+def peak_periods(points: DataFrame, horizon: int | None, steps: int = 24) -> DataFrame:
     """Per series the period of the largest and of the smallest value (earliest hour on ties)."""
-    pts = points.filter(F.col("value").isNotNull() & (F.col("t") >= 0) & (F.col("t") < horizon))
+    pts = points.filter(F.col("value").isNotNull() & (F.col("t") >= 0))
+    if horizon is not None:
+        pts = pts.filter(F.col("t") < horizon)
     return pts.groupBy(*KEY).agg(
         F.max_by(F.struct("t", "value"), F.struct(F.col("value"), -F.col("t"))).alias("_mx"),
         F.min_by(F.struct("t", "value"), F.struct(F.col("value"), F.col("t"))).alias("_mn"),
@@ -27,9 +29,11 @@ def peak_periods(points: DataFrame, horizon: int, steps: int = 24) -> DataFrame:
     )
 
 
-def mean_periods(points: DataFrame, horizon: int, steps: int = 24) -> DataFrame:
+def mean_periods(points: DataFrame, horizon: int | None, steps: int = 24) -> DataFrame:
     """Per series the period with the highest and the lowest mean (lowest period on ties)."""
-    pts = points.filter(F.col("value").isNotNull() & (F.col("t") >= 0) & (F.col("t") < horizon))
+    pts = points.filter(F.col("value").isNotNull() & (F.col("t") >= 0))
+    if horizon is not None:
+        pts = pts.filter(F.col("t") < horizon)
     daily = pts.groupBy(*KEY, F.floor(F.col("t") / steps).alias("p")).agg(F.avg("value").alias("m"))
     return daily.groupBy(*KEY).agg(
         F.max_by(F.struct("p", "m"), F.struct(F.col("m"), -F.col("p"))).alias("_mx"),

@@ -27,13 +27,13 @@ def unique_violations(table: DataFrame, name: str, key: list[str]) -> DataFrame:
                                                    F.lit("unique").alias("rule"))
 
 
-def orphan_rows(child: DataFrame, name: str, parent: DataFrame, keys: list[str]) -> DataFrame:
-    """Child rows with non-null keys and no parent row with the same keys."""
+def orphan_rows(child: DataFrame, name: str, parent: DataFrame, keys: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
+    """Child rows with non-null keys and no parent row with the same keys, with the columns named in ``carry``."""
     c = child
     for k in keys:
         c = c.filter(F.col(k).isNotNull())
     return c.join(parent.select(*keys).distinct(), keys, "left_anti").select(
-        F.lit(name).alias("table"), "row_id", *keys
+        F.lit(name).alias("table"), "row_id", *keys, *carry
     )
 
 

@@ -19,8 +19,6 @@ from tessera.session import work_root
 from tessera.sources import versioned
 from tessera.sources.tables import DATABASE_TABLES, read_table, read_tables
 
-#: Largest selection table that is broadcast to pair with every database (rows).
-MAX_SELECTION_ROWS = 100_000
 #: Hours of one single-day season.
 DAY_HOURS = 24
 #: Days of a year, the factor of 3.0 demand shares.
@@ -36,14 +34,6 @@ def _dialects(spark: SparkSession, folder: str) -> DataFrame:
     return TB.dialects(tabs["model_meta"], TB.all_dbs(*tabs.values()))
 
 
-def _small(df: DataFrame, what: str) -> DataFrame:
-    """Broadcast a selection-sized frame after checking that it is small."""
-    n = df.count()
-    if n > MAX_SELECTION_ROWS:
-        raise ValueError(f"{what} has {n} rows; above {MAX_SELECTION_ROWS} it is not paired by broadcast")
-    return F.broadcast(df)
-
-
 def dialect_detect(spark: SparkSession, folder: str) -> DataFrame:
     """Schema dialect of every database from its metadata version rows."""
     return _dialects(spark, folder)
@@ -61,7 +51,6 @@ select db, major, minor, case when v.db is null then 'legacy' when major = 3 and
 def season_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Capacity-factor rows of the selected seasons, per selection (NULL seasons never match)."""
     sel = _t(spark, folder, "day_selection")
-    _small(sel, "day_selection")
     return TB.season_filter(_t(spark, folder, "capacity_factors"), sel, broadcast_keys=True)
 
 
@@ -185,7 +174,7 @@ def _reweight_older(spark: SparkSession, folder: str, dialect: str) -> DataFrame
     shares = _t(spark, folder, "demand_shares").filter(F.col("season").isNull())
     dbs = _dialects(spark, folder).filter(F.col("dialect") == dialect).select("db")
     sel_ids = TB.single_day(_t(spark, folder, "day_selection")).select("selection_id").distinct()
-    keep = shares.join(dbs, "db", "left_semi").crossJoin(_small(sel_ids, "day_selection")).select(
+    keep = shares.join(dbs, "db", "left_semi").crossJoin(sel_ids).select(
         "selection_id", "row_id", F.col("dsd").alias("dsd_out")
     )
     return matched.unionByName(keep)
@@ -209,7 +198,7 @@ def _v31_db_periods(spark: SparkSession, folder: str) -> DataFrame:
 def segment_fractions(spark: SparkSession, folder: str) -> DataFrame:
     """Segment fractions of every single-day selection, repeated per 3.1 database and model year."""
     sel = TB.single_day(_t(spark, folder, "day_selection"))
-    seasons = _v31_db_periods(spark, folder).crossJoin(_small(sel, "day_selection"))
+    seasons = _v31_db_periods(spark, folder).crossJoin(sel)
     out = TSL.segment_fractions(seasons, DAY_HOURS)
     return out.select("selection_id", "db", "period", "season", "tod", "segfrac")
 
@@ -221,13 +210,13 @@ def time_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     sel = TB.single_day(_t(spark, folder, "day_selection"))
     w = Window.partitionBy("selection_id").orderBy("season")
     ranked = sel.select("selection_id", "season").distinct().withColumn("seq", F.row_number().over(w) - 1)
-    seasons = _v31_db_periods(spark, folder).crossJoin(_small(ranked, "day_selection")).select(
+    seasons = _v31_db_periods(spark, folder).crossJoin(ranked).select(
         "selection_id", "db", F.lit("season").alias("kind"), "period", F.col("season").alias("label"),
         F.col("seq").cast("bigint").alias("seq"),
     )
     dbs = _v31_db_periods(spark, folder).select("db").distinct()
     ids = ranked.select("selection_id").distinct()
-    hours = dbs.crossJoin(_small(ids, "day_selection")).select(
+    hours = dbs.crossJoin(ids).select(
         "selection_id", "db", F.explode(F.sequence(F.lit(1), F.lit(DAY_HOURS))).alias("h")
     ).select(
         "selection_id", "db", F.lit("tod").alias("kind"), F.lit(None).cast("bigint").alias("period"),
@@ -399,10 +388,10 @@ def metadata_upsert(spark: SparkSession, folder: str) -> DataFrame:
         F.max_by(F.struct("value", "notes"), F.col("row_id")).alias("_w")
     ).select("db", "element", F.col("_w.value").alias("value"))
     sums = _t(spark, folder, "day_selection").groupBy("selection_id").agg(F.sum("weight").alias("_sum"))
-    kept = latest.filter(F.col("element") != "days_per_period").crossJoin(_small(sums, "day_selection")).select(
+    kept = latest.filter(F.col("element") != "days_per_period").crossJoin(sums).select(
         "selection_id", "db", "element", "value"
     )
-    dpp = dbs.crossJoin(_small(sums, "day_selection")).select(
+    dpp = dbs.crossJoin(sums).select(
         "selection_id", "db", F.lit("days_per_period").alias("element"), F.col("_sum").alias("value")
     )
     return kept.unionByName(dpp)
@@ -412,7 +401,6 @@ def season_filter_older(spark: SparkSession, folder: str) -> DataFrame:
     """Surviving rows of capacity factors and seasonal limits of older databases: selected or no season."""
     dbs = _dialects(spark, folder).filter(F.col("dialect").isin("legacy", "3.0")).select("db")
     sel = TB.single_day(_t(spark, folder, "day_selection"))
-    _small(sel, "day_selection")
     out = None
     for name in ("capacity_factors", "seasonal_limits"):
         t = _t(spark, folder, name).join(dbs, "db", "left_semi")

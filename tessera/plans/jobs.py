@@ -26,7 +26,7 @@ from tessera.operators import tables as TB
 from tessera.operators import timeslices as TSL
 from tessera.operators.linkage import renumber, ward
 from tessera.operators.scaling import series_weights
-from tessera.plans.apply import MAX_SELECTION_ROWS, YEAR_DAYS
+from tessera.plans.apply import YEAR_DAYS
 from tessera.plans.common import DEFAULT_K, YEAR_HOURS, ClusterView, points, view_of
 from tessera.plans.prepare import DAY_TO_INDEX, FORCED_DAYS, VARIABLE_WEIGHTS
 from tessera.plans.reduce import MINMAXMEAN_RULES, write_handoff
@@ -108,8 +108,8 @@ def fit_typical_periods(view: ClusterView, opts: FitOptions) -> dict[str, DataFr
     centres, chosen = _represent(view, a, opts)
     extreme_clusters = None
     if opts.extremes != "none":
-        peaks = X.peak_periods(view.points, YEAR_HOURS)
-        means = X.mean_periods(view.points, YEAR_HOURS)
+        peaks = X.peak_periods(view.points, None)
+        means = X.mean_periods(view.points, None)
         picks = X.first_picks(X.pick_list(peaks, means, None, kinds=opts.extreme_kinds))
         picks = X.drop_centre_equal(picks, view.pairs, chosen)
         k = a.groupBy("dataset").agg((F.max("cluster") + 1).alias("k"))
@@ -148,7 +148,7 @@ def typical_periods_fit(spark: SparkSession, folder: str) -> DataFrame:
     pts = points(spark, folder)
     catalogue = pts.select("dataset", "series", "variable").dropDuplicates(["dataset", "series"])
     opts = FitOptions()
-    view = view_of(pts, YEAR_HOURS, series_weights=series_weights(catalogue, opts.weights))
+    view = view_of(pts, None, series_weights=series_weights(catalogue, opts.weights))
     fit = fit_typical_periods(view, opts)
     typ = fit["typical"].join(view.stats, ["dataset", "series"]).withColumn(
         "value", F.col("value") * (F.col("hi") - F.col("lo")) + F.col("lo")
@@ -162,7 +162,7 @@ def period_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Ward cut at 1, 2, 4, 8, 16 and 32 days from one merge tree per dataset; accuracy per count."""
     from pyspark.sql import Window
 
-    view = view_of(points(spark, folder), YEAR_HOURS)
+    view = view_of(points(spark, folder), None)
     cuts = cut_lineage(C.cluster_sweep(view.pairs, view.periods, list(SWEEP_COUNTS)))
     members = view.cells.join(cuts, ["dataset", "period_idx"])
     centres = members.groupBy("dataset", "k", "cluster", "series", "step").agg(F.avg("x").alias("c"))
@@ -238,10 +238,10 @@ MICRO_CLUSTERS = 48
 LLOYD_ROUNDS = 6
 
 
-def approx_ward_precluster(spark: SparkSession, folder: str) -> DataFrame:
+def approx_ward_precluster(spark: SparkSession, folder: str, micro_clusters: int = MICRO_CLUSTERS) -> DataFrame:
     """Approximate Ward for datasets with too many periods for the exact pair table.
 
-    Periods are first grouped into ``MICRO_CLUSTERS`` groups by distributed Lloyd rounds (a join of the
+    Periods are first grouped into ``micro_clusters`` groups by distributed Lloyd rounds (a join of the
     period vectors with the current means per series, no pair table), then the group means are merged by
     Ward with the groups' sizes as weights.  Each round's means are checkpointed to cut lineage.
     """
@@ -249,10 +249,10 @@ def approx_ward_precluster(spark: SparkSession, folder: str) -> DataFrame:
     view_pts = points(spark, folder)
     from tessera.operators import periods as P
 
-    cells = P.dense_cells(view_pts, YEAR_HOURS)
+    cells = P.dense_cells(view_pts)
     vec = P.period_vectors(cells).persist()
     n_per = cells.groupBy("dataset").agg((F.max("period_idx") + 1).alias("n"))
-    m = MICRO_CLUSTERS
+    m = micro_clusters
     seeds = n_per.select("dataset", "n", F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias("mc")).withColumn(
         "period_idx", F.floor(F.col("mc") * F.col("n") / m)
     )
@@ -323,13 +323,6 @@ def read_table_set(spark: SparkSession, folder: str, names=DATABASE_TABLES) -> d
     return out
 
 
-def _bounded(df: DataFrame, what: str) -> DataFrame:
-    n = df.count()
-    if n > MAX_SELECTION_ROWS:
-        raise ValueError(f"{what} has {n} rows; above {MAX_SELECTION_ROWS} it is not paired by broadcast")
-    return F.broadcast(df)
-
-
 def rewrite(tables: dict[str, DataFrame], selection: DataFrame, sequence: DataFrame | None,
             dialect: str) -> dict[str, DataFrame]:
     """Rewrite every ``dialect`` database for every single-day selection.
@@ -340,7 +333,7 @@ def rewrite(tables: dict[str, DataFrame], selection: DataFrame, sequence: DataFr
     dbs = TB.dialects(tables["model_meta"], TB.all_dbs(*tables.values())).filter(F.col("dialect") == dialect)
     dbs = dbs.select("db")
     sel = TB.single_day(selection)
-    sel_b = _bounded(sel, "selection")
+    sel_b = sel
     wsum = sel.groupBy("selection_id").agg(F.sum("weight").alias("_wsum"))
     out: dict[str, DataFrame] = {}
     keep_null = dialect != "3.1"
@@ -365,7 +358,7 @@ def rewrite(tables: dict[str, DataFrame], selection: DataFrame, sequence: DataFr
     cols = tables["demand_shares"].columns
     shares_out = w.select("selection_id", *cols)
     if keep_null:
-        ids = _bounded(sel.select("selection_id").distinct(), "selection")
+        ids = sel.select("selection_id").distinct()
         shares_out = shares_out.unionByName(shares.filter(F.col("season").isNull()).crossJoin(ids).select(
             "selection_id", *cols))
     out["demand_shares"] = shares_out
@@ -373,7 +366,7 @@ def rewrite(tables: dict[str, DataFrame], selection: DataFrame, sequence: DataFr
         gt = w.groupBy(*totals_keys, "demand_name").agg(F.first("total").alias("total")).withColumnRenamed(
             "demand_name", "commodity")
         dem = tables["demand_totals"].join(dbs, "db", "left_semi").crossJoin(
-            _bounded(sel.select("selection_id").distinct(), "selection"))
+            sel.select("selection_id").distinct())
         out["demand_totals"] = dem.join(gt, totals_keys + ["commodity"], "left").withColumn(
             "demand", F.when(F.col("total").isNotNull(), F.col("demand") * F.col("total")).otherwise(F.col("demand"))
         ).drop("total")
@@ -388,31 +381,30 @@ def rewrite(tables: dict[str, DataFrame], selection: DataFrame, sequence: DataFr
                                                                          "sequence")
         segs = TSL.segment_fractions(years.crossJoin(sel_b), 24)
         out["time_segment_fraction"] = segs.select("selection_id", "db", "period", "season", "tod", "segfrac")
-        hours = dbs.crossJoin(_bounded(sel.select("selection_id").distinct(), "selection")).select(
+        hours = dbs.crossJoin(sel.select("selection_id").distinct()).select(
             "selection_id", "db", F.explode(F.sequence(F.lit(1), F.lit(24))).alias("h"))
         out["time_of_day"] = hours.select("selection_id", "db", tod_label(F.col("h"), 24).alias("tod"),
                                           F.col("h").alias("sequence"))
         if sequence is not None:
             runs = TSL.sequence_runs(sequence.join(sel.select("selection_id").distinct(), "selection_id",
                                                    "left_semi"))
-            out["time_season_sequential"] = years.crossJoin(_bounded(runs, "sequence runs")).select(
+            out["time_season_sequential"] = years.crossJoin(runs).select(
                 "selection_id", "db", "period", "seas_seq", "season", "num_days")
         meta = tables["model_meta"].join(dbs, "db", "left_semi")
         latest = meta.groupBy("db", "element").agg(F.max_by(F.struct("row_id", "value", "notes"), "row_id").alias("_w"))
         latest = latest.select("db", "element", "_w.value", "_w.notes")
         sums = sel.groupBy("selection_id").agg(F.sum("weight").alias("_sum"))
-        kept = latest.filter(F.col("element") != "days_per_period").crossJoin(_bounded(sums, "selection"))
-        dpp = latest.select("db").distinct().crossJoin(_bounded(sums, "selection")).select(
+        kept = latest.filter(F.col("element") != "days_per_period").crossJoin(sums)
+        dpp = latest.select("db").distinct().crossJoin(sums).select(
             "db", F.lit("days_per_period").alias("element"), F.col("_sum").alias("value"),
             F.lit(None).cast("string").alias("notes"), "selection_id", "_sum")
         out["model_meta"] = kept.unionByName(dpp).select("selection_id", "db", "element", "value", "notes")
         if "model_techs" in tables:
             techs = tables["model_techs"]
-            orphans = IG.orphan_rows(out["capacity_factors"], "capacity_factors", techs, ["db", "tech"])
-            out["orphans"] = orphans.join(out["capacity_factors"].select("row_id", "selection_id"), "row_id").select(
-                "selection_id", "db", "table", "row_id", "tech")
+            orphans = IG.orphan_rows(out["capacity_factors"], "capacity_factors", techs, ["db", "tech"], ("selection_id",))
+            out["orphans"] = orphans.select("selection_id", "db", "table", "row_id", "tech")
     else:
-        out["time_season"] = dbs.crossJoin(_bounded(season_rows, "selection")).select("selection_id", "db", "season")
+        out["time_season"] = dbs.crossJoin(season_rows).select("selection_id", "db", "season")
         segs = TSL.segment_fractions(dbs.crossJoin(sel_b), 24)
         out["time_segment_fraction"] = segs.select("selection_id", "db", "season", "tod", "segfrac")
     return out

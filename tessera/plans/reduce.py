@@ -17,7 +17,7 @@ from tessera.operators import extremes as X
 from tessera.operators import represent as R
 from tessera.operators import segments as SG
 from tessera.plans.common import DEFAULT_K, YEAR_HOURS, ClusterView, cluster_view, ward_assignment
-from tessera.session import work_root
+from tessera.session import cut_lineage, work_root
 from tessera.sources import versioned
 from tessera.sources.tables import read_table
 
@@ -58,15 +58,15 @@ def cluster_kmedoids(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_kmaxoids(spark: SparkSession, folder: str) -> DataFrame:
     """k-maxoids clustering into 16 groups: centres are members far from the other centres."""
-    view = cluster_view(spark, folder, YEAR_HOURS)
+    view = cluster_view(spark, folder, horizon=None)
     return C.cluster_kmaxoids(view.pairs, view.periods, DEFAULT_K)
 
 
 def cluster_duration_sorted(spark: SparkSession, folder: str) -> DataFrame:
     """Ward clustering of profiles sorted within each series and day; the centre of each cluster is the
     (unsorted) member whose sorted profile lies nearest the cluster's sorted mean."""
-    view = cluster_view(spark, folder, YEAR_HOURS, sort_within_series=True)
-    a = C.cluster_hierarchical(view.pairs, view.periods, DEFAULT_K)
+    view = cluster_view(spark, folder, None, sort_within_series=True)
+    a = cut_lineage(C.cluster_hierarchical(view.pairs, view.periods, DEFAULT_K))
     centres = C.nearest_to_mean(view.pairs, a)
     return a.join(centres, ["dataset", "cluster"]).select("dataset", "period_idx", "cluster", "centre_period")
 
@@ -74,14 +74,13 @@ def cluster_duration_sorted(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_predefined(spark: SparkSession, folder: str) -> DataFrame:
     """Stored groupings of days (single-day selections) applied to every dataset, with each group's medoid."""
     from tessera.operators.tables import single_day
-    from tessera.plans.apply import _small
 
     view = cluster_view(spark, folder, YEAR_HOURS)
     sel = single_day(read_table(spark, folder, "day_selection")).select("selection_id").distinct()
     seq = read_table(spark, folder, "day_sequence").join(sel, "selection_id", "left_semi").select(
         "selection_id", (F.col("position") + 1).alias("period_idx"), "season"
     )
-    groups = view.periods.select("dataset", "n_periods").crossJoin(_small(seq, "day_sequence")).filter(
+    groups = view.periods.select("dataset", "n_periods").crossJoin(seq).filter(
         F.col("period_idx") < F.col("n_periods")
     ).drop("n_periods")
     return C.cluster_predefined(view.pairs, groups)
@@ -126,21 +125,21 @@ def represent_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def represent_distribution_minmax(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution-preserving Ward centres with end bins at the cluster's true minimum and maximum."""
-    view, a = _ward(spark, folder)
+    view, a = _ward(spark, folder, horizon=None)
     return R.represent_distribution(view.cells, a, pin_extremes=True)
 
 
 def represent_distribution_global(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution-preserving Ward centres over the whole series."""
-    view, a = _ward(spark, folder)
+    view, a = _ward(spark, folder, horizon=None)
     return R.represent_distribution_global(view.cells, a)
 
 
-def _peak_extremes(view: ClusterView, a: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _peak_extremes(view: ClusterView, a: DataFrame, horizon: int | None = YEAR_HOURS) -> tuple[DataFrame, DataFrame]:
     """Each series' max-value period as picks (series by name), less repeats and centre-equal profiles,
     numbered from k; returns (extremes, medoid centres)."""
     meds = C.medoids(view.pairs, a).withColumnRenamed("medoid", "centre_period")
-    peaks = X.peak_periods(view.points, YEAR_HOURS)
+    peaks = X.peak_periods(view.points, horizon)
     picks = X.first_picks(X.pick_list(peaks, None, None, kinds=("peak_max",)))
     picks = X.drop_centre_equal(picks, view.pairs, meds)
     k = a.groupBy("dataset").agg((F.max("cluster") + 1).alias("k"))
@@ -163,8 +162,8 @@ def extreme_new_centre(spark: SparkSession, folder: str) -> DataFrame:
 
 def extreme_replace_centre(spark: SparkSession, folder: str) -> DataFrame:
     """Medoid centres with the triggering series overwritten by each peak day's values."""
-    view, a = _ward(spark, folder)
-    ex, meds = _peak_extremes(view, a)
+    view, a = _ward(spark, folder, horizon=None)
+    ex, meds = _peak_extremes(view, a, horizon=None)
     centres = R.represent_period(view.cells, meds, "centre_period")
     return X.extreme_replace_centre(centres, a, ex, view.cells)
 
@@ -278,7 +277,7 @@ def reduction_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Hours of each typical (mean) day merged into 10 segments by adjacent Ward merging."""
-    view, a = _ward(spark, folder)
+    view, a = _ward(spark, folder, horizon=None)
     return SG.segment_periods(R.represent_mean(view.cells, a), SEGMENTS)
 
 
