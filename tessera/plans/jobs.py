@@ -1,5 +1,5 @@
-"""Whole jobs: the reduction with every option, the count sweep, principal components, database rewrites
-per dialect, table-set reading and writing, and the end-to-end reduce-and-apply run.
+"""Whole jobs: the reduction with every option, the count sweep, principal components, tables in the layout of
+version 3.1, and the end-to-end reduce-and-apply run.
 """
 
 from __future__ import annotations
@@ -11,28 +11,22 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from tessera.functions.labels import day_label, tod_label
+from tessera.functions.labels import day_label
 from tessera.operators import cluster as C
-from tessera.operators import demand as DM
 from tessera.operators import evaluate as EV
 from tessera.operators import extremes as X
-from tessera.operators import integrity as IG
 from tessera.operators import pca as PCA
 from tessera.operators import represent as R
 from tessera.operators import segments as SG
 from tessera.operators import tables as TB
-from tessera.operators import timeslices as TSL
-from tessera.operators.linkage import renumber, ward
+from tessera.operators.linkage import ward
 from tessera.operators.scaling import series_weights
-from tessera.plans.apply import YEAR_DAYS
+from tessera.plans import databases as DB
 from tessera.plans.common import DEFAULT_K, YEAR_HOURS, ClusterView, points, view_of
 from tessera.plans.prepare import DAY_TO_INDEX, FORCED_DAYS, VARIABLE_WEIGHTS
 from tessera.plans.reduce import MINMAXMEAN_RULES, write_handoff
 from tessera.session import cut_lineage, work_root
-from tessera.sources import versioned
-from tessera.sources.tables import DATABASE_TABLES, SCHEMAS, read_table, table_path
 
 #: Principal components kept by the shipped reduction, and its final and test period counts.
 PCA_COMPONENTS = 6
@@ -309,185 +303,9 @@ def approx_ward_precluster(spark: SparkSession, folder: str, micro_clusters: int
 
 
 # ---------------------------------------------------------------------------------------------------------
-# Database rewrites per dialect
+# Databases
 # ---------------------------------------------------------------------------------------------------------
 
-def read_table_set(spark: SparkSession, folder: str, names=DATABASE_TABLES) -> dict[str, DataFrame]:
-    """Every table of the planning databases found in ``folder``; absent tables are skipped."""
-    out = {}
-    for n in names:
-        try:
-            out[n] = read_table(spark, folder, n)
-        except AnalysisException:
-            continue
-    return out
-
-
-def rewrite(tables: dict[str, DataFrame], selection: DataFrame, sequence: DataFrame | None,
-            dialect: str) -> dict[str, DataFrame]:
-    """Rewrite every ``dialect`` database for every single-day selection.
-
-    Returns named tables, each with ``selection_id`` and ``db``: filtered seasonal tables, rebuilt time
-    tables, reweighted demand shares and annual demand, and (3.1) upserted metadata and an orphan report.
-    """
-    dbs = TB.dialects(tables["model_meta"], TB.all_dbs(*tables.values())).filter(F.col("dialect") == dialect)
-    dbs = dbs.select("db")
-    sel = TB.single_day(selection)
-    sel_b = sel
-    wsum = sel.groupBy("selection_id").agg(F.sum("weight").alias("_wsum"))
-    out: dict[str, DataFrame] = {}
-    keep_null = dialect != "3.1"
-    seasonal = ["capacity_factors"] + (["seasonal_limits"] if dialect != "3.1" else [])
-    for name in seasonal:
-        if name in tables:
-            t = tables[name].join(dbs, "db", "left_semi")
-            out[name] = TB.season_filter(t, sel, keep_null=keep_null, broadcast_keys=True)
-    shares = tables["demand_shares"].join(dbs, "db", "left_semi")
-    matched = shares.join(sel.join(wsum, "selection_id"), "season")
-    factor = {"3.1": F.col("weight"), "3.0": F.lit(float(YEAR_DAYS)) * F.col("weight") / F.col("_wsum"),
-              "legacy": F.col("weight") / F.col("_wsum")}[dialect]
-    w = matched.withColumn("dsd", F.col("dsd") * factor).drop("weight", "_wsum")
-    if dialect == "3.1":
-        group = ["selection_id", *DM.GROUP_V3_1]
-        w = DM.distribution_renormalise(DM.tail_threshold(DM.flatline_fill(w, group), group), group)
-        totals_keys = ["selection_id", "db", "region", "period"]
-    else:
-        group = ["selection_id", *DM.GROUP_OLDER]
-        w = DM.distribution_renormalise(w, group)
-        totals_keys = ["selection_id", "db", "region"]
-    cols = tables["demand_shares"].columns
-    shares_out = w.select("selection_id", *cols)
-    if keep_null:
-        ids = sel.select("selection_id").distinct()
-        shares_out = shares_out.unionByName(shares.filter(F.col("season").isNull()).crossJoin(ids).select(
-            "selection_id", *cols))
-    out["demand_shares"] = shares_out
-    if dialect != "legacy" and "demand_totals" in tables:
-        gt = w.groupBy(*totals_keys, "demand_name").agg(F.first("total").alias("total")).withColumnRenamed(
-            "demand_name", "commodity")
-        dem = tables["demand_totals"].join(dbs, "db", "left_semi").crossJoin(
-            sel.select("selection_id").distinct())
-        out["demand_totals"] = dem.join(gt, totals_keys + ["commodity"], "left").withColumn(
-            "demand", F.when(F.col("total").isNotNull(), F.col("demand") * F.col("total")).otherwise(F.col("demand"))
-        ).drop("total")
-    years = shares.select("db", "period").distinct() if dialect == "3.1" else None
-    season_rows = sel.select("selection_id", "season", "weight")
-    if dialect == "3.1":
-        from pyspark.sql import Window
-
-        rank = Window.partitionBy("selection_id").orderBy("season")
-        ranked = season_rows.withColumn("sequence", F.row_number().over(rank) - 1)
-        out["time_season"] = years.crossJoin(F.broadcast(ranked)).select("selection_id", "db", "period", "season",
-                                                                         "sequence")
-        segs = TSL.segment_fractions(years.crossJoin(sel_b), 24)
-        out["time_segment_fraction"] = segs.select("selection_id", "db", "period", "season", "tod", "segfrac")
-        hours = dbs.crossJoin(sel.select("selection_id").distinct()).select(
-            "selection_id", "db", F.explode(F.sequence(F.lit(1), F.lit(24))).alias("h"))
-        out["time_of_day"] = hours.select("selection_id", "db", tod_label(F.col("h"), 24).alias("tod"),
-                                          F.col("h").alias("sequence"))
-        if sequence is not None:
-            runs = TSL.sequence_runs(sequence.join(sel.select("selection_id").distinct(), "selection_id",
-                                                   "left_semi"))
-            out["time_season_sequential"] = years.crossJoin(runs).select(
-                "selection_id", "db", "period", "seas_seq", "season", "num_days")
-        meta = tables["model_meta"].join(dbs, "db", "left_semi")
-        latest = meta.groupBy("db", "element").agg(F.max_by(F.struct("row_id", "value", "notes"), "row_id").alias("_w"))
-        latest = latest.select("db", "element", "_w.value", "_w.notes")
-        sums = sel.groupBy("selection_id").agg(F.sum("weight").alias("_sum"))
-        kept = latest.filter(F.col("element") != "days_per_period").crossJoin(sums)
-        dpp = latest.select("db").distinct().crossJoin(sums).select(
-            "db", F.lit("days_per_period").alias("element"), F.col("_sum").alias("value"),
-            F.lit(None).cast("string").alias("notes"), "selection_id", "_sum")
-        out["model_meta"] = kept.unionByName(dpp).select("selection_id", "db", "element", "value", "notes")
-        if "model_techs" in tables:
-            techs = tables["model_techs"]
-            orphans = IG.orphan_rows(out["capacity_factors"], "capacity_factors", techs, ["db", "tech"], ("selection_id",))
-            out["orphans"] = orphans.select("selection_id", "db", "table", "row_id", "tech")
-    else:
-        out["time_season"] = dbs.crossJoin(season_rows).select("selection_id", "db", "season")
-        segs = TSL.segment_fractions(dbs.crossJoin(sel_b), 24)
-        out["time_segment_fraction"] = segs.select("selection_id", "db", "season", "tod", "segfrac")
-    return out
-
-
-def summarise(tables: dict[str, DataFrame]) -> DataFrame:
-    """(selection_id, db, table, rows) of a rewritten table set."""
-    parts = [df.groupBy("selection_id", "db").agg(F.count("*").alias("rows")).withColumn("table", F.lit(n))
-             for n, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("selection_id", "db", "table", "rows")
-
-
-def _apply(spark: SparkSession, folder: str, dialect: str) -> DataFrame:
-    tables = read_table_set(spark, folder)
-    sel = read_table(spark, folder, "day_selection")
-    seq = read_table(spark, folder, "day_sequence")
-    return summarise(rewrite(tables, sel, seq, dialect))
-
-
-def apply_selection_v3_1(spark: SparkSession, folder: str) -> DataFrame:
-    """Every 3.1 database rewritten per single-day selection; row counts of each rewritten table."""
-    return _apply(spark, folder, "3.1")
-
-
-def apply_selection_v3(spark: SparkSession, folder: str) -> DataFrame:
-    """Every 3.0 database rewritten per single-day selection; row counts of each rewritten table."""
-    return _apply(spark, folder, "3.0")
-
-
-def apply_selection_legacy(spark: SparkSession, folder: str) -> DataFrame:
-    """Every legacy database rewritten per single-day selection; row counts of each rewritten table."""
-    return _apply(spark, folder, "legacy")
-
-
-def write_table_set(spark: SparkSession, tables: dict[str, DataFrame], selection: DataFrame, root: str) -> str:
-    """One copy of every database per selection, named ``{db}_{n}d`` (n = the selection's season count),
-    each table under its own folder, partitioned by copy.  Inputs are never touched."""
-    counts = selection.groupBy("selection_id").agg(F.countDistinct("season").alias("_n"))
-    for name, df in tables.items():
-        named = df.join(F.broadcast(counts), "selection_id").withColumn(
-            "copy", F.concat(F.col("db"), F.lit("_"), F.col("_n").cast("string"), F.lit("d"))
-        ).drop("_n")
-        versioned.write(spark, named, f"{root}/{name}", partition_by=("copy",))
-    return root
-
-
-def table_set_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewritten copies of every database (all dialects) written per selection; read back as row counts
-    per (copy, table)."""
-    tables = read_table_set(spark, folder)
-    sel = read_table(spark, folder, "day_selection")
-    seq = read_table(spark, folder, "day_sequence")
-    root = f"{work_root(spark)}/table_sets"
-    written = {}
-    for dialect in ("3.1", "3.0", "legacy"):
-        for name, df in rewrite(tables, sel, seq, dialect).items():
-            key = f"{dialect.replace('.', '_')}__{name}"
-            written[key] = df
-    write_table_set(spark, written, sel, root)
-    parts = []
-    for key in written:
-        schema = T.StructType(written[key].schema.fields + [T.StructField("copy", T.StringType())])
-        back = versioned.read(spark, f"{root}/{key}", schema=schema)
-        parts.append(back.groupBy("copy").agg(F.count("*").alias("rows")).withColumn("table", F.lit(key)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("copy", "table", "rows")
-
-
-def table_set_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """All tables of every database read into one table set; rows per (table, db)."""
-    tables = read_table_set(spark, folder)
-    parts = [df.groupBy("db").agg(F.count("*").alias("rows")).withColumn("table", F.lit(n)) for n, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table", "db", "rows")
-
-
 #: Target 3.1 layout of each table: model table name and its columns with types.
 TARGET_3_1 = {
     "model_meta": ("MetaData", {"element": "string", "value": "double", "notes": "string"}),
@@ -517,7 +335,7 @@ DEFAULTS = {"unlim_cap": 0, "annual": 0, "reserve": 0, "curtail": 0, "retire": 0
 def schema_conform(spark: SparkSession, folder: str) -> DataFrame:
     """Every table projected to its 3.1 layout (renamed columns resolved, defaults filled, missing columns
     NULL); rows and non-null cells per (db, target table)."""
-    tables = read_table_set(spark, folder)
+    tables = DB.read_table_set(spark, folder)
     parts = []
     for name, df in tables.items():
         target, cols = TARGET_3_1[name]
@@ -532,19 +350,14 @@ def schema_conform(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reduce_and_apply_all(spark: SparkSession, folder: str, dataset: str = "base") -> DataFrame:
-    """Select typical days for every dataset, then rewrite every database (routed by dialect) with the
-    selection of ``dataset`` (the national data set by default); row counts per rewritten table."""
+    """Select typical days for every dataset, then rewrite every database with the selection of ``dataset`` (the
+    national data set by default).  Returns all rewritten rows, read back from the written copies."""
     view = view_of(_pc_points(spark, folder), YEAR_HOURS)
     weights, sequence = _selection_from_fit(view, FINAL_PERIODS)
     write_handoff(spark, weights, sequence, f"{work_root(spark)}/reduce_and_apply/handoff")
-    chosen = weights.filter(F.col("dataset") == dataset).select(F.lit(0).cast("bigint").alias("selection_id"),
-                                                               "season", "weight")
-    seq = sequence.filter(F.col("dataset") == dataset).select(F.lit(0).cast("bigint").alias("selection_id"),
-                                                              "position", "season")
-    tables = read_table_set(spark, folder)
-    parts = [summarise(rewrite(tables, chosen, seq, d)).withColumn("dialect", F.lit(d)) for d in ("3.1", "3.0", "legacy")]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select("dialect", "db", "table", "rows")
-
-
-__all__ = ["SCHEMAS", "table_path", "renumber"]
+    number = F.lit(0).cast("bigint").alias("selection_id")
+    mine = F.col("dataset") == dataset
+    done = DB.apply_selections(spark, folder, weights.filter(mine).select(number, "season", "weight"),
+                               sequence.filter(mine).select(number, "position", "season"), ("3.1", *DB.OLDER))
+    parts = [DB.long_rows(tables).withColumn("dialect", F.lit(dialect)) for dialect, tables in done.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
