@@ -333,20 +333,20 @@ DEFAULTS = {"unlim_cap": 0, "annual": 0, "reserve": 0, "curtail": 0, "retire": 0
 
 
 def schema_conform(spark: SparkSession, folder: str) -> DataFrame:
-    """Every table projected to its 3.1 layout (renamed columns resolved, defaults filled, missing columns
-    NULL); rows and non-null cells per (db, target table)."""
-    tables = DB.read_table_set(spark, folder)
+    """Every row of every table in its 3.1 layout: renamed columns resolved, defaults filled, missing columns NULL.
+
+    Tables differ in their columns, so ``row`` holds a row's columns as JSON, NULLs included.
+    """
     parts = []
-    for name, df in tables.items():
+    for name, df in DB.read_table_set(spark, folder).items():
         target, cols = TARGET_3_1[name]
-        conf = TB.schema_conform(df, {"db": "string", **cols}, RENAMES, DEFAULTS)
-        filled = sum(F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in cols)
-        parts.append(conf.groupBy("db").agg(F.count("*").alias("rows"), F.sum(filled).alias("cells")).withColumn(
-            "table", F.lit(target)).withColumn("columns", F.lit(len(cols))))
+        conf = TB.schema_conform(df, {"db": "string", "row_id": "bigint", **cols}, RENAMES, DEFAULTS)
+        parts.append(conf.select("db", F.lit(target).alias("table"), "row_id",
+                                 F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("db", "table", "columns", "rows", "cells")
+    return out
 
 
 def reduce_and_apply_all(spark: SparkSession, folder: str, dataset: str = "base") -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import apply as A
 from tessera.plans import databases as D
+from tessera.plans import jobs as J
 from tessera.sources.tables import read_table
 
 from conftest import assert_same_rows
@@ -46,3 +49,18 @@ def test_orphans_appear_once_per_selection_and_notes_stay(spark, small_dir):
     assert out["orphans"].count() == kept.count() == out["orphans"].select("selection_id", "row_id").distinct().count() > 0
     notes = {(r["element"], r["notes"]) for r in out["model_meta"].filter("row_id is not null").collect()}
     assert notes == {(r["element"], r["notes"]) for r in tables["model_meta"].filter("db = 'db_000_00'").collect()}
+
+
+def test_conformed_rows_keep_values_and_fill_defaults(spark, small_dir):
+    rows = J.schema_conform(spark, small_dir).filter("table = 'Technology'").collect()
+    source = {r["row_id"]: r for r in read_table(spark, small_dir, "model_techs").collect()}
+    assert len(rows) == len(source) > 0
+    for r in rows:
+        row = json.loads(r["row"])
+        assert (row["tech"], row["description"], row["unlim_cap"]) == (source[r["row_id"]]["tech"], source[r["row_id"]]["description"], 0)
+
+
+def test_sink_writes_a_copy_per_database_and_selection(spark, small_dir):
+    written = D.table_set_sink(spark, small_dir).filter("table = 'model_techs'").collect()
+    assert len({(r["selection_id"], r["copy"]) for r in written}) == len(written) == 6 * 3
+    assert any(r["copy"].endswith("_84d") for r in written)
