@@ -47,10 +47,6 @@ def citations(table: DataFrame, column: str = "reference", sep: str = "; ") -> D
     return pieces.groupBy("citation").agg(F.count("*").alias("n_rows"))
 
 
-#: Characters a clean label keeps besides Unicode letters and digits.
-LABEL_EXTRA = " -/()–"
-
-
 def clean_label(col):
     """Keep Unicode letters, Unicode digits, space and ``- / ( )`` and the en dash."""
     return F.regexp_replace(col, r"[^\p{L}\p{N} \-/()–]", "")

@@ -126,7 +126,7 @@ def _kmeanspp(d2: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     return np.argmin(d2[:, seeds], axis=1)
 
 
-def kmeans(d2: np.ndarray, k: int, restarts: int = 10, seed: int = 0, max_iter: int = 500) -> np.ndarray:
+def kmeans(d2: np.ndarray, k: int, restarts: int = 10, seed: int = 0) -> np.ndarray:
     """Lloyd's k-means on a distance matrix (means are implicit), best of seeded k-means++ restarts.
 
     Every returned assignment is a fixed point: each period is at least as close to its own cluster mean as
@@ -138,7 +138,9 @@ def kmeans(d2: np.ndarray, k: int, restarts: int = 10, seed: int = 0, max_iter:
     for r in range(restarts):
         rng = np.random.default_rng(seed + r)
         labels = _kmeanspp(d2, k, rng)
-        for _ in range(max_iter):
+        seen: set[bytes] = set()
+        while labels.tobytes() not in seen:  # refilling empty clusters could lead back to an earlier assignment
+            seen.add(labels.tobytes())
             cd = _centre_d2(d2, labels, k)
             own = cd[np.arange(n), labels]
             nearest = np.argmin(cd, axis=1)
@@ -150,8 +152,6 @@ def kmeans(d2: np.ndarray, k: int, restarts: int = 10, seed: int = 0, max_iter:
                 counts[new[far]] -= 1
                 new[far] = empty
                 counts[empty] = 1
-            if np.array_equal(new, labels):
-                break
             labels = new
         sse = kmeans_sse(d2, labels)
         if sse < best_sse:
@@ -159,7 +159,7 @@ def kmeans(d2: np.ndarray, k: int, restarts: int = 10, seed: int = 0, max_iter:
     return renumber(best)
 
 
-def pam(d2: np.ndarray, k: int, max_rounds: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+def pam(d2: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """k-medoids by greedy build and best-improvement swaps on unsquared distances.
 
     Returns (labels, medoid period per label).  Stops at a local optimum: no single swap of a medoid for a
@@ -181,7 +181,7 @@ def pam(d2: np.ndarray, k: int, max_rounds: int = 1000) -> tuple[np.ndarray, np.
         return dist[:, meds].min(1).sum()
 
     current = total(medoids)
-    for _ in range(max_rounds):
+    while True:  # every swap lowers the total
         best_val, best_swap = current, None
         dm = dist[:, medoids]
         order = np.sort(dm, axis=1)
@@ -205,11 +205,12 @@ def pam(d2: np.ndarray, k: int, max_rounds: int = 1000) -> tuple[np.ndarray, np.
     return labels, np.array(medoids)
 
 
-def kmaxoids(d2: np.ndarray, k: int, seed: int = 0, max_iter: int = 100) -> tuple[np.ndarray, np.ndarray]:
+def kmaxoids(d2: np.ndarray, k: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """k-maxoids: each centre moves to the member farthest from the other centres.
 
     Starts from the k-maxoid seeding of the literature (first centre random, each next one the point
-    farthest from those chosen).  Returns (labels, maxoid period per label).
+    farthest from those chosen) and goes on until the centres are stable or return to an earlier
+    state.  Returns (labels, maxoid period per label).
     """
     dist = np.sqrt(np.maximum(np.asarray(d2, dtype=float), 0.0))
     n = dist.shape[0]
@@ -221,7 +222,9 @@ def kmaxoids(d2: np.ndarray, k: int, seed: int = 0, max_iter: int = 100) -> tupl
         far[cents] = -1.0
         cents.append(int(np.argmax(far)))
     cents = np.array(cents)
-    for _ in range(max_iter):
+    seen: set[bytes] = set()
+    while cents.tobytes() not in seen:
+        seen.add(cents.tobytes())
         labels = np.argmin(dist[:, cents], axis=1)
         new = cents.copy()
         for c in range(k):
@@ -231,8 +234,6 @@ def kmaxoids(d2: np.ndarray, k: int, seed: int = 0, max_iter: int = 100) -> tupl
             others = np.delete(cents, c)
             score = dist[np.ix_(members, others)].sum(1) if len(others) else dist[members].sum(1)
             new[c] = members[int(np.argmax(score))]
-        if np.array_equal(new, cents):
-            break
         cents = new
     labels = np.argmin(dist[:, cents], axis=1)
     return labels, cents

@@ -60,19 +60,28 @@ def normalised_cells(points: DataFrame, horizon: int | None = None, steps: int =
 
 
 def period_vectors(cells: DataFrame, steps: int = 24, value: str = "x") -> DataFrame:
-    """(dataset, series, period_idx, vec): one array of ``steps`` values per series and period; gaps are 0."""
+    """(dataset, series, period_idx, vec, n_real): one array of ``steps`` values per series and period, and how many of
+    them are no padding; gaps are 0."""
     entries = F.map_from_entries(F.collect_list(F.struct(F.col("step"), F.col(value))))
     return (
         cells.groupBy("dataset", "series", "period_idx")
-        .agg(entries.alias("_m"))
+        .agg(entries.alias("_m"), F.count_if(~F.col("is_pad")).cast("int").alias("n_real"))
         .select(
             "dataset", "series", "period_idx",
             F.transform(F.sequence(F.lit(0), F.lit(steps - 1)), lambda s: F.coalesce(F.col("_m")[s], F.lit(0.0)))
-            .alias("vec"),
+            .alias("vec"), "n_real",
         )
     )
 
 
+def cells_of(vectors: DataFrame, steps: int = 24) -> DataFrame:
+    """The cells that ``period_vectors`` was given by ``dense_cells``; padding stands at a period's end."""
+    return vectors.select("dataset", "series", "period_idx", "n_real", F.posexplode("vec").alias("step", "x")).select(
+        "dataset", "series", "period_idx", "step", (F.col("period_idx") * steps + F.col("step")).alias("t"), "x",
+        (F.col("step") >= F.col("n_real")).alias("is_pad"),
+    )
+
+
 def period_counts(cells: DataFrame, steps: int = 24) -> DataFrame:
     """(dataset, n_periods) = ceil(n / steps)."""
     return cells.select("dataset", "n").distinct().select(

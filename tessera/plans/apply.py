@@ -149,8 +149,9 @@ def reweight_v3_1(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
     rows = DM.distribution_renormalise(rows, group).withColumnRenamed("dsd", "dsd_out")
     totals = rows.groupBy(*group).agg(F.first("total").alias("total"))
     demand = _t(spark, folder, "demand_totals")
-    sel_ids = rows.select("selection_id").distinct()
-    per_sel = demand.join(rows.select("selection_id", "db").distinct(), "db").join(sel_ids, "selection_id")
+    dbs = _dialects(spark, folder).filter(F.col("dialect") == "3.1").select("db")
+    selections = TB.single_day(_t(spark, folder, "day_selection")).select("selection_id").distinct()
+    per_sel = demand.join(dbs, "db", "left_semi").crossJoin(selections)
     t = totals.withColumnRenamed("demand_name", "commodity")
     scaled = per_sel.join(t, ["selection_id", "db", "region", "period", "commodity"], "left").withColumn(
         "demand_out", F.when(F.col("total").isNotNull(), F.col("demand") * F.col("total")).otherwise(F.col("demand"))
@@ -372,10 +373,10 @@ def time_slice_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Season and first/last hour labels of every representative period position."""
     from tessera.functions.labels import season_bounds
 
-    sel = _t(spark, folder, "day_selection")
+    sequence = _t(spark, folder, "day_sequence")
     a, b = season_bounds(F.col("season"))
-    dpp = sel.groupBy("selection_id").agg(F.max(b - a + 1).cast("int").alias("dpp"))
-    pos = _t(spark, folder, "day_sequence").select("selection_id", "position").distinct().join(dpp, "selection_id")
+    dpp = sequence.groupBy("selection_id").agg(F.coalesce(F.max(b - a + 1), F.lit(1)).cast("int").alias("dpp"))
+    pos = sequence.select("selection_id", "position").distinct().join(dpp, "selection_id")
     out = TSL.period_labels(pos, "dpp", day_to_index=-1)
     return out.select("selection_id", "position", F.col("season_label").alias("season"), "tod_first", "tod_last")
 
@@ -555,3 +556,35 @@ select i.selection_id, coalesce(n_seasons, 0) n_seasons, weight_sum, coalesce(n_
   coalesce(unknown, 0) = 0 and abs(coalesce(weight_sum, 0) - coalesce(n_positions, 0)) < 1 ok
 from ids i left join s using (selection_id) left join q using (selection_id) left join unk using (selection_id)
   left join unu using (selection_id)"""
+
+
+def selection_demand_check(spark: SparkSession, folder: str) -> DataFrame:
+    """What every single-day selection does to each group's demand: whether its peak hour survives, and how far the
+    energy that the selected days stand for is from the year's."""
+    group = ["db", "region", "period", "demand_name"]
+    total = _t(spark, folder, "demand_totals").groupBy(*group[:3], F.col("commodity").alias("demand_name")).agg(F.sum("demand").alias("D"))
+    shares = TB.keyed_upsert(_t(spark, folder, "demand_shares"), [*group[:3], "season", "tod", "demand_name"])
+    hourly = F.col("dsd") * F.col("D")
+    seasons = shares.join(total, group).groupBy(*group, "season").agg(F.max(hourly).alias("peak"), F.sum(hourly).alias("energy"))
+    whole = seasons.groupBy(*group).agg(F.max("peak").alias("peak"), F.sum("energy").alias("energy"))
+    chosen = TB.single_day(_t(spark, folder, "day_selection")).dropDuplicates(["selection_id", "season"])
+    weights = chosen.groupBy("selection_id").agg(F.sum("weight").alias("all_weight"))
+    kept = seasons.join(chosen.join(weights, "selection_id"), "season").groupBy("selection_id", *group).agg(
+        F.max("peak").alias("peak_kept"), F.sum(F.col("energy") * 365 * F.col("weight") / F.col("all_weight")).alias("energy_kept"))
+    return whole.crossJoin(weights.select("selection_id")).join(kept, ["selection_id", *group], "left").select(
+        "selection_id", *group, "peak", "peak_kept", "energy", F.coalesce("energy_kept", F.lit(0.0)).alias("energy_kept"))
+
+
+SELECTION_DEMAND_CHECK_SQL = """with s as (select distinct selection_id, season, weight from day_selection
+  where selection_id not in (select selection_id from day_selection where season like '%-%')),
+r as (select * from demand_shares where season is null union all
+  select * from demand_shares where season is not null
+  qualify row_id = max(row_id) over (partition by db, region, period, season, tod, demand_name)),
+t as (select db, region, period, commodity as demand_name, sum(demand) as d from demand_totals group by all),
+h as (select r.db, r.region, r.period, r.demand_name, r.season, r.dsd * t.d as v from r join t
+  using (db, region, period, demand_name)),
+w as (select selection_id, sum(weight) as total from s group by 1)
+select w.selection_id, h.db, h.region, h.period, h.demand_name, max(v) as peak,
+  max(v) filter (where s.season is not null) as peak_kept, sum(v) as energy,
+  coalesce(sum(v * 365 * s.weight / w.total) filter (where s.season is not null), 0) as energy_kept
+from h cross join w left join s on s.selection_id = w.selection_id and s.season = h.season group by all"""

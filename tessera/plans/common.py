@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.time import ntz, year_start
 from tessera.operators import cluster as C
 from tessera.operators import periods as P
 from tessera.operators.distances import period_distances
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, stored
 from tessera.sources.tables import read_table
 from tessera.sources.weather import clean_points
 
@@ -21,18 +23,26 @@ YEAR_HOURS = 8760
 DEFAULT_K = 16
 
 
-def points(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean points of ``weather_points`` in ``folder``."""
-    return clean_points(read_table(spark, folder, "weather_points"), STUDY_YEAR)
+def points(spark: SparkSession, folder: str, hours: int | None = None) -> DataFrame:
+    """Clean points of ``weather_points`` in ``folder``.
+
+    ``hours`` keeps the study year's first hours only, by a plain range of ``ts`` that the scan can use to skip files.
+    """
+    readings = read_table(spark, folder, "weather_points")
+    if hours is not None:
+        start = datetime.datetime.fromisoformat(year_start(STUDY_YEAR))
+        readings = readings.filter((F.col("ts") >= ntz(start)) & (F.col("ts") < ntz(start + datetime.timedelta(hours=hours))))
+    return clean_points(readings, STUDY_YEAR)
 
 
 @dataclass
 class ClusterView:
-    """Frames every clustering job starts from."""
+    """Frames every clustering job starts from.  ``points`` and ``vectors`` are written tables; cells, periods and
+    stats are read off them."""
 
-    points: DataFrame  # clean points
+    points: DataFrame  # clean points (dataset, series, variable, t, value)
     cells: DataFrame  # dense normalised cells (dataset, series, period_idx, step, t, x, is_pad)
-    vectors: DataFrame  # (dataset, series, period_idx, vec)
+    vectors: DataFrame  # (dataset, series, period_idx, vec, n_real)
     periods: DataFrame  # (dataset, n_periods)
     pairs: DataFrame  # (dataset, p, q, d2), p < q
     stats: DataFrame  # (dataset, series, lo, hi)
@@ -41,35 +51,36 @@ class ClusterView:
 def cluster_view(spark: SparkSession, folder: str, horizon: int | None = YEAR_HOURS, steps: int = 24,
                  sort_within_series: bool = False) -> ClusterView:
     """Profiles and period distances of every dataset in ``folder``."""
-    return view_of(points(spark, folder), horizon, steps, sort_within_series)
+    return view_of(points(spark, folder, horizon), horizon, steps, sort_within_series)
 
 
 def view_of(pts: DataFrame, horizon: int | None = YEAR_HOURS, steps: int = 24, sort_within_series: bool = False,
-            series_weights: DataFrame | None = None) -> ClusterView:
+            series_weights: DataFrame | None = None, period_sums: bool = False) -> ClusterView:
     """Profiles and period distances of every dataset of clean points ``pts``.
 
     ``horizon`` fixes the hours used (a year by default); ``None`` uses each dataset's full span, padding
-    the last period from the head.  ``series_weights`` (dataset, series, w) scale a series' share of the
-    distances.  The pair table is persisted because every method reads it.
+    the last period from the head.  Three options change the distances alone: ``sort_within_series`` compares the
+    sorted values of each period, ``series_weights`` (dataset, series, w) scale a series' share, and ``period_sums``
+    adds each series' sum over the period as a further feature.
+
+    Readings are merged once and profiles built once; both are written, and everything else starts from them.
     """
-    cells = P.dense_cells(pts, horizon, steps)
+    pts = stored(pts.select(*[c for c in ("dataset", "series", "variable", "t", "value") if c in pts.columns]), "clean-points")
+    vectors = stored(P.period_vectors(P.dense_cells(pts, horizon, steps), steps), "period-profiles")
     used = pts.filter(F.col("t") >= 0)
-    if horizon is not None:
-        used = used.filter(F.col("t") < horizon)
-    else:
-        n = P.dataset_horizon(used)
-        used = used.join(n, "dataset").filter(F.col("t") < F.col("n")).drop("n")
-    stats = P.minmax_stats(used)
-    vectors = P.period_vectors(cells, steps)
+    stats = P.minmax_stats(used if horizon is None else used.filter(F.col("t") < horizon))
+    periods = vectors.groupBy("dataset").agg((F.max("period_idx") + 1).alias("n_periods"))
+    features = vectors
     if sort_within_series:
-        vectors = vectors.withColumn("vec", F.sort_array("vec", asc=False))
+        features = features.withColumn("vec", F.sort_array("vec", asc=False))
+    if period_sums:
+        features = features.withColumn("vec", F.concat("vec", F.array(F.aggregate("vec", F.lit(0.0), lambda a, b: a + b))))
     if series_weights is not None:
-        vectors = vectors.join(series_weights, ["dataset", "series"], "left").withColumn(
+        features = features.join(series_weights, ["dataset", "series"], "left").withColumn(
             "vec", F.transform("vec", lambda v: v * F.coalesce(F.col("w"), F.lit(1.0)))
         ).drop("w")
-    periods = cells.groupBy("dataset").agg((F.max("period_idx") + 1).alias("n_periods"))
-    pairs = cut_lineage(period_distances(vectors, periods))
-    return ClusterView(pts, cells, vectors, periods, pairs, stats)
+    pairs = cut_lineage(period_distances(features, periods))
+    return ClusterView(pts, P.cells_of(vectors, steps), vectors, periods, pairs, stats)
 
 
 def ward_assignment(view: ClusterView, k: int = DEFAULT_K) -> DataFrame:

@@ -17,6 +17,7 @@ from tessera.operators import cluster as C
 from tessera.operators import evaluate as EV
 from tessera.operators import extremes as X
 from tessera.operators import pca as PCA
+from tessera.operators import periods as P
 from tessera.operators import represent as R
 from tessera.operators import segments as SG
 from tessera.operators import tables as TB
@@ -26,7 +27,8 @@ from tessera.plans import databases as DB
 from tessera.plans.common import DEFAULT_K, YEAR_HOURS, ClusterView, points, view_of
 from tessera.plans.prepare import DAY_TO_INDEX, FORCED_DAYS, VARIABLE_WEIGHTS
 from tessera.plans.reduce import MINMAXMEAN_RULES, write_handoff
-from tessera.session import cut_lineage, work_root
+from tessera.session import cut_lineage, stored, work_root
+from tessera.sources.tables import read_table
 
 #: Principal components kept by the shipped reduction, and its final and test period counts.
 PCA_COMPONENTS = 6
@@ -50,7 +52,8 @@ class FitOptions:
     rescale: bool = True
     segments: int | None = 10
     weights: dict[str, float] = field(default_factory=lambda: dict(VARIABLE_WEIGHTS))
-    duration_sorted: bool = False
+    duration_sorted: bool = False  # compare the sorted values of each day
+    period_sums: bool = False  # compare each series' daily sums too
 
 
 def _assign(view: ClusterView, opts: FitOptions) -> DataFrame:
@@ -135,14 +138,14 @@ def fit_typical_periods(view: ClusterView, opts: FitOptions) -> dict[str, DataFr
     return {"assignment": a, "centres": centres, "labels": labels, "weights": weights, "typical": typical}
 
 
-def typical_periods_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """A fit with every stage on: weighted series, Ward, medoids, peak days as new centres, rescaling,
-    10 segments.  Rows: typical values in original units per (dataset, cluster, segment, series), with the
+def typical_periods_fit(spark: SparkSession, folder: str, opts: FitOptions | None = None) -> DataFrame:
+    """A fit with the given options; by default weighted series, Ward, medoids, peak days as new centres, rescaling
+    and 10 segments.  Rows: typical values in original units per (dataset, cluster, segment, series), with the
     cluster's weight and season label."""
-    pts = points(spark, folder)
-    catalogue = pts.select("dataset", "series", "variable").dropDuplicates(["dataset", "series"])
-    opts = FitOptions()
-    view = view_of(pts, None, series_weights=series_weights(catalogue, opts.weights))
+    opts = opts or FitOptions()
+    catalogue = read_table(spark, folder, "weather_points").select("dataset", "series", "variable").dropDuplicates(["dataset", "series"])
+    view = view_of(points(spark, folder), None, sort_within_series=opts.duration_sorted, period_sums=opts.period_sums,
+                   series_weights=series_weights(catalogue, opts.weights))
     fit = fit_typical_periods(view, opts)
     typ = fit["typical"].join(view.stats, ["dataset", "series"]).withColumn(
         "value", F.col("value") * (F.col("hi") - F.col("lo")) + F.col("lo")
@@ -180,7 +183,7 @@ def period_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def pca_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each dataset's standardised series projected on their top (up to six) principal components."""
-    return PCA.pca_scores(points(spark, folder), YEAR_HOURS, PCA_COMPONENTS)
+    return PCA.pca_scores(points(spark, folder, YEAR_HOURS), YEAR_HOURS, PCA_COMPONENTS)
 
 
 def _selection_from_fit(view: ClusterView, n_final: int) -> tuple[DataFrame, DataFrame]:
@@ -211,7 +214,7 @@ def _selection_from_fit(view: ClusterView, n_final: int) -> tuple[DataFrame, Dat
 
 
 def _pc_points(spark: SparkSession, folder: str) -> DataFrame:
-    scores = cut_lineage(PCA.pca_scores(points(spark, folder), YEAR_HOURS, PCA_COMPONENTS))
+    scores = cut_lineage(PCA.pca_scores(points(spark, folder, YEAR_HOURS), YEAR_HOURS, PCA_COMPONENTS))
     return scores.select("dataset", F.format_string("pc%d", F.col("component")).alias("series"), "t",
                          F.col("score").alias("value"))
 
@@ -229,23 +232,19 @@ def select_typical_days(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------------------
 
 MICRO_CLUSTERS = 48
-LLOYD_ROUNDS = 6
 
 
 def approx_ward_precluster(spark: SparkSession, folder: str, micro_clusters: int = MICRO_CLUSTERS) -> DataFrame:
     """Approximate Ward for datasets with too many periods for the exact pair table.
 
     Periods are first grouped into ``micro_clusters`` groups by distributed Lloyd rounds (a join of the
-    period vectors with the current means per series, no pair table), then the group means are merged by
-    Ward with the groups' sizes as weights.  Each round's means are checkpointed to cut lineage.
+    period vectors with the current means per series, no pair table) until no period moves, then the group means
+    are merged by Ward with the groups' sizes as weights.  Each round's means are checkpointed to cut lineage.
     """
     work_root(spark)
-    view_pts = points(spark, folder)
-    from tessera.operators import periods as P
-
-    cells = P.dense_cells(view_pts)
-    vec = P.period_vectors(cells).persist()
-    n_per = cells.groupBy("dataset").agg((F.max("period_idx") + 1).alias("n"))
+    pts = stored(points(spark, folder).select("dataset", "series", "t", "value"), "clean-points")
+    vec = stored(P.period_vectors(P.dense_cells(pts)), "period-profiles")
+    n_per = vec.groupBy("dataset").agg((F.max("period_idx") + 1).alias("n"))
     m = micro_clusters
     seeds = n_per.select("dataset", "n", F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias("mc")).withColumn(
         "period_idx", F.floor(F.col("mc") * F.col("n") / m)
@@ -253,13 +252,17 @@ def approx_ward_precluster(spark: SparkSession, folder: str, micro_clusters: int
     cent = vec.join(seeds.select("dataset", "period_idx", "mc"), ["dataset", "period_idx"]).select(
         "dataset", "series", "mc", F.col("vec").alias("c")
     ).checkpoint()
-    assign = None
-    for _ in range(LLOYD_ROUNDS):
+    seen: set[int] = set()
+    while True:
         d = vec.join(cent, ["dataset", "series"]).groupBy("dataset", "period_idx", "mc").agg(
             F.sum(F.aggregate(F.zip_with("vec", "c", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x))
             .alias("d2")
         )
-        assign = d.groupBy("dataset", "period_idx").agg(F.min_by("mc", F.struct("d2", "mc")).alias("mc"))
+        assign = d.groupBy("dataset", "period_idx").agg(F.min_by("mc", F.struct("d2", "mc")).alias("mc")).checkpoint()
+        state = assign.agg(F.sum(F.xxhash64("dataset", "period_idx", "mc").cast("decimal(20,0)"))).first()[0]
+        if state in seen:
+            break
+        seen.add(state)
         members = vec.join(assign, ["dataset", "period_idx"])
         exploded = members.select("dataset", "series", "mc", F.posexplode("vec").alias("step", "v"))
         cent = exploded.groupBy("dataset", "series", "mc", "step").agg(F.avg("v").alias("v")).groupBy(
@@ -267,7 +270,6 @@ def approx_ward_precluster(spark: SparkSession, folder: str, micro_clusters: int
         ).agg(F.array_sort(F.collect_list(F.struct("step", "v"))).alias("_s")).select(
             "dataset", "series", "mc", F.transform("_s", lambda e: e["v"]).alias("c")
         ).checkpoint()
-        assign = assign.checkpoint()
     sizes = assign.groupBy("dataset", "mc").agg(F.count("*").alias("size"), F.min("period_idx").alias("first"))
     a = cent.select("dataset", "series", F.col("mc").alias("i"), F.col("c").alias("ci"))
     b = cent.select("dataset", "series", F.col("mc").alias("j"), F.col("c").alias("cj"))

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.labels import day_label
+from tessera.functions.labels import day_label, season_label
 from tessera.operators import cluster as C
 from tessera.operators import evaluate as EV
 from tessera.operators import extremes as X
 from tessera.operators import represent as R
 from tessera.operators import segments as SG
 from tessera.plans.common import DEFAULT_K, YEAR_HOURS, ClusterView, cluster_view, ward_assignment
-from tessera.session import cut_lineage, work_root
+from tessera.session import cut_lineage, stored, work_root
 from tessera.sources import versioned
 from tessera.sources.tables import read_table
 
@@ -291,3 +291,64 @@ def index_matching(spark: SparkSession, folder: str) -> DataFrame:
     return hours.join(a, ["dataset", "period_idx"]).join(steps, ["dataset", "cluster", "step"]).select(
         "dataset", "t", "cluster", "step", "segment"
     )
+
+
+def segment_reconstruct(spark: SparkSession, folder: str) -> DataFrame:
+    """Full-length series rebuilt from typical (mean) days of 10 segments, with each series' loss.
+
+    Rows: x (normalised) and value (original units, NULL for a series without values) per hour; rmse, rmse_duration
+    and mae repeat on every row of a series.
+    """
+    key = ["dataset", "series"]
+    view, a = _ward(spark, folder, horizon=None)
+    centres = cut_lineage(R.represent_mean(view.cells, a))
+    steps = cut_lineage(SG.step_segments_of(centres, SEGMENTS))
+    flat = centres.join(steps, ["dataset", "cluster", "step"])
+    means = flat.groupBy(*key, "cluster", "segment").agg(F.avg("value").alias("mean"))
+    typical = flat.join(means, [*key, "cluster", "segment"]).select(*key, "cluster", "step", F.col("mean").alias("value"))
+    hours = view.cells.filter(~F.col("is_pad"))
+    rebuilt = stored(hours.join(a, ["dataset", "period_idx"]).join(typical, [*key, "cluster", "step"]).select(
+        *key, "t", F.col("x").alias("original"), "value"), "rebuilt-series")
+    loss = EV.accuracy_indicators(rebuilt.select(*key, "t", F.col("original").alias("value")), rebuilt.select(*key, "t", "value"))
+    value = F.col("value") * (F.col("hi") - F.col("lo")) + F.col("lo")
+    return rebuilt.join(view.stats, key).join(loss, key).select(
+        *key, "t", F.col("value").alias("x"), value.alias("value"), "rmse", "rmse_duration", "mae")
+
+
+WEEK_DAYS, WEEK_HOURS = 7, 168
+#: Representative weeks per dataset, the week of peak load included.
+TYPICAL_WEEKS = 12
+
+
+def select_typical_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 12 representative weeks per dataset with weights and the sequence of weeks, written as hand-off tables.
+
+    Medoids of Ward clusters stand for their weeks.  The week that holds the hour of greatest total load becomes a
+    further centre and takes over the weeks that are closer to it.  Datasets without load get one more cluster instead.
+    """
+    view = cluster_view(spark, folder, horizon=None, steps=WEEK_HOURS)
+    load = view.points.filter((F.col("variable") == "load") & F.col("value").isNotNull() & (F.col("t") >= 0)).groupBy("dataset", "t").agg(
+        F.sum("value").alias("load"))
+    peak = cut_lineage(load.groupBy("dataset").agg(F.max_by("t", F.struct(F.col("load"), -F.col("t"))).alias("t")).select(
+        "dataset", F.floor(F.col("t") / WEEK_HOURS).alias("period_idx")))
+    cuts = C.cluster_sweep(view.pairs, view.periods, [TYPICAL_WEEKS - 1, TYPICAL_WEEKS])
+    room = F.when(F.col("peak").isNull(), TYPICAL_WEEKS).otherwise(TYPICAL_WEEKS - 1)
+    a = cut_lineage(cuts.join(peak.withColumnRenamed("period_idx", "peak"), "dataset", "left").filter(F.col("k") == room).select(
+        "dataset", "period_idx", "cluster"))
+    meds = cut_lineage(C.medoids(view.pairs, a).select("dataset", "cluster", F.col("medoid").alias("centre_period")))
+    extra = X.drop_centre_equal(peak.withColumn("priority", F.lit(0)), view.pairs, meds)
+    extra = cut_lineage(X.number_extremes(extra, a.groupBy("dataset").agg((F.max("cluster") + 1).alias("k"))))
+    a = cut_lineage(X.extreme_new_centre(a, extra, view.pairs, meds))
+    centres = meds.unionByName(extra.select("dataset", "cluster", F.col("period_idx").alias("centre_period")))
+    labels = centres.select("dataset", "cluster", "centre_period", season_label(F.col("centre_period") * WEEK_DAYS + 1, WEEK_DAYS).alias("season"))
+    n = view.vectors.groupBy("dataset").agg(F.max(F.col("period_idx") * WEEK_HOURS + F.col("n_real")).alias("n"))
+    weights = EV.cluster_weights(a, n, WEEK_HOURS).join(labels, ["dataset", "cluster"]).select("dataset", "season", "weight")
+    sequence = a.join(labels, ["dataset", "cluster"]).select("dataset", F.col("period_idx").alias("position"), "season")
+    written = write_handoff(spark, weights, sequence, f"{work_root(spark)}/typical_weeks")
+    at_peak = peak.select("dataset", season_label(F.col("period_idx") * WEEK_DAYS + 1, WEEK_DAYS).alias("peak_season"))
+    return (
+        written.filter("kind = 'sequence'").select("dataset", "position", "season")
+        .join(written.filter("kind = 'weight'").select("dataset", "season", "weight"), ["dataset", "season"])
+        .join(at_peak, "dataset", "left")
+        .select("dataset", "position", "season", "weight", F.coalesce(F.col("season") == F.col("peak_season"), F.lit(False)).alias("is_peak"))
+    )

@@ -49,6 +49,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+#: Readings over several weather years have the columns of the delivered ones.
+SCHEMAS["weather_history"] = SCHEMAS["weather_points"]
+
 #: Tables of the planning databases, keyed by ``db``.
 DATABASE_TABLES = ("model_meta", "demand_shares", "demand_totals", "capacity_factors", "seasonal_limits",
                    "model_techs")
