@@ -8,6 +8,7 @@ import pandas as pd
 
 from tessera.operators import linkage
 from tessera.plans import reduce as RD
+from tessera.plans.common import view_of, ward_assignment
 
 YEAR_HOURS = 8760
 
@@ -60,26 +61,26 @@ def test_weights_cover_every_period(spark, small_dir):
         assert abs(total - n[ds] / 24.0) < 1e-9, (ds, total, n[ds])
 
 
-def _padded_matrices(folder: str) -> dict[str, tuple[np.ndarray, int]]:
-    """Per dataset, N x (series * 24) profiles over the dataset's whole span, the last period padded with the
+def _padded_matrices(folder: str, steps: int = 24) -> dict[str, tuple[np.ndarray, int]]:
+    """Per dataset, N x (series * steps) profiles over the dataset's whole span, the last period padded with the
     first hours of each series; also n, the number of hours."""
     pdf = _clean(folder)
     pdf = pdf[pdf["t"] >= 0]
     out = {}
     for ds, g in pdf.groupby("dataset"):
         n = int(g["t"].max()) + 1
-        periods = -(-n // 24)
+        periods = -(-n // steps)
         names = sorted(g["series"].unique(), key=lambda s: s.encode())
-        mat = np.zeros((periods, len(names) * 24))
+        mat = np.zeros((periods, len(names) * steps))
         for j, name in enumerate(names):
             s = g[g["series"] == name]
             v = s["value"]
             lo, hi = v.min(), v.max()
-            x = np.zeros(periods * 24)
+            x = np.zeros(periods * steps)
             vals = (((v - lo) / (hi - lo)) if hi > lo else v * 0.0).fillna(0.0).to_numpy()
             x[s["t"].to_numpy()] = vals
-            x[n:] = x[: periods * 24 - n]
-            mat[:, j * 24:(j + 1) * 24] = x.reshape(periods, 24)
+            x[n:] = x[: periods * steps - n]
+            mat[:, j * steps:(j + 1) * steps] = x.reshape(periods, steps)
         out[ds] = (mat, n)
     return out
 
@@ -375,3 +376,73 @@ def test_total_accuracy_is_rms_of_series_indicators(spark, small_dir):
         for col in ("rmse", "rmse_duration", "mae"):
             assert total.loc[ds][col] == pytest.approx(np.sqrt(np.mean(g[col] ** 2)), rel=1e-9, abs=1e-12)
     assert set(total.index) == set(per_series["dataset"])
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_typical_weeks_match_numpy(spark, request, which):
+    folder = request.getfixturevalue(f"{which}_dir")
+    got = RD.select_typical_weeks(spark, folder).toPandas()
+    clean = _clean(folder)
+    for ds, (mat, n) in _padded_matrices(folder, 168).items():
+        d2 = ((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1)
+        load = clean[(clean["dataset"] == ds) & (clean["variable"] == "load") & clean["value"].notna() & (clean["t"] >= 0)]
+        peak = None if load.empty else int(load.groupby("t")["value"].sum().idxmax()) // 168
+        labels = linkage.ward(d2, 12 if peak is None else 11)
+        medoid = {c: min(np.flatnonzero(labels == c), key=lambda p: (np.sqrt(d2[p, labels == c]).sum(), p)) for c in np.unique(labels)}
+        centre = np.array([medoid[c] for c in labels])
+        if peak is not None and all(d2[peak, m] > 0 for m in medoid.values()):
+            centre[(d2[:, peak] < d2[np.arange(len(mat)), centre]) | (np.arange(len(mat)) == peak)] = peak
+        one = np.ones(len(mat))
+        one[-1] = (n % 168 or 168) / 168
+        mine = got[got["dataset"] == ds].sort_values("position")
+        assert mine["season"].tolist() == [f"D{7 * c + 1:03d}-D{7 * c + 7:03d}" for c in centre], ds
+        assert mine["weight"].tolist() == pytest.approx([one[centre == c].sum() for c in centre])
+        assert mine["is_peak"].tolist() == [c == peak for c in centre]
+
+
+def test_segmented_reconstruction_matches_numpy(spark, small_dir):
+    got = RD.segment_reconstruct(spark, small_dir).toPandas()
+    for ds, (mat, n) in _padded_matrices(small_dir).items():
+        labels = linkage.ward(((mat[:, None, :] - mat[None, :, :]) ** 2).sum(-1), 16)
+        profiles = mat.reshape(len(mat), -1, 24)  # day, series, hour
+        rebuilt = np.empty_like(profiles)
+        for c in np.unique(labels):
+            day = profiles[labels == c].mean(0)
+            parts = [[h] for h in range(24)]
+            while len(parts) > 10:
+                centres = [day[:, p].mean(1) for p in parts]
+                cost = np.array([len(p) * len(q) / (len(p) + len(q)) * ((x - y) ** 2).sum()
+                                 for p, q, x, y in zip(parts, parts[1:], centres, centres[1:])])
+                i = int(np.argmax(cost <= cost.min() * (1 + 1e-9)))
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            for p in parts:
+                rebuilt[np.ix_(np.flatnonzero(labels == c), range(day.shape[0]), p)] = day[:, p].mean(1)[None, :, None]
+        names = sorted(got[got["dataset"] == ds]["series"].unique(), key=lambda s: s.encode())
+        for j, name in enumerate(names):
+            mine = got[(got["dataset"] == ds) & (got["series"] == name)].sort_values("t")
+            x, was = rebuilt[:, j].ravel()[:n], profiles[:, j].ravel()[:n]
+            assert mine["t"].tolist() == list(range(n))
+            assert np.allclose(mine["x"], x)
+            assert mine["rmse"].iloc[0] == pytest.approx(np.sqrt(((x - was) ** 2).mean()))
+            assert mine["rmse_duration"].iloc[0] == pytest.approx(np.sqrt(((np.sort(x) - np.sort(was)) ** 2).mean()))
+            assert mine["mae"].iloc[0] == pytest.approx(np.abs(x - was).mean())
+
+
+def test_fit_options_change_the_distances(spark):
+    """Two made-up series over four days: days 0 and 1 hold the same values in another order."""
+    days = np.zeros((4, 24))
+    days[0, 3], days[1, 20], days[2, :], days[3, :6] = 1.0, 1.0, 0.5, 0.4
+    rows = [("d", "s", "load", 24 * d + h, float(v)) for d, day in enumerate(days) for h, v in enumerate(day)]
+    pts = spark.createDataFrame(rows, "dataset string, series string, variable string, t long, value double")
+    distance = lambda **options: {(r["p"], r["q"]): r["d2"] for r in view_of(pts, None, **options).pairs.collect()}
+    plain, by_curve, with_sums = distance(), distance(sort_within_series=True), distance(period_sums=True)
+    assert plain[0, 1] == pytest.approx(2.0) and by_curve[0, 1] == pytest.approx(0.0)
+    assert with_sums[0, 2] == pytest.approx(plain[0, 2] + (1 - 12) ** 2)
+
+
+def test_second_year_counts(spark):
+    """Made-up readings over two years: the second year's days differ from the first's and get clusters of their own."""
+    rows = [("d", "s", "load", 24 * d + h, float(h if d < 365 else 24 - h)) for d in range(730) for h in range(24)]
+    view = view_of(spark.createDataFrame(rows, "dataset string, series string, variable string, t long, value double"), None)
+    found = ward_assignment(view, 2).toPandas().sort_values("period_idx")["cluster"].tolist()
+    assert found == [0] * 365 + [1] * 365
