@@ -4,6 +4,7 @@ version 3.1, and the end-to-end reduce-and-apply run.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -319,7 +320,7 @@ TARGET_3_1 = {
     "capacity_factors": ("CapacityFactorTech", {"region": "string", "period": "bigint", "season": "string",
                                                 "tod": "string", "tech": "string", "factor": "double",
                                                 "notes": "string"}),
-    "seasonal_limits": ("LimitSeasonalCapacityFactor", {"region": "string", "period": "bigint",
+    "seasonal_limits": ("SeasonalActivity", {"region": "string", "period": "bigint",
                                                         "season": "string", "tech": "string", "kind": "string",
                                                         "act": "double", "notes": "string"}),
     "model_techs": ("Technology", {"tech": "string", "flag": "string", "sector": "string",
@@ -334,20 +335,44 @@ RENAMES = {"regions": "region", "periods": "period", "season_name": "season", "t
 DEFAULTS = {"unlim_cap": 0, "annual": 0, "reserve": 0, "curtail": 0, "retire": 0, "flex": 0, "exchange": 0}
 
 
+#: Lookup rows that every 3.1 database starts with: code and description.
+SEEDED = {
+    "CommodityType": {"s": "source commodity", "a": "annual commodity", "p": "physical commodity", "d": "demand commodity",
+                      "e": "emissions commodity", "w": "waste commodity", "wa": "waste annual commodity", "wp": "waste physical commodity"},
+    "Operator": {"e": "equal to", "le": "less than or equal to", "ge": "greater than or equal to"},
+    "TechnologyType": {"p": "production technology", "pb": "baseload production technology", "ps": "storage production technology"},
+    "TimePeriodType": {"e": "existing vintages", "f": "future"},
+}
+#: The version that a conformed database states, whatever it was before.
+TARGET_VERSION = {"DB_MAJOR": 3.0, "DB_MINOR": 1.0}
+#: Tables that stay empty until a selection of days fills them.
+EMPTY = ("SeasonLabel", "TimeOfDay", "TimeSeason", "TimeSeasonSequential", "TimeSegmentFraction")
+
+
 def schema_conform(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of every table in its 3.1 layout: renamed columns resolved, defaults filled, missing columns NULL.
+    """Every database in the 3.1 layout: renamed columns resolved, defaults filled, missing columns NULL.
 
-    Tables differ in their columns, so ``row`` holds a row's columns as JSON, NULLs included.
+    Tables differ in their columns, so ``row`` holds a row's columns as JSON, NULLs included.  Seeded rows have no
+    ``row_id``; a table without rows is one line whose ``row`` is NULL.  Seasonal activity limits have no table in 3.1 and
+    keep their older names, MinSeasonalActivity and MaxSeasonalActivity.
     """
+    tables = DB.read_table_set(spark, folder)
     parts = []
-    for name, df in DB.read_table_set(spark, folder).items():
+    for name, df in tables.items():
         target, cols = TARGET_3_1[name]
         conf = TB.schema_conform(df, {"db": "string", "row_id": "bigint", **cols}, RENAMES, DEFAULTS)
-        parts.append(conf.select("db", F.lit(target).alias("table"), "row_id",
+        if name == "model_meta":
+            conf = conf.filter(~F.coalesce(F.col("element").isin(*TARGET_VERSION), F.lit(False)))
+        table = F.concat(F.initcap("kind"), F.lit(target)) if name == "seasonal_limits" else F.lit(target)
+        parts.append(conf.select("db", table.alias("table"), "row_id",
                                  F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    seeds = [(table, json.dumps({"code": code, "description": text})) for table, rows in SEEDED.items() for code, text in rows.items()]
+    seeds += [("MetaData", json.dumps({"element": element, "value": value, "notes": None})) for element, value in TARGET_VERSION.items()]
+    seeds += [(table, None) for table in EMPTY]
+    extra = TB.all_dbs(*tables.values()).crossJoin(spark.createDataFrame(seeds, "table string, row string"))
+    out = extra.select("db", "table", F.lit(None).cast("bigint").alias("row_id"), "row")
+    for part in parts:
+        out = out.unionByName(part)
     return out
 
 

@@ -60,6 +60,18 @@ def test_conformed_rows_keep_values_and_fill_defaults(spark, small_dir):
         assert (row["tech"], row["description"], row["unlim_cap"]) == (source[r["row_id"]]["tech"], source[r["row_id"]]["description"], 0)
 
 
+def test_conformed_databases_have_seeded_and_empty_tables(spark, small_dir):
+    found = J.schema_conform(spark, small_dir).toPandas()
+    for db, rows in found.groupby("db"):
+        meta = [json.loads(r) for r in rows[rows["table"] == "MetaData"]["row"]]
+        assert sorted((m["element"], m["value"]) for m in meta if m["element"].startswith("DB_M")) == [("DB_MAJOR", 3.0), ("DB_MINOR", 1.0)], db
+        assert (rows["table"] == "CommodityType").sum() == 8
+        assert rows[rows["table"] == "TimeSeason"]["row"].tolist() == [None]
+    limits = read_table(spark, small_dir, "seasonal_limits").toPandas()["kind"].value_counts()
+    assert (found["table"] == "MinSeasonalActivity").sum() == limits["min"]
+    assert (found["table"] == "MaxSeasonalActivity").sum() == limits["max"]
+
+
 def test_sink_writes_a_copy_per_database_and_selection(spark, small_dir):
     written = D.table_set_sink(spark, small_dir).filter("table = 'model_techs'").collect()
     assert len({(r["selection_id"], r["copy"]) for r in written}) == len(written) == 6 * 3
