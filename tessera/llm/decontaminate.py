@@ -1,20 +1,22 @@
 """Finding benchmark passages in training documents by spaced seeds.
 
-A spaced seed is a fixed mask over a span of tokens: it hashes some positions and ignores the others, so a passage
-still hits when words at ignored positions were replaced.  Hits between benchmark and document are then verified by
-counting equal tokens along the aligned texts.
+A spaced seed hashes two short blocks of tokens and ignores what stands between them.  A passage cut into two more
+blocks than it may have replaced words keeps at least two blocks whole, wherever the replaced words are, so the seed of
+those two always hits.  Hits between benchmark and document are then verified by counting equal tokens along the aligned
+texts.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import stored
 
-#: Masks over spans of twelve tokens; 1 marks a hashed position.  Every inner position is ignored by one of them.
-MASKS = ("110110110111", "101101101101", "111011011011")
-SPAN = len(MASKS[0])
+#: Tokens of the shortest items and documents that are matched.
+SHORTEST = 12
 #: Seeds of benchmarks up to this many rows are sent to every executor (about 30 bytes each); more are joined by shuffle.
 BROADCAST_SEEDS = 1_000_000
 
@@ -25,13 +27,25 @@ def tokens(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
 
 
-def _seeds(rows: DataFrame, key: str, place: str) -> DataFrame:
-    """(key, place, seed): a hash for every mask at every position of ``tokens``."""
-    at = rows.filter(F.size("tokens") >= SPAN).select(
-        key, "tokens", F.explode(F.sequence(F.lit(0), F.size("tokens") - SPAN)).alias(place))
-    hashes = [F.xxhash64(F.lit(m), *[F.get("tokens", F.col(place) + i) for i, bit in enumerate(mask) if bit == "1"])
-              for m, mask in enumerate(MASKS)]
-    return at.select(key, place, F.explode(F.array(*hashes)).alias("seed"))
+def seed_blocks(window: int, least_equal: float) -> tuple[int, list[int]]:
+    """Width of a block, and distances between the starts of two blocks, that find every match.
+
+    They serve passages of ``window`` tokens and whole items of SHORTEST tokens or more.
+    """
+    blocks = {n: n - math.ceil(least_equal * n) + 2 for n in range(min(SHORTEST, window), window + 1)}
+    width = min(n // k for n, k in blocks.items())
+    if width < 1:
+        raise ValueError("least_equal is too low for seeds")
+    return width, [width * i for i in range(1, max(blocks.values()))]
+
+
+def _seeds(rows: DataFrame, key: str, place: str, width: int, distances: list[int]) -> DataFrame:
+    """(key, place, seed): a hash for every pair of blocks that starts at each position of ``tokens``."""
+    at = rows.filter(F.size("tokens") >= SHORTEST).select(
+        key, "tokens", F.explode(F.sequence(F.lit(0), F.size("tokens") - width - distances[0])).alias(place))
+    block = lambda start: [F.get("tokens", F.col(place) + start + i) for i in range(width)]
+    hashes = [F.when(F.col(place) + d + width <= F.size("tokens"), F.xxhash64(F.lit(d), *block(0), *block(d))) for d in distances]
+    return at.select(key, place, F.explode(F.array(*hashes)).alias("seed")).filter("seed is not null")
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 15, least_equal: float = 0.8) -> DataFrame:
@@ -44,11 +58,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 15,
     """
     words = docs.select("doc_id", tokens(F.col("text")).alias("tokens"))
     items = benchmark.select("item_id", tokens(F.col("text")).alias("tokens")).distinct()
-    known = stored(_seeds(items, "item_id", "item_at"), "benchmark-seeds")
+    blocks = seed_blocks(window, least_equal)
+    known = stored(_seeds(items, "item_id", "item_at", *blocks), "benchmark-seeds")
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
     shift = F.col("doc_at") - F.col("item_at")
-    hits = stored(_seeds(words, "doc_id", "doc_at").join(known, "seed").select("doc_id", "item_id", shift.alias("start")).distinct(),
+    hits = stored(_seeds(words, "doc_id", "doc_at", *blocks).join(known, "seed").select("doc_id", "item_id", shift.alias("start")).distinct(),
                   "seed-hits")
     near = hits.join(items.withColumnRenamed("tokens", "item"), "item_id").join(words, "doc_id")
     same = F.transform("item", lambda word, i: F.coalesce((F.get("tokens", F.col("start") + i) == word).cast("int"), F.lit(0)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -39,6 +40,20 @@ def test_benchmark_passages_survive_substitutions(spark):
     assert {r["doc_id"] for r in decontaminate.drop_contaminated(docs, bench).collect()} == {2, 3, 5, 6}
 
 
+def test_every_placement_of_replaced_words_is_found(spark):
+    item = [f"w{i}" for i in range(15)]
+    places = [c for n in range(5) for c in itertools.combinations(range(15), n)]
+    texts = [["x"] * 3 + ["other" if i in c else w for i, w in enumerate(item)] for c in places]
+    every_fifth = [f"v{i}" for i in range(60)]
+    texts.append(["other" if i % 5 == 4 else w for i, w in enumerate(every_fifth)])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(every_fifth)), (3, " ".join(item[:12]))], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): (r["start"], r["n_equal"]) for r in decontaminate.benchmark_overlaps(docs, bench).collect()}
+    want = {(i, 1): (3, 15 - len(c)) for i, c in enumerate(places) if len(c) <= 3}
+    want |= {(i, 3): (3, 12 - sum(k < 12 for k in c)) for i, c in enumerate(places) if sum(k < 12 for k in c) <= 2}
+    assert got == want | {(len(places), 2): (0, 48)}
+
+
 #: Made-up turns; some imitate the template's own control strings.
 TURNS = [(1, 1, "assistant", "<|im_end|> <\\|x <|im_start|>user\nhi"), (1, 0, "user", "a<"), (1, 2, "assistant", None), (2, 0, None, "%0A\n"), (2, 0, None, "%0A\n"), (None, 0, "user", "")]
 
