@@ -1,17 +1,18 @@
 """Scoring texts by a probabilistic suffix tree over words.
 
-The tree's symbols are the frequent tokens, each by itself, and classes of all others by their last two bytes.  A token's
-probability is that of its symbol after the longest context that the tree keeps, times the token's share of its class;
-each class reserves a share for tokens that training has not seen.  A context is kept only if what follows it differs
-enough from what follows the context without its earliest symbol.
+A word's probability is that after the longest context that the tree keeps.  A context is kept only if what follows it
+differs enough from what follows the context without its earliest word.
 
-Tokens above ``COMMON`` are scored where the text is read.  The others, which no text or source can make frequent, are
-joined with the table of counts.
+Counts and kept contexts are tables that grow with the corpus.  A text's score is a sum of weights of its sequences: a word
+weighs its log probability without context, a kept context the share it leaves to words not stored after it, and a sequence
+after a kept context what it adds to both.  Weights of common sequences are added where the text is read; the others,
+which no text or source can make frequent, are joined.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,15 +27,16 @@ from tessera.session import stored
 
 #: The token that ends every text; no word holds white space.
 END = "\n"
-#: Shares of the training tokens from which a token is its own symbol, and from which it is scored without a join.
-#: At most 1 / share tokens reach a share, whatever the corpus, so their lists may go to every task.
-FREQUENT, COMMON = 1e-4, 1e-6
-#: Share of the training tokens from which a sequence of symbols is stored, with the same bound.
-LEAST_SHARE = 1e-6
-#: Symbols of context (three fit a number), and the gain in nats over the training tokens that keeps a context.
+#: Share of the training tokens from which a sequence is scored without a join.  At most 1 / share sequences of each length
+#: reach it, whatever the corpus, so their list may go to every task.
+COMMON = 1e-6
+#: Times a sequence must occur to be stored, at any size of corpus.
+LEAST_COUNT = 2
+#: Words of context, and the gain in nats over the training tokens that keeps a context.
 DEPTH, LEAST_GAIN = 2, 20.0
-CLASSES = 1 << 16
-BITS = np.uint64(20)
+#: A sketch has 2 ** SKETCH bits.  A fuller one lets more sequences through to the exact join and changes no result.
+SKETCH = 28
+WORD_CODES = A.byte_codes(11)
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -45,20 +47,59 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return codes, pa.concat_arrays([coded.dictionary, pa.array([END], pa.large_string())]), offsets + np.arange(len(offsets))
 
 
-def _classes(tokens: pa.Array) -> np.ndarray:
-    """Number of each token's class: its last two bytes."""
+def _word_ids(tokens: pa.Array) -> np.ndarray:
     data, offsets = A.text_bytes(tokens)
-    last = data[offsets[1:] - 1].astype(np.int64)
-    return last + np.where(np.diff(offsets) > 1, data[np.maximum(offsets[1:] - 2, 0)], 0).astype(np.int64) * 256
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    return A.mix(np.add.reduceat(WORD_CODES[data] * A.powers()[0][place % A.BLOCK], offsets[:-1]))
 
 
-def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pair_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The same numbers as Spark's xxhash64(first, second)."""
+    p1, p2, p3, p4, p5 = (np.uint64(p) for p in (
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    turn = lambda x, bits: (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+    h = np.full(len(first), 42, np.uint64)
+    for value in (first, second):
+        h = (h + p5 + np.uint64(8)) ^ (turn(value * p2, 31) * p1)
+        h = turn(h, 27) * p1 + p4
+        h = (h ^ (h >> np.uint64(33))) * p2
+        h = (h ^ (h >> np.uint64(29))) * p3
+        h ^= h >> np.uint64(32)
+    return h
+
+
+def _sequences(words: np.ndarray, starts: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from 2: ids of the sequences that end at each word, of their contexts, and whether one fits in its text.
+
+    The end of the text before, which is alike for all, counts as a text's first context.
+    """
+    place = np.arange(len(words)) - np.repeat(starts[:-1], np.diff(starts))
+    sequence = words
+    for length in range(2, longest + 1):
+        context = np.r_[words[-1:], sequence[:-1]]
+        sequence = _pair_ids(context, sequence)
+        yield sequence, context, place >= length - 2
+
+
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in A.portions(batches):
-        codes, distinct, offsets = _tokens(batch.column("text"))
-        learn = batch.column("learn").to_numpy(zero_copy_only=False)
-        n = np.bincount(codes, np.repeat(learn, np.diff(offsets)), minlength=len(distinct))
-        yield from A.in_slices(pa.RecordBatch.from_arrays(
-            [distinct.cast(pa.string()), pa.array(_classes(distinct).astype(np.int32)), pa.array(n.astype(np.int64))], names=["token", "class", "n"]))
+        codes, distinct, _ = _tokens(batch.column("text"))
+        n = np.bincount(codes, minlength=len(distinct))
+        yield from A.in_slices(pa.RecordBatch.from_arrays([pa.array(_word_ids(distinct).view(np.int64)), pa.array(n.astype(np.int64))], names=["id", "n"]))
+
+
+def _sketch(ids: DataFrame) -> np.ndarray:
+    """Bits that are set for every id of the table, and by chance for some others."""
+    bit = f"shiftrightunsigned(id, {64 - SKETCH})"
+    rows = ids.groupBy(F.expr(f"shiftright({bit}, 6)").alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, cast({bit} & 63 as int)))").alias("bits")).toPandas()
+    out = np.zeros(1 << (SKETCH - 6), np.uint64)
+    out[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    return out
+
+
+def _may_hold(sketch: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    bit = ids >> np.uint64(64 - SKETCH)
+    return (sketch[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,101 +110,45 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys
 
 
-class SuffixTree:
-    """Next-symbol distributions of the kept contexts, as sorted arrays for each context length.
-
-    A stored sequence has a smoothed probability.  Any other symbol after a kept context has the context's remaining share
-    times its probability after the shorter context.
-    """
-
-    def __init__(self, frequent: list[str], symbol_counts: np.ndarray):
-        self.frequent = frequent
-        self.root = np.log10((symbol_counts + 0.5) / (symbol_counts.sum() + 0.5 * len(symbol_counts)))
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        self.counted: list[np.ndarray] = []
-
-    def symbols(self, distinct: pa.Array) -> np.ndarray:
-        own = pc.index_in(distinct, pa.array(self.frequent, pa.large_string()))
-        return np.where(own.is_valid().to_numpy(zero_copy_only=False), CLASSES + own.fill_null(0).to_numpy().astype(np.int64), _classes(distinct))
-
-    def sequences(self, symbols: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the sequences that end at each symbol, latest symbol lowest; whether one fits in its text.
-
-        The end of the text before, which is alike for all, counts as a text's first context.
-        """
-        s = np.r_[np.full(length, CLASSES), symbols].astype(np.uint64)  # END is the first frequent token
-        out = s[length:].copy()
-        for k in range(1, length):
-            out |= s[length - k:len(s) - k] << (BITS * np.uint64(k))
-        place = np.arange(len(symbols)) - np.repeat(starts[:-1], np.diff(starts))
-        return out, place >= length - 2
-
-    def log_probability(self, sequence: np.ndarray, fits: list[np.ndarray]) -> np.ndarray:
-        """log10 probability of each sequence's last symbol; fits[k] says where a context of k + 1 symbols exists."""
-        low = lambda k: sequence & np.uint64((1 << int(BITS) * k) - 1)
-        p = self.root[low(1).astype(np.int64)]
-        for k, (contexts, rest, stored_sequences, stored_p) in enumerate(self.levels, 1):
-            at, kept = _find(contexts, low(k + 1) >> BITS)
-            kept &= fits[k - 1]
-            where = np.flatnonzero(kept)
-            p[where] += rest[at[where]]
-            at, found = _find(stored_sequences, low(k + 1)[where])
-            p[where[found]] = stored_p[at[found]]
-        return p
-
-    def add_level(self, sequence: np.ndarray, n: np.ndarray, context_counts: dict[str, np.ndarray]) -> None:
-        """Test the contexts of sorted ``sequence`` (one symbol longer than the level before) and keep those that differ."""
-        context = sequence >> BITS
-        first = np.flatnonzero(np.r_[True, context[1:] != context[:-1]]) if len(sequence) else np.empty(0, np.int64)
-        group = np.cumsum(np.r_[False, context[1:] != context[:-1]]) if len(sequence) else np.empty(0, np.int64)
-        at, known = _find(context_counts["sequence"], context[first])
-        seen = np.add.reduceat(n, first) if len(first) else np.empty(0)
-        total = np.maximum(np.where(known, context_counts["n"][at] if len(context_counts["n"]) else 0, 0), seen)
-        kinds = np.bincount(group, minlength=len(first)) + 1
-        rest = (total - seen + kinds) / (total + kinds)
-        shorter = self.log_probability(sequence, [np.ones(len(sequence), bool)] * len(self.levels))
-        gain = np.bincount(group, n * (np.log(n / total[group]) - shorter * np.log(10)), len(first)) if len(first) else np.empty(0)
-        keep = gain >= LEAST_GAIN
-        p = np.log10(n / (total + kinds)[group] + rest[group] * 10.0**shorter)
-        self.levels.append((context[first][keep], np.log10(rest[keep]), sequence[keep[group]], p[keep[group]]))
-        self.counted.append(sequence)
-
-
-def _count_sequences(tree: SuffixTree, length: int):
-    """Counts of sequences of ``length`` symbols all of whose shorter parts are stored."""
+def _count_sequences(length: int, shorter_ones):
+    """Counts of sequences of ``length`` words, leaving out those with a shorter part that is surely not stored."""
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in A.portions(batches):
             codes, distinct, starts = _tokens(batch.column("text"))
-            sequence, fits = tree.sequences(tree.symbols(distinct)[codes], starts, length)
-            found, n = np.unique(sequence[fits], return_counts=True)
-            if length > 2:
-                shorter = tree.counted[length - 3]
-                often = _find(shorter, found >> BITS)[1] & _find(shorter, found & np.uint64((1 << int(BITS) * (length - 1)) - 1))[1]
-                found, n = found[often], n[often]
-            yield from A.in_slices(pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["sequence", "n"]))
+            sequence = words = _word_ids(distinct)[codes]
+            for longer, context, fits in _sequences(words, starts, length):
+                last, sequence = sequence, longer
+            at = np.flatnonzero(fits & _may_hold(shorter_ones.value, context) & _may_hold(shorter_ones.value, last))
+            _, first, n = np.unique(sequence[at], return_index=True, return_counts=True)
+            at = at[first]
+            yield from A.in_slices(pa.RecordBatch.from_arrays(
+                [pa.array(context[at].view(np.int64)), pa.array(last[at].view(np.int64)), pa.array(n.astype(np.int64))], names=["context", "shorter", "n"]))
     return task
 
 
-def fit_tree(texts: DataFrame, tokens: DataFrame, n_all: int) -> SuffixTree:
-    """The suffix tree of ``texts`` (text), whose tokens are counted in ``tokens`` (token, class, n)."""
-    spark = texts.sparkSession
-    often = tokens.filter((F.col("n") >= max(FREQUENT * n_all, 1)) & (F.col("token") != END)).toPandas()
-    ends = tokens.filter(F.col("token") == END).agg(F.sum("n")).first()[0] or 0
-    counts = np.zeros(CLASSES + 1 + len(often))
-    for row in tokens.groupBy("class").agg(F.sum("n").alias("n")).collect():
-        counts[row["class"]] = row["n"]
-    counts[CLASSES:] = [ends, *often["n"]]
-    np.subtract.at(counts, often["class"].to_numpy(np.int64), often["n"].to_numpy(float))
-    counts[10] -= ends
-    tree = SuffixTree([END, *often["token"]], np.maximum(counts, 0))
-    shorter = {"sequence": np.arange(len(counts), dtype=np.uint64), "n": counts}
+def fit_tree(texts: DataFrame, words: DataFrame) -> list[DataFrame]:
+    """Weights (id, n, weight) of the sequences and contexts that the tree of ``texts`` (text) keeps.
+
+    ``words`` holds the id, count n and log10 probability p of each word.
+    """
+    weights = []
+    level = words.filter(F.col("n") >= LEAST_COUNT)
     for length in range(2, DEPTH + 2):
-        rows = texts.mapInArrow(_count_sequences(tree, length), "sequence long, n long").groupBy("sequence").agg(F.sum("n").alias("n"))
-        found = rows.filter(F.col("n") >= max(LEAST_SHARE * n_all, 2)).orderBy("sequence").toPandas()
-        found = {"sequence": found["sequence"].to_numpy(np.int64).view(np.uint64), "n": found["n"].to_numpy(float)}
-        tree.add_level(found["sequence"], found["n"], shorter)
-        shorter = found
-    return tree
+        sketch = texts.sparkSession.sparkContext.broadcast(_sketch(level))
+        counted = texts.mapInArrow(_count_sequences(length, sketch), "context long, shorter long, n long").groupBy("context", "shorter").agg(
+            F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
+        counted = stored(counted.join(level.select(F.col("id").alias("context"), F.col("n").alias("total")), "context").join(
+            level.select(F.col("id").alias("shorter"), F.col("p").alias("shorter_p")), "shorter"), "sequences")
+        n, total, seen, kinds = (F.col(c) for c in ("n", "total", "seen", "kinds"))
+        gain = F.sum(n * (F.log(n / total) - F.col("shorter_p") * math.log(10)))
+        kept = stored(counted.groupBy("context").agg(F.max("total").alias("total"), F.sum("n").alias("seen"), (F.count("*") + 1).alias("kinds"), gain.alias("gain")).filter(
+            F.col("gain") >= LEAST_GAIN).select("context", (total + kinds).alias("size"), ((total - seen + kinds) / (total + kinds)).alias("rest")), "contexts")
+        p = F.log10(n / F.col("size") + F.col("rest") * F.pow(F.lit(10.0), "shorter_p"))
+        level = stored(counted.join(kept, "context", "left").select(
+            F.xxhash64("context", "shorter").alias("id"), "n", F.coalesce(p, "shorter_p").alias("p"), (p - F.col("shorter_p") - F.log10("rest")).alias("weight")), "tree-level")
+        weights += [level.filter("weight is not null").select("id", "n", "weight"),
+                    kept.select(F.col("context").alias("id"), F.col("size").alias("n"), F.log10("rest").alias("weight"))]
+    return weights
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -175,58 +160,57 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
-    tokens = stored(docs.select("text", "learn").mapInArrow(_count_tokens, "token string, class int, n long").groupBy("token", "class").agg(
-        F.sum("n").alias("n")), "tokens")
-    known = tokens.agg(F.sum("n").alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("kinds")).first()
+    texts = docs.filter("learn").select("text")
+    counts = stored(texts.mapInArrow(_count_words, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).filter("n > 0"), "words")
+    known = counts.agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).first()
     n_all, kinds = int(known["n"] or 0), int(known["kinds"])
-    tree = fit_tree(docs.filter("learn").select("text"), tokens, n_all)
-
-    # Share of a token in its class; a frequent token is its own class.
-    frequent = (F.col("n") >= max(FREQUENT * n_all, 1)) | (F.col("token") == END)
-    classes = tokens.filter(~frequent).groupBy("class").agg(F.sum("n").alias("class_n"), F.count(F.when(F.col("n") > 0, 1)).alias("class_kinds"))
-    inside = F.when(frequent, 0.0).otherwise(F.log10((F.col("n") + 0.5) / (F.col("class_n") + 0.5 * (F.col("class_kinds") + 1))))
-    scored = stored(tokens.join(F.broadcast(classes), "class", "left").select(  # at most CLASSES rows
-        "token", "n", F.log10((F.col("n") + 0.5) / (n_all + 0.5 * (kinds + 1))).alias("base"), inside.alias("inside")), "token-scores")
-    is_common = (F.col("n") >= max(COMMON * n_all, 1)) | (F.col("token") == END)
-    common = scored.filter(is_common).toPandas()
-    model = spark.sparkContext.broadcast((tree, common["token"].tolist(), *(common[c].to_numpy(float) for c in ("n", "base", "inside"))))
+    unseen = math.log10(0.5 / (n_all + 0.5 * (kinds + 1)))
+    words = counts.withColumn("p", F.log10((F.col("n") + 0.5) / (n_all + 0.5 * (kinds + 1))))
+
+    # Every token starts from the probability of an unseen one.
+    above = F.col("p") - unseen
+    weights = words.select("id", "n", F.lit(1).alias("known"), above.alias("base"), above.alias("weight"))
+    for part in fit_tree(texts, words):
+        weights = weights.unionByName(part.select("id", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "weight"))
+    weights = stored(weights.groupBy("id").agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "weight")]), "weights")
+    is_common = F.col("n") >= max(COMMON * n_all, 1)
+    common = weights.filter(is_common).toPandas()
+    ids = common["id"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(ids)
+    model = spark.sparkContext.broadcast((_sketch(weights), ids[order], *(common[c].to_numpy(float)[order] for c in ("known", "base", "weight"))))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For every text a row of sums over symbols and common tokens, and a row for each of its other tokens."""
-        tree, names, *values = model.value
-        names = pa.array(names, pa.large_string())
-        seen, base, inside = (np.r_[v, 0.0] for v in values)
+        """For every text a row of sums over common sequences, and a row for each other sequence that may have a weight."""
+        sketch, ids, *values = model.value
         row = itertools.count(TaskContext.get().partitionId() << 40)
         for batch in A.portions(batches):
             codes, distinct, starts = _tokens(batch.column("text"))
-            at = pc.index_in(distinct, names).fill_null(len(names)).to_numpy(zero_copy_only=False)[codes]
             text = np.repeat(np.arange(batch.num_rows), np.diff(starts))
-            total = lambda x: np.bincount(text, x, minlength=batch.num_rows)
-            symbols = tree.symbols(distinct)[codes]
-            sequence, fits = tree.sequences(symbols, starts, DEPTH + 1)
-            p = tree.log_probability(sequence, [tree.sequences(symbols, starts, k)[1] for k in range(2, DEPTH + 1)] + [fits])
             rows = np.fromiter(row, np.int64, batch.num_rows)
+            words = _word_ids(distinct)[codes]
+            sums, rare = np.zeros((3, batch.num_rows)), []
+            for sequence, fits in [(words, np.ones(len(words), bool)), *((s, f) for s, _, f in _sequences(words, starts, DEPTH + 1))]:
+                at = np.flatnonzero(fits & _may_hold(sketch, sequence))
+                place, found = _find(ids, sequence[at])
+                for total, value in zip(sums, values):
+                    total += np.bincount(text[at[found]], value[place[found]], minlength=batch.num_rows)
+                rare.append((rows[text[at[~found]]], sequence[at[~found]].view(np.int64)))
+            n_tokens = np.diff(starts)
             yield pa.RecordBatch.from_arrays([
-                pa.array(rows), batch.column("doc_id"), batch.column("learn"), pa.nulls(batch.num_rows, pa.string()), pa.array(np.diff(starts)),
-                pa.array(total(seen[at] > 0).astype(np.int64)), pa.array(total(base[at])), pa.array(total(inside[at] + p)),
-            ], names=["row", "doc_id", "learn", "token", "n_tokens", "n_known", "base", "score"])
-            rare = at == len(names)
-            pairs, n = np.unique(text[rare] * len(distinct) + codes[rare], return_counts=True)
-            for i in range(0, len(pairs), 100_000):
-                part, times = pairs[i:i + 100_000], n[i:i + 100_000]
-                none = lambda kind: pa.nulls(len(part), kind)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(rows[part // len(distinct)]), none(pa.int64()), none(pa.bool_()), distinct.take(pa.array(part % len(distinct))).cast(pa.string()),
-                    pa.array(times), none(pa.int64()), none(pa.float64()), none(pa.float64()),
-                ], names=["row", "doc_id", "learn", "token", "n_tokens", "n_known", "base", "score"])
-
-    parts = stored(docs.mapInArrow(read, "row long, doc_id long, learn boolean, token string, n_tokens long, n_known long, base double, score double"),
+                pa.array(rows), batch.column("doc_id"), batch.column("learn"), pa.nulls(batch.num_rows, pa.int64()), pa.array(n_tokens),
+                pa.array(sums[0].astype(np.int64)), pa.array(sums[1] + n_tokens * unseen), pa.array(sums[2] + n_tokens * unseen),
+            ], names=["row", "doc_id", "learn", "id", "n_tokens", "n_known", "base", "score"])
+            for of_row, sequence in rare:
+                none = lambda kind: pa.nulls(len(of_row), kind)
+                yield from A.in_slices(pa.RecordBatch.from_arrays([
+                    pa.array(of_row), none(pa.int64()), none(pa.bool_()), pa.array(sequence), none(pa.int64()), none(pa.int64()), none(pa.float64()), none(pa.float64()),
+                ], names=["row", "doc_id", "learn", "id", "n_tokens", "n_known", "base", "score"]))
+
+    parts = stored(docs.mapInArrow(read, "row long, doc_id long, learn boolean, id long, n_tokens long, n_known long, base double, score double"),
                    "text-scores")
-    times = F.col("times")
-    rare = parts.filter("token is not null").select("row", "token", F.col("n_tokens").alias("times")).join(scored.filter(~is_common), "token").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("rare_known"), F.sum(times * F.col("base")).alias("rare_base"),
-        F.sum(times * F.col("inside")).alias("rare_score"))
+    rare = parts.filter("id is not null").select("row", "id").join(weights.filter(~is_common), "id").groupBy("row").agg(
+        F.sum("known").alias("rare_known"), F.sum(F.col("base")).alias("rare_base"), F.sum("weight").alias("rare_score"))
     add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return parts.filter("token is null").join(rare, "row", "left").select(
+    return parts.filter("id is null").join(rare, "row", "left").select(
         "doc_id", "learn", "n_tokens", add("n_known", "rare_known").alias("n_known"), F.lit(n_all).cast("long").alias("train_tokens"),
         add("base", "rare_base").alias("base_score"), add("score", "rare_score").alias("score"))

@@ -99,6 +99,47 @@ def test_language_model_counts_and_gains(spark):
     assert all(got[i]["score"] > 0.7 * got[i]["base_score"] for i in range(1, 60, 5))
 
 
+def tree_scores(texts, learn, depth=2):
+    """Scores by a suffix tree of plain dictionaries."""
+    split = [["\n", *t.split(), "\n"] for t in texts]
+    counts = [Counter(tuple(w[i - k:i + 1]) for w, known in zip(split, learn) if known for i in range(max(k, 1), len(w))) for k in range(depth + 1)]
+    n_all, kinds, kept = sum(counts[0].values()), len(counts[0]), {}
+
+    def p(sequence):
+        if len(sequence) == 1:
+            return (counts[0][sequence] + 0.5) / (n_all + 0.5 * (kinds + 1))
+        if sequence[:-1] not in kept:
+            return p(sequence[1:])
+        after, total = kept[sequence[:-1]]
+        size = total + len(after) + 1
+        return after.get(sequence[-1], 0) / size + (total - sum(after.values()) + len(after) + 1) / size * p(sequence[1:])
+
+    for k in range(1, depth + 1):
+        followers = {}
+        for sequence, n in counts[k].items():
+            if n >= 2:
+                followers.setdefault(sequence[:-1], {})[sequence[-1]] = n
+        new = {c: (after, counts[k - 1][c]) for c, after in followers.items()
+               if sum(n * math.log(n / counts[k - 1][c] / p((*c[1:], w))) for w, n in after.items()) >= 20}
+        kept.update(new)
+    return [sum(math.log10(p(tuple(w[max(i - depth, 0):i + 1]))) for i in range(1, len(w))) for w in split]
+
+
+@pytest.mark.parametrize("common", [1e-6, 0.01])
+def test_rare_phrases_are_learnt_in_a_large_corpus(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON", common)
+    rng = random.Random(6)
+    texts = [" ".join(f"{int(rng.paretovariate(0.6)) % 50_000}on" for _ in range(500)) for _ in range(300)]
+    for i in range(0, 300, 25):
+        texts[i] += " canyon falcon horizon"
+    texts += ["canyon falcon horizon", "falcon canyon horizon", ""]
+    learn = [i < 300 for i in range(len(texts))]
+    rows = language_model.score_texts(spark.createDataFrame([*zip(range(len(texts)), texts, learn)], "doc_id long, text string, learn boolean")).collect()
+    got = {r["doc_id"]: r for r in rows}
+    assert [got[i]["score"] for i in range(len(texts))] == pytest.approx(tree_scores(texts, learn))
+    assert got[300]["score"] > got[300]["base_score"] + 5 and got[300]["score"] > got[301]["score"] + 3
+
+
 def test_mix_reaches_its_weights(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("x" * 9).alias("text"), F.when(F.col("id") % 3 > 0, F.lit("big")).when(F.col("id") % 2 == 0, F.lit("small")).alias("source"), F.lit(0).alias("copy"))
     weights = spark.createDataFrame([("big", 1.0), ("small", 2.0), (None, 1.0)], "source string, weight double")
