@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, exact, hosts, language_model, mixing, passages, quality, repeats, simhash
+from tessera.llm import byte_bpe, decontaminate, exact, hosts, language_model, mixing, passages, quality, repeats, simhash
 from tessera.session import stored
 
 
@@ -97,3 +99,16 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text", (_fold(5) != 1).alias("learn"))
     return language_model.score_texts(docs).select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                                                    "base_score", "score")
+
+
+def vocabulary(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file from ``folder``, by default the one that TOKENIZER_DIR names."""
+    return byte_bpe.read_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+
+
+def encoded_texts(spark: SparkSession, folder: str, ranks: str = "byte_bpe_50k.tiktoken") -> DataFrame:
+    """Number and digest of each document's tokens, and of the bytes that they decode to."""
+    rank_file = vocabulary(ranks)
+    coded = table(spark, folder, "documents").select("doc_id", byte_bpe.encode_text(F.col("text"), rank_file).alias("tokens"))
+    return coded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2(byte_bpe.decode_tokens(F.col("tokens"), rank_file), 256).alias("decoded_sha256"))
