@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from base64 import b64decode
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -27,7 +27,7 @@ LOOKAHEAD = 3
 #: Stands for the last token of nothing.
 START = -1
 #: Encodings of short pieces, and of pairs of tokens, that a worker keeps.
-KEPT_PIECES, KEPT_PAIRS, SHORT = 1 << 19, 1 << 19, 64
+KEPT_PIECES, KEPT_PAIRS, SHORT = 1 << 17, 1 << 18, 64
 
 
 class BytePairs:
@@ -101,16 +101,18 @@ class BytePairs:
             end -= len(self.tokens[out[-1]])
         return out[::-1]
 
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
+    def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
-        return (self.ranks[data],) if data in self.ranks else tuple(self.path(self.extend([START], data)))
+        return np.array([self.ranks[data]] if data in self.ranks else self.path(self.extend([START], data)), np.int32).tobytes()
 
-    def encode(self, text: str) -> list[int]:
-        short, long = self._encode_short, self._encode_piece
-        return [t for piece in self.pattern.findall(text) for t in (short(piece) if len(piece) < SHORT else long(piece))]
+    def encode(self, text: str) -> np.ndarray:
+        pieces = self.pattern.findall(text)
+        if max(map(len, pieces), default=0) < SHORT:
+            return np.frombuffer(b"".join(map(self._encode_short, pieces)), np.int32)
+        return np.frombuffer(b"".join([(self._encode_short if len(p) < SHORT else self._encode_piece)(p) for p in pieces]), np.int32)
 
-    def decode(self, tokens: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, tokens))
+    def decode(self, tokens: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, tokens.tolist()))
 
 
 class EditedText:
@@ -174,19 +176,14 @@ def byte_pairs(ranks: bytes, pattern: str = SPLIT) -> BytePairs:
     return BytePairs({b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}, pattern)
 
 
-def _lists(rows: Iterable[list[int]]) -> pa.Array:
-    """An Arrow column of integer lists without a Python object for each integer."""
-    parts = [np.array(row, np.int32) for row in rows]
-    offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*parts, np.empty(0, np.int32)])))
-
-
 def encode_text(text: Column, ranks: bytes, pattern: str = SPLIT) -> Column:
     """Tokens of each whole text as an array of ints; none for null and empty texts.  Special tokens' strings are plain text."""
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         encode = byte_pairs(ranks, pattern).encode
-        return _lists(encode(t.as_py() or "") for t in texts)
+        rows = [encode(t.as_py() or "") for t in texts]
+        offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
     return encoded(text)
 
 
@@ -195,5 +192,5 @@ def decode_tokens(tokens: Column, ranks: bytes) -> Column:
     @F.arrow_udf("binary")
     def decoded(rows: pa.Array) -> pa.Array:
         decode = byte_pairs(ranks).decode
-        return pa.array((decode(r.values.to_numpy().tolist()) for r in rows), pa.binary())
+        return pa.array((decode(r.values.to_numpy()) for r in rows), pa.binary())
     return decoded(F.coalesce(tokens, F.array().cast("array<int>")))
