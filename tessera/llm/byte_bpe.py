@@ -7,11 +7,12 @@ bytes can be appended without looking at earlier ones, and after an edit only th
 
 from __future__ import annotations
 
+import json
 import os
-from base64 import b64decode
+from base64 import b64decode, b64encode
 from bisect import bisect_left
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -27,7 +28,7 @@ LOOKAHEAD = 3
 #: Stands for the last token of nothing.
 START = -1
 #: Encodings of short pieces, and of pairs of tokens, that a worker keeps.
-KEPT_PIECES, KEPT_PAIRS, SHORT = 1 << 17, 1 << 18, 64
+KEPT_PIECES, KEPT_PAIRS, SHORT = 1 << 18, 1 << 18, 64
 
 
 class BytePairs:
@@ -40,14 +41,18 @@ class BytePairs:
         self.ranks, self.pattern = ranks, regex.compile(pattern)
         self.tokens = {rank: token for token, rank in ranks.items()} | {START: b""}
         self.longest = max(map(len, ranks))
-        #: Finds all tokens that end at each place, in strings with one character for each byte.
-        self._found = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self._found.add_word(token.decode("latin-1"), (rank, len(token)))
-        self._found.make_automaton()
         self._apart: dict[int, bool] = {}
         self._encode_short = lru_cache(KEPT_PIECES)(self._encode_piece)
 
+    @cached_property
+    def _found(self) -> ahocorasick.Automaton:
+        """Finds all tokens that end at each place, in strings with one character for each byte."""
+        found = ahocorasick.Automaton()
+        for token, rank in self.ranks.items():
+            found.add_word(token.decode("latin-1"), (rank, len(token)))
+        found.make_automaton()
+        return found
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives these tokens again."""
         want = [self.tokens[t] for t in (left, right) if t != START]
@@ -170,6 +175,19 @@ def read_file(path: str) -> bytes:
         return file.read()
 
 
+def ranks_of_json(tokenizer: bytes) -> bytes:
+    """The rank file of a byte-level BPE in the tokenizers library's format, without its special tokens.
+
+    There, each byte is written as a letter: itself if it prints, else the next character from U+0100 on.
+    """
+    told = json.loads(tokenizer)
+    prints = [b for b in range(256) if chr(b).isprintable() and chr(b) != " "]
+    letters = {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in prints)}
+    special = {t["content"] for t in told["added_tokens"]}
+    tokens = {token: rank for token, rank in told["model"]["vocab"].items() if token not in special}
+    return b"\n".join(b64encode(bytes(letters[c] for c in token)) + b" %d" % rank for token, rank in tokens.items())
+
+
 @lru_cache(4)
 def byte_pairs(ranks: bytes, pattern: str = SPLIT) -> BytePairs:
     """The encoder of a rank file: on each line a token in base64 and its rank.  A worker builds it once."""
