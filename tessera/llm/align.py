@@ -8,7 +8,7 @@ side.  Fragments of neighbouring ranges join to that of both, however they are p
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
@@ -26,7 +26,7 @@ from tessera.session import stored
 RANGE, WORD = 1 << 16, 1 << 10
 #: Fragments that one task joins at a time.
 FAN = 16
-KEPT_WORDS = 1 << 19
+KEPT_WORDS = 1 << 17
 #: Where both tokenizers end a token: before a space that follows anything but white space.
 WORD_START = re.compile(r"(?<=\S)(?= )")
 
@@ -91,7 +91,7 @@ class Aligner:
 
     def _ends(self, word: str) -> tuple[dict[int, int], dict[int, int], bool]:
         """Each tokenizer's tokens by the byte where they end, and whether both give the word's bytes."""
-        a, b = self.pairs.encode(word), self.pieces.encode(word[1:])
+        a, b = self.pairs.encode(word).tolist(), self.pieces.encode(word[1:]) or [self.pieces.piece_to_id("▁")]
         a_bytes, b_bytes = [self.pairs.tokens[t] for t in a], [self.piece_bytes[t] for t in b]
         same = b"".join(a_bytes) == b"".join(b_bytes) == word.encode()
         return dict(zip(accumulate(map(len, a_bytes)), a)), dict(zip(accumulate(map(len, b_bytes)), b)), same
@@ -107,15 +107,121 @@ class Aligner:
 
     def align(self, text: str, start: int = 0, stop: int | None = None) -> Fragment:
         """The fragment of bytes start:stop of a text that begins with a space."""
-        words = WORD_START.split(text) if text else []
-        first = last = BEGIN
+        words, parts, rest = WORD_START.split(text) if text else [], [BEGIN], []
         if start:
-            first = self.part_of_word(words[0], start, len(text.encode()) if stop is None else stop)
-            start_of_second = len(words[0].encode())
-            words, stop = words[1:], None if stop is None else stop - start_of_second
+            parts = [self.part_of_word(words[0], start, len(text.encode()) if stop is None else stop)]
+            stop = None if stop is None else stop - len(words[0].encode())
+            words = words[1:]
         if stop is not None and words:
-            before = sum(len(w.encode()) for w in words[:-1])
-            last = self.part_of_word(words.pop(), 0, stop - before)
-        groups, links, n_a, n_b, same = zip(*(self._short_word(w) if len(w) < SHORT else self._whole_word(w) for w in words)) if words else ((),) * 5
-        whole = BEGIN._replace(groups="".join(groups), links=b"".join(links), n_a=sum(n_a), n_b=sum(n_b), same_bytes=all(same))
-        return join([first, whole, last])
+            word = words.pop()
+            rest = [self.part_of_word(word, 0, stop - sum(len(w.encode()) for w in words))]
+        if words:
+            groups, links, n_a, n_b, same = zip(*[self._short_word(w) if len(w) < SHORT else self._whole_word(w) for w in words])
+            parts.append(Fragment(True, groups="".join(groups), links=b"".join(links), n_a=sum(n_a), n_b=sum(n_b), same_bytes=all(same)))
+        return join(parts + rest)
+
+
+@lru_cache(2)
+def aligner(ranks: bytes, pieces: bytes) -> Aligner:
+    return Aligner(ranks, pieces)
+
+
+def byte_ranges(text: str, size: int = RANGE, longest_word: int = WORD) -> list[dict]:
+    """Ranges of about ``size`` bytes, each with the text of all words it touches, for ``Aligner.align``.
+
+    A range ends at a multiple of ``size``, within a word if need be, but after a word that is longer than ``longest_word``.
+    """
+    words = WORD_START.split(text)
+    ends = np.cumsum([len(w.encode()) for w in words])
+    starts = np.r_[0, ends[:-1]]
+    cuts = [0]
+    for at in range(size, int(ends[-1]), size):
+        word = np.searchsorted(ends, at)
+        cut = at if ends[word] - starts[word] <= longest_word else int(ends[word])
+        cuts += [cut] if cuts[-1] < cut < ends[-1] else []
+    out = []
+    for start, stop in zip(cuts, [*cuts[1:], int(ends[-1])]):
+        first, last = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop)
+        out.append({"text": "".join(words[first:last + 1]), "start": start - int(starts[first]), "stop": stop - int(starts[first])})
+    return out
+
+
+FRAGMENT = pa.struct([("closes", pa.bool_()), *((name, pa.string()) for name in ("head_a", "head_b", "groups", "tail_a", "tail_b")),
+                      ("links", pa.binary()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("same_bytes", pa.bool_())])
+FRAGMENT_DDL = ("struct<closes:boolean,head_a:string,head_b:string,groups:string,tail_a:string,tail_b:string,links:binary,n_a:bigint,n_b:bigint,"
+                "same_bytes:boolean>")
+
+
+def _column(fragments: Iterable[Fragment]) -> pa.Array:
+    return pa.array([f._asdict() for f in fragments], FRAGMENT)
+
+
+def _aligned(ranks: bytes, pieces: bytes, *text: Column) -> Column:
+    """Fragments of texts, or of ranges (text, start, stop) of texts."""
+    @F.arrow_udf(FRAGMENT_DDL)
+    def aligned(texts: pa.Array, *limits: pa.Array) -> pa.Array:
+        align = aligner(ranks, pieces).align
+        return _column(align(*row) for row in zip((t.as_py() for t in texts), *(limit.to_pylist() for limit in limits)))
+    return aligned(*text)
+
+
+def _joined(fragments: Column) -> Column:
+    @F.arrow_udf(FRAGMENT_DDL)
+    def joined(rows: pa.Array) -> pa.Array:
+        return _column(join(Fragment(**f) for f in row.as_py()) for row in rows)
+    return joined(fragments)
+
+
+def _long_texts(docs: DataFrame, ranks: bytes, pieces: bytes, size: int) -> DataFrame:
+    """Fragments of whole texts whose ranges are read by different tasks and joined FAN at a time."""
+    @F.arrow_udf("array<struct<text:string,start:int,stop:int>>")
+    def ranges(texts: pa.Array) -> pa.Array:
+        return pa.array([byte_ranges(t.as_py(), size) for t in texts], pa.list_(pa.struct([("text", pa.string()), ("start", pa.int32()), ("stop", pa.int32())])))
+
+    parts = docs.withColumn("row", F.monotonically_increasing_id()).select("doc_id", "row", F.posexplode(ranges("text")).alias("part", "range"))
+    parts = stored(parts.repartition("row", "part"), "text-ranges")
+    last = parts.agg(F.max("part")).first()[0] or 0
+    parts = parts.select("doc_id", "row", "part", _aligned(ranks, pieces, F.col("range.text"), F.col("range.start"), F.col("range.stop")).alias("fragment"))
+    while last:
+        gathered = F.sort_array(F.collect_list(F.struct("part", "fragment")))
+        parts = parts.groupBy("doc_id", "row", F.expr(f"part div {FAN}").cast("int").alias("part")).agg(gathered.alias("parts")).select(
+            "doc_id", "row", "part", _joined(F.col("parts.fragment")).alias("fragment"))
+        last //= FAN
+    return parts.select("doc_id", "fragment")
+
+
+def align_texts(docs: DataFrame, ranks: bytes, pieces: bytes, size: int = RANGE) -> DataFrame:
+    """Aligns the tokens of two tokenizers over every text of ``docs`` (doc_id, text), to which a space is put in front.
+
+    ``ranks`` is the file of a byte-level BPE (a), ``pieces`` that of a SentencePiece model (b).  Returns one row per row:
+    doc_id, n_a and n_b (tokens), groups (``a1,a2|b1;a3|b2,b3``: ids that stand for the same bytes) and links (for each group
+    the two tokens that end it, a << 32 | b).  Null and empty texts, and texts that a tokenizer does not give back byte for
+    byte, have no tokens.  Special tokens' strings are plain text.
+    """
+    text = F.concat(F.lit(" "), F.when(F.col("text") != "", F.col("text")))
+    rows = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
+    is_long = F.octet_length("text") > size
+    short = rows.filter(~is_long).select("doc_id", _aligned(ranks, pieces, F.col("text")).alias("fragment"))
+    found = short.unionByName(_long_texts(rows.filter(is_long), ranks, pieces, size))
+
+    @F.arrow_udf("array<bigint>")
+    def unpacked(links: pa.Array) -> pa.Array:
+        sizes = [len(x.as_buffer()) // 8 for x in links]
+        values = np.frombuffer(b"".join(x.as_py() for x in links), np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(values))
+
+    same = F.col("fragment.same_bytes")
+    count = lambda name: F.when(same, F.col(f"fragment.{name}")).otherwise(0).alias(name)
+    return found.select("doc_id", count("n_a"), count("n_b"), F.when(same, F.rtrim("fragment.groups", F.lit(";"))).otherwise("").alias("groups"),
+                        unpacked(F.when(same, F.col("fragment.links")).otherwise(F.lit(b""))).alias("links"))
+
+
+def link_counts(aligned: DataFrame) -> DataFrame:
+    """How often each pair of tokens is linked in all texts, and the highest count of any pair with the same second token.
+
+    Of two linked tokens one ends with the other, so there are at most as many pairs as the vocabularies' tokens have ends: a
+    few hundred thousand, however large the corpus is.
+    """
+    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n"))
+    best = counts.groupBy(F.expr("link & 4294967295").alias("b")).agg(F.max("n").alias("most"))
+    return counts.withColumn("b", F.expr("link & 4294967295")).join(best, "b").select("link", "n", "most")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, decontaminate, exact, hosts, language_model, merkle, mixing, passages, quality, repeats, simhash
+from tessera.llm import align, byte_bpe, decontaminate, exact, hosts, language_model, merkle, mixing, passages, quality, repeats, simhash
 from tessera.session import stored
 
 
@@ -124,7 +124,20 @@ def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
     changed = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     now = F.when(changed, digest(hosts.ascii_lower(F.col("text"))))
     manifest = merkle.build_manifest(docs, digest(F.col("text")), F.col("source"), F.col("doc_id"), F.col("doc_id"), now.alias("now"))
-    root, side = F.lit(merkle.root_of(manifest)), lambda step: F.concat(step["left"], step["right"])
+    root, side = F.lit(merkle.root_of(manifest)).cast("string"), lambda step: F.concat(step["left"], step["right"])
     found = merkle.leaf_paths(manifest).withColumn("folded_root", merkle.fold(F.coalesce("about.now", "leaf"), F.col("path")))
     return found.select("about.doc_id", "leaf", "subroot", root.alias("root"), F.sha2(F.array_join(F.transform("path", side), ""), 256).alias("proof_sha256"),
                         "folded_root", (F.col("folded_root") == root).alias("verified"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, a: str = "byte_bpe_50k.json", b: str = "piece_bpe_32k.model") -> DataFrame:
+    """How two tokenizers' tokens group in each document, and how usual its links between tokens are in the whole corpus."""
+    found = align.align_texts(table(spark, folder, "documents"), byte_bpe.ranks_of_json(vocabulary(a)), vocabulary(b))
+    found = stored(found.select("doc_id", "n_a", "n_b", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "links"), "aligned-texts")
+    found = found.withColumn("row", F.monotonically_increasing_id())
+    links = found.select("row", F.explode("links").alias("link")).join(F.broadcast(stored(align.link_counts(found), "link-counts")), "link")
+    scores = links.groupBy("row").agg(F.count_if(F.col("n") == F.col("most")).alias("n_best"), F.sum("n").alias("count_sum"))
+    n_links = F.size("links").cast("long")
+    none = F.lit(0).cast("long")
+    return found.join(scores, "row", "left").select("doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), F.coalesce("n_best", none).alias("n_best"),
+                                                    F.coalesce("count_sum", none).alias("count_sum"), "groups_sha256")
