@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from base64 import b64decode, b64encode
 from bisect import bisect_left
 from collections.abc import Callable
@@ -28,7 +29,7 @@ LOOKAHEAD = 3
 #: Stands for the last token of nothing.
 START = -1
 #: Encodings of short pieces, and of pairs of tokens, that a worker keeps.
-KEPT_PIECES, KEPT_PAIRS, SHORT = 1 << 18, 1 << 18, 64
+KEPT_PIECES, KEPT_PAIRS, SHORT = 400_000, 1 << 18, 64
 
 
 class BytePairs:
@@ -108,7 +109,7 @@ class BytePairs:
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
-        return np.array([self.ranks[data]] if data in self.ranks else self.path(self.extend([START], data)), np.int32).tobytes()
+        return array("i", [self.ranks[data]] if data in self.ranks else self.path(self.extend([START], data))).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         pieces = self.pattern.findall(text)
