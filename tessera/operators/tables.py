@@ -75,14 +75,11 @@ def expand_days(selection: DataFrame) -> DataFrame:
     ).withColumn("day_season", day_label(F.col("day"))).withColumn("offset", F.col("day") - F.col("first_day"))
 
 
-def season_filter(table: DataFrame, selection: DataFrame, keep_null: bool = False,
-                  broadcast_keys: bool = False) -> DataFrame:
+def season_filter(table: DataFrame, selection: DataFrame, keep_null: bool = False) -> DataFrame:
     """Rows of ``table`` whose season is selected, once per selection, with ``selection_id`` in front.
 
     Single-day seasons match by exact label; a range season ``Da-Db`` matches every day label in it.
     ``keep_null`` keeps rows without a season under every selection (the older dialects' delete rule).
-    ``broadcast_keys`` ships the selection's keys to every task; pass it only for a selection whose size
-    the caller has checked, which also keeps a hot season (or many NULL seasons) from landing in one task.
     """
     days = expand_days(selection).select("selection_id", F.col("day_season").alias("_key"))
     exact = selection.filter(~F.col("season").contains("-")).select("selection_id", F.col("season").alias("_key"))
@@ -93,8 +90,6 @@ def season_filter(table: DataFrame, selection: DataFrame, keep_null: bool = Fals
         key_col = F.coalesce(F.col("season"), F.lit(NO_SEASON))
     else:
         key_col = F.col("season")
-    if broadcast_keys:
-        keys = F.broadcast(keys)
     return table.withColumn("_key", key_col).join(keys, "_key").drop("_key").select(
         "selection_id", *table.columns
     )

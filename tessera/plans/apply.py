@@ -51,7 +51,7 @@ select db, major, minor, case when v.db is null then 'legacy' when major = 3 and
 def season_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Capacity-factor rows of the selected seasons, per selection (NULL seasons never match)."""
     sel = _t(spark, folder, "day_selection")
-    return TB.season_filter(_t(spark, folder, "capacity_factors"), sel, broadcast_keys=True)
+    return TB.season_filter(_t(spark, folder, "capacity_factors"), sel)
 
 
 SEASON_FILTER_SQL = """with s as (select selection_id, season from day_selection),
@@ -62,29 +62,22 @@ keys as (select selection_id, season as k from s where not contains(season, '-')
 select keys.selection_id, c.* from capacity_factors c join keys on c.season = keys.k"""
 
 
-def _weighted_rows(spark: SparkSession, folder: str, dialect: str) -> DataFrame:
-    """Demand-share rows of ``dialect`` databases matched to single-day selection seasons, with the
+def _weighted_rows(spark: SparkSession, folder: str, *dialects: str) -> DataFrame:
+    """Demand-share rows of databases of these dialects matched to single-day selection seasons, with the
     dialect's weight factor: ``weight`` (3.1), ``365 weight / sum`` (3.0), ``weight / sum`` (legacy)."""
     shares = _t(spark, folder, "demand_shares")
     sel = TB.single_day(_t(spark, folder, "day_selection"))
     totals = sel.groupBy("selection_id").agg(F.sum("weight").alias("_wsum"))
-    sel = sel.join(totals, "selection_id")
-    dbs = _dialects(spark, folder).filter(F.col("dialect") == dialect).select("db")
-    rows = shares.join(dbs, "db", "left_semi").join(sel, "season")
-    factor = {
-        "3.1": F.col("weight"),
-        "3.0": F.lit(float(YEAR_DAYS)) * F.col("weight") / F.col("_wsum"),
-        "legacy": F.col("weight") / F.col("_wsum"),
-    }[dialect]
-    return rows.withColumn("_f", factor)
+    dbs = _dialects(spark, folder).filter(F.col("dialect").isin(*dialects)).select("db", "dialect")
+    rows = shares.join(dbs, "db").join(sel.join(totals, "selection_id"), "season")
+    share = F.col("weight") / F.col("_wsum")
+    factor = F.when(F.col("dialect") == "3.1", F.col("weight")).when(F.col("dialect") == "3.0", YEAR_DAYS * share).otherwise(share)
+    return rows.withColumn("_f", factor).drop("dialect")
 
 
 def distribution_weighting(spark: SparkSession, folder: str) -> DataFrame:
     """Demand shares of selected seasons times season weight and the dialect factor."""
-    parts = [
-        DM.distribution_weighting(_weighted_rows(spark, folder, d), F.col("_f")) for d in ("3.1", "3.0", "legacy")
-    ]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    out = DM.distribution_weighting(_weighted_rows(spark, folder, "3.1", "3.0", "legacy"), F.col("_f"))
     return out.select("selection_id", "row_id", "db", "weighted")
 
 
@@ -405,7 +398,7 @@ def season_filter_older(spark: SparkSession, folder: str) -> DataFrame:
     out = None
     for name in ("capacity_factors", "seasonal_limits"):
         t = _t(spark, folder, name).join(dbs, "db", "left_semi")
-        kept = TB.season_filter(t, sel, keep_null=True, broadcast_keys=True).select(
+        kept = TB.season_filter(t, sel, keep_null=True).select(
             "selection_id", F.lit(name).alias("table"), "row_id"
         )
         out = kept if out is None else out.unionByName(kept)

@@ -23,14 +23,15 @@ YEAR_HOURS = 8760
 DEFAULT_K = 16
 
 
-def points(spark: SparkSession, folder: str, hours: int | None = None) -> DataFrame:
+def points(spark: SparkSession, folder: str, hours: int | None = None, first: int = 0) -> DataFrame:
     """Clean points of ``weather_points`` in ``folder``.
 
-    ``hours`` keeps the study year's first hours only, by a plain range of ``ts`` that the scan can use to skip files.
+    ``hours`` keeps as many hours from hour ``first`` of the study year on, by a plain range of ``ts`` that the scan can use
+    to skip files.
     """
     readings = read_table(spark, folder, "weather_points")
     if hours is not None:
-        start = datetime.datetime.fromisoformat(year_start(STUDY_YEAR))
+        start = datetime.datetime.fromisoformat(year_start(STUDY_YEAR)) + datetime.timedelta(hours=first)
         readings = readings.filter((F.col("ts") >= ntz(start)) & (F.col("ts") < ntz(start + datetime.timedelta(hours=hours))))
     return clean_points(readings, STUDY_YEAR)
 

@@ -21,12 +21,13 @@ from tessera.operators import pca as PCA
 from tessera.operators import periods as P
 from tessera.operators import represent as R
 from tessera.operators import segments as SG
+from tessera.operators import selection as SL
 from tessera.operators import tables as TB
 from tessera.operators.linkage import ward
-from tessera.operators.scaling import series_weights
+from tessera.operators.scaling import minmax_normalise, same_mean_normalise, series_weights
 from tessera.plans import databases as DB
 from tessera.plans.common import DEFAULT_K, YEAR_HOURS, ClusterView, points, view_of
-from tessera.plans.prepare import DAY_TO_INDEX, FORCED_DAYS, VARIABLE_WEIGHTS
+from tessera.plans.prepare import DAY_TO_INDEX, VARIABLE_WEIGHTS
 from tessera.plans.reduce import MINMAXMEAN_RULES, write_handoff
 from tessera.session import cut_lineage, stored, work_root
 from tessera.sources.tables import read_table
@@ -46,7 +47,7 @@ class FitOptions:
     """Options of a typical-period fit."""
 
     k: int = DEFAULT_K
-    method: str = "hierarchical"  # averaging, hierarchical, adjacent, kmeans, kmedoids, kmaxoids
+    method: str = "hierarchical"  # averaging, hierarchical, adjacent, kmeans, kmedoids, kmaxoids, predefined
     representation: str = "medoid"  # mean, medoid, maxoid, minmaxmean, distribution, distribution_minmax
     extremes: str = "new_centre"  # none, append, new_centre, replace
     extreme_kinds: tuple[str, ...] = ("peak_max",)
@@ -55,6 +56,7 @@ class FitOptions:
     weights: dict[str, float] = field(default_factory=lambda: dict(VARIABLE_WEIGHTS))
     duration_sorted: bool = False  # compare the sorted values of each day
     period_sums: bool = False  # compare each series' daily sums too
+    same_mean: bool = False  # compare series after each is divided by its mean
 
 
 def _assign(view: ClusterView, opts: FitOptions) -> DataFrame:
@@ -98,11 +100,17 @@ def _represent(view: ClusterView, a: DataFrame, opts: FitOptions) -> tuple[DataF
     raise ValueError(f"unknown representation {r!r}")
 
 
-def fit_typical_periods(view: ClusterView, opts: FitOptions) -> dict[str, DataFrame]:
-    """Cluster, represent, add extremes, rescale, weight and segment.  Returns the frames of the fit:
+def fit_typical_periods(view: ClusterView, opts: FitOptions, grouping: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Cluster (or take ``grouping``: period_idx, cluster, and dataset if it differs between them), represent, add extremes, rescale, weight and segment.  Returns the frames of the fit:
     ``assignment``, ``centres``, ``labels`` (dataset, cluster, period standing for it), ``weights``,
     ``typical`` (segmented when asked)."""
-    a = cut_lineage(_assign(view, opts))
+    if (grouping is None) == (opts.method == "predefined"):
+        raise ValueError("the method predefined needs a grouping, and only it takes one")
+    if grouping is None:
+        a = cut_lineage(_assign(view, opts))
+    else:
+        every = view.vectors.select("dataset", "period_idx").distinct()
+        a = cut_lineage(every.join(grouping, [c for c in ("dataset", "period_idx") if c in grouping.columns]).select("dataset", "period_idx", "cluster"))
     centres, chosen = _represent(view, a, opts)
     extreme_clusters = None
     if opts.extremes != "none":
@@ -127,9 +135,12 @@ def fit_typical_periods(view: ClusterView, opts: FitOptions) -> dict[str, DataFr
     sizes = R.cluster_sizes(a)
     if opts.rescale:
         originals = view.cells.groupBy("dataset", "series").agg(F.sum("x").alias("total"))
+        if opts.same_mean:
+            originals = originals.join(same_mean_bounds(view), ["dataset", "series"])
         centres = EV.rescale_to_mean(centres, sizes, originals, extreme_clusters=extreme_clusters).drop("converged")
     centres = cut_lineage(centres)
-    weights = sizes.select("dataset", "cluster", F.col("size").cast("double").alias("weight"))
+    hours = view.vectors.groupBy("dataset").agg(F.max(F.col("period_idx") * 24 + F.col("n_real")).alias("n"))
+    weights = EV.cluster_weights(a, hours)
     labels = chosen.select("dataset", "cluster", day_label(F.col("centre_period") + 1).alias("season"))
     if opts.segments:
         typical = SG.segment_periods(centres, opts.segments)
@@ -139,15 +150,32 @@ def fit_typical_periods(view: ClusterView, opts: FitOptions) -> dict[str, DataFr
     return {"assignment": a, "centres": centres, "labels": labels, "weights": weights, "typical": typical}
 
 
-def typical_periods_fit(spark: SparkSession, folder: str, opts: FitOptions | None = None) -> DataFrame:
+def same_mean_bounds(view: ClusterView) -> DataFrame:
+    """(dataset, series, upper): how far rescaled values may rise when series are compared by their mean.
+
+    The bound is the ratio of a series' raw maximum to its raw mean, times its mean on the scale of 0 to 1.
+    """
+    raw = view.points.filter("t >= 0").groupBy("dataset", "series").agg(F.avg("value").alias("mean"))
+    lo, hi, mean = F.col("lo"), F.col("hi"), F.col("mean")
+    return raw.join(view.stats, ["dataset", "series"]).select(
+        "dataset", "series", F.coalesce(F.try_divide(hi, mean) * F.try_divide(mean - lo, hi - lo), F.lit(1.0)).alias("upper"))
+
+
+def typical_periods_fit(spark: SparkSession, folder: str, opts: FitOptions | None = None, grouping: DataFrame | None = None) -> DataFrame:
     """A fit with the given options; by default weighted series, Ward, medoids, peak days as new centres, rescaling
     and 10 segments.  Rows: typical values in original units per (dataset, cluster, segment, series), with the
-    cluster's weight and season label."""
+    cluster's weight and season label.  A last day of fewer than 24 hours weighs its share.
+
+    ``grouping`` (period_idx, cluster, perhaps dataset) replaces the clustering when the method is ``predefined``.
+    """
     opts = opts or FitOptions()
-    catalogue = read_table(spark, folder, "weather_points").select("dataset", "series", "variable").dropDuplicates(["dataset", "series"])
-    view = view_of(points(spark, folder), None, sort_within_series=opts.duration_sorted, period_sums=opts.period_sums,
-                   series_weights=series_weights(catalogue, opts.weights))
-    fit = fit_typical_periods(view, opts)
+    pts = stored(points(spark, folder), "clean-points")
+    weights = series_weights(pts.select("dataset", "series", "variable").dropDuplicates(["dataset", "series"]), opts.weights)
+    if opts.same_mean:
+        means = same_mean_normalise(minmax_normalise(pts.filter("t >= 0"))).groupBy("dataset", "series").agg(F.max("m").alias("m"))
+        weights = weights.join(means, ["dataset", "series"]).select("dataset", "series", F.coalesce(F.try_divide("w", "m"), "w").alias("w"))
+    view = view_of(pts, None, sort_within_series=opts.duration_sorted, period_sums=opts.period_sums, series_weights=weights)
+    fit = fit_typical_periods(view, opts, grouping)
     typ = fit["typical"].join(view.stats, ["dataset", "series"]).withColumn(
         "value", F.col("value") * (F.col("hi") - F.col("lo")) + F.col("lo")
     )
@@ -156,30 +184,15 @@ def typical_periods_fit(spark: SparkSession, folder: str, opts: FitOptions | Non
     )
 
 
-def period_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Ward cut at 1, 2, 4, 8, 16 and 32 days from one merge tree per dataset; accuracy per count."""
-    from pyspark.sql import Window
+def period_count_sweep(spark: SparkSession, folder: str, counts: tuple[int, ...] = SWEEP_COUNTS) -> DataFrame:
+    """Repeats the selection of typical days for each count and scores it on all original series.
 
-    view = view_of(points(spark, folder), None)
-    cuts = cut_lineage(C.cluster_sweep(view.pairs, view.periods, list(SWEEP_COUNTS)))
-    members = view.cells.join(cuts, ["dataset", "period_idx"])
-    centres = members.groupBy("dataset", "k", "cluster", "series", "step").agg(F.avg("x").alias("c"))
-    pred = members.join(centres, ["dataset", "k", "cluster", "series", "step"]).select(
-        "dataset", "k", "series", "t", F.col("x").alias("o"), F.col("c").alias("p")
-    )
-    key = ["dataset", "k", "series"]
-    direct = pred.groupBy(*key).agg(
-        F.sqrt(F.avg((F.col("o") - F.col("p")) ** 2)).alias("rmse"), F.avg(F.abs(F.col("o") - F.col("p"))).alias("mae")
-    )
-    wo = Window.partitionBy(*key).orderBy(F.col("o").desc())
-    wp = Window.partitionBy(*key).orderBy(F.col("p").desc())
-    ro = pred.select(*key, F.row_number().over(wo).alias("r"), "o")
-    rp = pred.select(*key, F.row_number().over(wp).alias("r"), "p")
-    dur = ro.join(rp, key + ["r"]).groupBy(*key).agg(F.sqrt(F.avg((F.col("o") - F.col("p")) ** 2)).alias("rmse_duration"))
-    ind = direct.join(dur, key)
-    return ind.groupBy("dataset", "k").agg(
-        *[F.sqrt(F.avg(F.col(c) * F.col(c))).alias(c) for c in ("rmse", "rmse_duration", "mae")]
-    )
+    Returns dataset, k and the root mean square over the series of rmse, rmse_duration and mae, on values scaled to 0..1.
+    """
+    pts = stored(points(spark, folder), "clean-points")
+    chosen = stored(select_days(_components(pts), counts)[0], "selections")
+    vectors = stored(P.period_vectors(P.dense_cells(pts)), "period-profiles")
+    return EV.total_accuracy(SL.selection_accuracy(vectors, chosen), SL.BY)
 
 
 def pca_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,45 +200,56 @@ def pca_scores(spark: SparkSession, folder: str) -> DataFrame:
     return PCA.pca_scores(points(spark, folder, YEAR_HOURS), YEAR_HOURS, PCA_COMPONENTS)
 
 
-def _selection_from_fit(view: ClusterView, n_final: int) -> tuple[DataFrame, DataFrame]:
-    """Ward with room for the forced days, forced days as new centres; (weights, sequence) per dataset."""
-    datasets = view.periods.select("dataset")
-    forced = datasets.select(
-        "dataset", F.explode(F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(d).alias("day"))
-                                       for i, d in enumerate(FORCED_DAYS)])).alias("_f")
-    ).select("dataset", F.col("_f.rank").alias("rank"),
-             F.floor(F.col("_f.day") + DAY_TO_INDEX).cast("bigint").alias("period_idx"))
-    k = max(1, n_final - len(FORCED_DAYS))
-    a = cut_lineage(C.cluster_hierarchical(view.pairs, view.periods, k))
-    meds = C.medoids(view.pairs, a).select("dataset", "cluster", F.col("medoid").alias("centre_period"))
-    picks = X.first_picks(X.pick_list(X.peak_periods(view.points, 0), None, forced, kinds=()))
-    picks = X.drop_centre_equal(picks, view.pairs, meds)
-    ex = X.number_extremes(picks, a.groupBy("dataset").agg((F.max("cluster") + 1).alias("k")))
-    a2 = cut_lineage(X.extreme_new_centre(a, ex, view.pairs, meds).select("dataset", "period_idx", "cluster"))
-    chosen = meds.unionByName(ex.select("dataset", "cluster", F.col("period_idx").alias("centre_period")))
-    labels = cut_lineage(
-        chosen.select("dataset", "cluster", day_label(F.col("centre_period") - DAY_TO_INDEX).alias("season"))
-    )
-    weights = R.cluster_sizes(a2).join(labels, ["dataset", "cluster"]).select(
-        "dataset", "season", F.col("size").cast("double").alias("weight")
-    )
-    sequence = a2.join(labels, ["dataset", "cluster"]).select("dataset", F.col("period_idx").alias("position"),
-                                                              "season")
-    return cut_lineage(weights), cut_lineage(sequence)
+def _components(pts: DataFrame, components: int = PCA_COMPONENTS, groups: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Principal components of each dataset's whole span as points (dataset, series, t, value).
+
+    ``groups`` names the variables that are projected together; other variables take no part.  By default all are one group.
+    """
+    if groups is None:
+        scores, name = PCA.pca_scores(pts, None, components), F.format_string("pc%d", F.col("component"))
+    else:
+        group_of = F.coalesce(*[F.when(F.col("variable").isin(*variables), F.lit(group)) for group, variables in groups.items()])
+        members = pts.select("dataset", "series", group_of.alias("group")).filter("group is not null").dropDuplicates(["dataset", "series"])
+        scores, name = PCA.pca_scores(pts, None, components, members), F.format_string("%s_pc%d", F.col("group"), F.col("component"))
+    return scores.select("dataset", name.alias("series"), "t", F.col("score").alias("value"))
+
+
+def select_days(features: DataFrame, counts: tuple[int, ...], forced_days: tuple[int, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Ward selections of ``counts`` days each from series of features, min-max scaled, over each dataset's whole span.
+
+    ``forced_days`` (of the year) become centres of their own and use up places of the count.  Returns which day stands for
+    each day (dataset, k, period_idx, centre_period), and each dataset's hours (dataset, n).
+    """
+    view = view_of(features, None)
+    room = {count: max(1, count - len(forced_days)) for count in counts}
+    cuts = C.cluster_sweep(view.pairs, view.periods, sorted(set(room.values()))).withColumnRenamed("k", "room")
+    places = spark_table(features, [(count, clusters) for count, clusters in room.items()], "k int, room int")
+    hours = stored(view.points.groupBy("dataset").agg((F.max("t") + 1).alias("n")), "dataset-hours")
+    chosen = SL.own_centres(view.pairs, stored(cuts.join(places, "room").drop("room"), "ward-cuts"), hours)
+    if forced_days:
+        days = spark_table(features, [(i, day + DAY_TO_INDEX) for i, day in enumerate(forced_days)], "priority int, period_idx long")
+        inside = view.periods.crossJoin(days).filter(F.col("period_idx").between(0, F.col("n_periods") - 1)).drop("n_periods")
+        chosen = SL.with_extremes(stored(chosen, "medoids"), view.pairs, inside)
+    return chosen, hours
+
+
+def spark_table(like: DataFrame, rows: list[tuple], schema: str) -> DataFrame:
+    return like.sparkSession.createDataFrame(rows, schema)
 
 
-def _pc_points(spark: SparkSession, folder: str) -> DataFrame:
-    scores = cut_lineage(PCA.pca_scores(points(spark, folder, YEAR_HOURS), YEAR_HOURS, PCA_COMPONENTS))
-    return scores.select("dataset", F.format_string("pc%d", F.col("component")).alias("series"), "t",
-                         F.col("score").alias("value"))
+def _handoff_frames(chosen: DataFrame, hours: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(weights, sequence) per dataset of a selection, seasons being labelled by their representative day."""
+    season = day_label(F.col("centre_period") - DAY_TO_INDEX).alias("season")
+    chosen = stored(chosen, "typical-days")
+    return SL.season_weights(chosen, hours).select("dataset", season, "weight"), chosen.select("dataset", F.col("period_idx").alias("position"), season)
 
 
-def select_typical_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole reduction: principal components, min-max scaling, Ward into 16 days less the forced
-    days, forced days as new centres, weights and day sequence per dataset, written as hand-off tables."""
-    view = view_of(_pc_points(spark, folder), YEAR_HOURS)
-    weights, sequence = _selection_from_fit(view, FINAL_PERIODS)
-    return write_handoff(spark, weights, sequence, f"{work_root(spark)}/typical_days")
+def select_typical_days(spark: SparkSession, folder: str, count: int = FINAL_PERIODS, forced_days: tuple[int, ...] = (),
+                        groups: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """The whole reduction over each dataset's whole span: principal components, min-max scaling, Ward into ``count`` days,
+    ``forced_days`` among them, weights and day sequence per dataset, written as hand-off tables."""
+    chosen = select_days(_components(stored(points(spark, folder), "clean-points"), groups=groups), (count,), forced_days)
+    return write_handoff(spark, *_handoff_frames(*chosen), f"{work_root(spark)}/typical_days")
 
 
 # ---------------------------------------------------------------------------------------------------------
@@ -379,8 +403,7 @@ def schema_conform(spark: SparkSession, folder: str) -> DataFrame:
 def reduce_and_apply_all(spark: SparkSession, folder: str, dataset: str = "base") -> DataFrame:
     """Select typical days for every dataset, then rewrite every database with the selection of ``dataset`` (the
     national data set by default).  Returns all rewritten rows, read back from the written copies."""
-    view = view_of(_pc_points(spark, folder), YEAR_HOURS)
-    weights, sequence = _selection_from_fit(view, FINAL_PERIODS)
+    weights, sequence = (stored(frame, "handoff") for frame in _handoff_frames(*select_days(_components(points(spark, folder)), (FINAL_PERIODS,))))
     write_handoff(spark, weights, sequence, f"{work_root(spark)}/reduce_and_apply/handoff")
     number = F.lit(0).cast("bigint").alias("selection_id")
     mine = F.col("dataset") == dataset

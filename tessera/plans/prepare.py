@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.time import hours_since, shift_hours, year_start
+from tessera.functions.time import hours_since, shift_hours
 from tessera.operators import extremes as X
 from tessera.operators import periods as P
 from tessera.operators import scaling as SC
@@ -19,7 +19,7 @@ from tessera.plans.common import STUDY_YEAR, YEAR_HOURS, points
 from tessera.session import fresh_folder, work_root
 from tessera.sources import versioned
 from tessera.sources.tables import read_table
-from tessera.sources.weather import current_values, latest_per_key, split_quarantine
+from tessera.sources.weather import latest_per_key
 
 #: Days of the study year left out of prepared series (first and last day), and the local zone offset.
 DROPPED_DAYS = (1, 365)
@@ -50,9 +50,14 @@ def _local(df: DataFrame) -> DataFrame:
     return df.withColumn("local_ts", shift_hours(F.col("ts"), LOCAL_OFFSET_HOURS))
 
 
+def _local_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of the study year in local time."""
+    return _local(points(spark, folder, YEAR_HOURS, first=-LOCAL_OFFSET_HOURS))
+
+
 def calendar_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Readings of local study-year days, less the first and the last day."""
-    pts = _local(points(spark, folder))
+    pts = _local_year(spark, folder)
     return TS.calendar_filter(pts, "local_ts", STUDY_YEAR, DROPPED_DAYS).select(
         "dataset", "series", "local_ts", "value"
     )
@@ -90,7 +95,7 @@ select dataset, series, lt as local_ts, value, ((i - anchor) % n + n) % n as rot
 
 
 def regional_series(spark: SparkSession, folder: str) -> DataFrame:
-    pts = _local(points(spark, folder))
+    pts = _local_year(spark, folder)
     kept = TS.calendar_filter(pts, "local_ts", STUDY_YEAR, DROPPED_DAYS)
     region = TS.region_of_zone(F.col("zone"), ZONE_RENAMES)
     first_local = f"{STUDY_YEAR:04d}-01-02 00:00:00"
@@ -278,7 +283,7 @@ def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def extreme_peak_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Per series the day holding its highest and lowest single value."""
-    return X.peak_periods(points(spark, folder), YEAR_HOURS)
+    return X.peak_periods(points(spark, folder, YEAR_HOURS), YEAR_HOURS)
 
 
 EXTREME_PEAK_PERIODS_SQL = f"""with {CLEAN_POINTS_SQL},
@@ -289,7 +294,7 @@ select dataset, series, floor(arg_max(t, (value, -t)) / 24)::bigint as max_perio
 
 def extreme_mean_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Per series the day with the highest and the lowest mean."""
-    return X.mean_periods(points(spark, folder), YEAR_HOURS)
+    return X.mean_periods(points(spark, folder, YEAR_HOURS), YEAR_HOURS)
 
 
 EXTREME_MEAN_PERIODS_SQL = f"""with {CLEAN_POINTS_SQL},
@@ -301,7 +306,7 @@ select dataset, series, arg_max(p, (m, -p)) max_period, max(m) max_mean, arg_min
 
 def max_mean_block(spark: SparkSession, folder: str) -> DataFrame:
     """Per series the 7-day block with the highest mean, listed day by day."""
-    return X.max_mean_block(points(spark, folder), days=7, horizon=YEAR_HOURS)
+    return X.max_mean_block(points(spark, folder, YEAR_HOURS), days=7, horizon=YEAR_HOURS)
 
 
 MAX_MEAN_BLOCK_SQL = f"""with {CLEAN_POINTS_SQL},
@@ -314,7 +319,7 @@ select dataset, series, block, unnest(range(block * 7, block * 7 + 7)) as period
 
 def feature_period_union(spark: SparkSession, folder: str) -> DataFrame:
     """Forced days, then per series (by name) peak max, peak min, mean max and mean min periods, without repeats."""
-    pts = points(spark, folder)
+    pts = points(spark, folder, YEAR_HOURS)
     datasets = pts.select("dataset").distinct()
     forced = datasets.select(
         "dataset",
@@ -344,7 +349,7 @@ from g left join c on c.dataset = g.dataset and c.series = g.series
 
 def period_sum_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's profile followed by each series' daily sum."""
-    cells = P.dense_cells(points(spark, folder), YEAR_HOURS)
+    cells = P.dense_cells(points(spark, folder, YEAR_HOURS), YEAR_HOURS)
     vectors = P.period_vectors(cells)
     periods = cells.select("dataset", "period_idx").distinct()
     return P.period_sum_features(vectors, periods)
@@ -384,12 +389,3 @@ INGEST_WEATHER_POINTS_SQL = """with good as (select * from weather_points
 select dataset, series, ts, w.value, w.obs_id, w.received_at from (
   select dataset, series, ts, arg_max({'value': value, 'obs_id': obs_id, 'received_at': received_at},
                                       (received_at, obs_id)) as w from good group by all)"""
-
-__all__ = [
-    "calendar_filter", "timezone_convert", "year_rotate", "prepare_regional_series", "series_sink",
-    "minmax_normalise", "same_mean_normalise", "series_weighting", "denormalise", "zscore", "interpolate_linear",
-    "infer_resolution", "series_validate", "series_align", "duration_curve", "approx_duration_quantiles",
-    "extreme_peak_periods", "extreme_mean_periods", "max_mean_block", "feature_period_union", "period_unstack",
-    "period_sum_features", "cluster_averaging", "ingest_weather_points", "current_values", "split_quarantine",
-    "year_start",
-]

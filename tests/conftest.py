@@ -76,4 +76,4 @@ def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame) -> None:
                     continue
                 assert math.isclose(x, y, rel_tol=1e-6, abs_tol=2e-6), (c, i, x, y)
             else:
-                assert x == y or (x is None and y is None), (c, i, x, y)
+                assert x == y or (pd.isna(x) and pd.isna(y)), (c, i, x, y)
