@@ -8,117 +8,125 @@ side.  Fragments of neighbouring ranges join to that of both, however they are p
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import tiktoken
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tessera.llm.byte_bpe import SHORT, byte_pairs
+from tessera.llm import arrays
+from tessera.llm.byte_bpe import SPLIT, read_ranks
 from tessera.session import stored
 
 #: Texts above this many bytes are read in ranges of as many.  A word longer than WORD bytes is never cut.
 RANGE, WORD = 1 << 16, 1 << 10
-#: Fragments that one task joins at a time.
-FAN = 16
-KEPT_WORDS = 1 << 17
+#: Fragments that one task joins at a time, and bytes of text that it aligns at a time.
+FAN, PORTION = 16, 2 << 20
 #: Where both tokenizers end a token: before a space that follows anything but white space.
 WORD_START = re.compile(r"(?<=\S)(?= )")
 
 
 class Fragment(NamedTuple):
-    """Token ids are text, each with a comma; a group is ``a,a|b;``.  ``links`` are the last two ids of each group, packed.
+    """Tokens as packed 32-bit codes: twice the id, plus one for the last token of either side of a closed group.
 
-    Up to the first common end, or to the end if there is none (``closes`` is false), tokens are in the head.
+    Ids of the second tokenizer start after those of the first.  Up to the first common end, or up to the end if there is none
+    (``closes`` is false), tokens are in the head.
     """
 
-    closes: bool = False
-    head_a: str = ""
-    head_b: str = ""
-    groups: str = ""
-    tail_a: str = ""
-    tail_b: str = ""
-    links: bytes = b""
-    n_a: int = 0
-    n_b: int = 0
+    closes: bool
+    head_a: bytes = b""
+    head_b: bytes = b""
+    groups: bytes = b""
+    tail_a: bytes = b""
+    tail_b: bytes = b""
     same_bytes: bool = True
 
 
 #: What stands before a text: nothing is open.
-BEGIN = Fragment(closes=True)
+BEGIN = Fragment(True)
+
+
+def close(a: bytes, b: bytes) -> bytes:
+    """A closed group of open tokens."""
+    last = lambda codes: codes[:-4] + bytes([codes[-4] | 1]) + codes[-3:]
+    return last(a) + last(b) if a and b else b""
 
 
 def join(fragments: Iterable[Fragment]) -> Fragment:
     """The fragment of all ranges together, which follow one another."""
-    head, groups, a, b = None, [], "", ""
-    fragments = list(fragments)
+    head, groups, a, b, same = None, [], b"", b"", True
     for part in fragments:
-        a, b = a + part.head_a, b + part.head_b
+        a, b, same = a + part.head_a, b + part.head_b, same and part.same_bytes
         if part.closes:
             if head is None:
                 head = a, b
-            elif a or b:
-                groups.append(f"{a[:-1]}|{b[:-1]};")
+            else:
+                groups.append(close(a, b))
             groups.append(part.groups)
             a, b = part.tail_a, part.tail_b
-    ends = ("", "") if head is None else (a, b)
-    return Fragment(head is not None, *(head or (a, b)), "".join(groups), *ends, b"".join(f.links for f in fragments),
-                    sum(f.n_a for f in fragments), sum(f.n_b for f in fragments), all(f.same_bytes for f in fragments))
-
-
-def at_end(a: int | None, b: int | None) -> Fragment:
-    """The fragment of one place, where a token of either tokenizer, or of both, ends."""
-    both = a is not None and b is not None
-    text = lambda token: "" if token is None else f"{token},"
-    return Fragment(both, text(a), text(b), links=(a << 32 | b).to_bytes(8, "little") if both else b"", n_a=a is not None, n_b=b is not None)
+    return Fragment(False, a, b, same_bytes=same) if head is None else Fragment(True, *head, b"".join(groups), a, b, same)
 
 
 class Aligner:
     """Aligns texts, a space put before them, by a byte-level BPE and a SentencePiece model that adds that space itself."""
 
     def __init__(self, ranks: bytes, pieces: bytes):
-        self.pairs, self.pieces = byte_pairs(ranks), SentencePieceProcessor(model_proto=pieces)
+        tokens = read_ranks(ranks)
+        self.bpe = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
+        self.pieces = SentencePieceProcessor(model_proto=pieces)
         names = self.pieces.id_to_piece(list(range(self.pieces.vocab_size())))
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError("the model has pieces that reach beyond a word")
         self.piece_bytes = [bytes([int(name[1:-1], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
-        self._short_word = lru_cache(KEPT_WORDS)(self._whole_word)
-
-    def _ends(self, word: str) -> tuple[dict[int, int], dict[int, int], bool]:
-        """Each tokenizer's tokens by the byte where they end, and whether both give the word's bytes."""
-        a, b = self.pairs.encode(word).tolist(), self.pieces.encode(word[1:]) or [self.pieces.piece_to_id("▁")]
-        a_bytes, b_bytes = [self.pairs.tokens[t] for t in a], [self.piece_bytes[t] for t in b]
-        same = b"".join(a_bytes) == b"".join(b_bytes) == word.encode()
-        return dict(zip(accumulate(map(len, a_bytes)), a)), dict(zip(accumulate(map(len, b_bytes)), b)), same
-
-    def part_of_word(self, word: str, start: int, stop: int) -> Fragment:
-        """The fragment of the tokens that end after byte ``start`` and not after ``stop``."""
-        a, b, same = self._ends(word)
-        return join(at_end(a.get(end), b.get(end)) for end in sorted({*a, *b}) if start < end <= stop)._replace(same_bytes=same)
-
-    def _whole_word(self, word: str) -> tuple[str, bytes, int, int, bool]:
-        found = join([BEGIN, self.part_of_word(word, 0, len(word.encode()))])
-        return found.groups, found.links, found.n_a, found.n_b, found.same_bytes
+        self.first_b = max(tokens.values()) + 1
+        self.size_a, self.size_b = np.zeros(self.first_b, np.int64), np.array([len(b) for b in self.piece_bytes])
+        self.size_a[list(tokens.values())] = [len(token) for token in tokens]
+        #: The text of each code in a list of groups.
+        self.texts = [f"{i}{end}" for i in range(self.first_b) for end in ",|"] + [f"{i}{end}" for i in range(len(names)) for end in ",;"]
 
     def align(self, text: str, start: int = 0, stop: int | None = None) -> Fragment:
-        """The fragment of bytes start:stop of a text that begins with a space."""
-        words, parts, rest = WORD_START.split(text) if text else [], [BEGIN], []
-        if start:
-            parts = [self.part_of_word(words[0], start, len(text.encode()) if stop is None else stop)]
-            stop = None if stop is None else stop - len(words[0].encode())
-            words = words[1:]
-        if stop is not None and words:
-            word = words.pop()
-            rest = [self.part_of_word(word, 0, stop - sum(len(w.encode()) for w in words))]
-        if words:
-            groups, links, n_a, n_b, same = zip(*[self._short_word(w) if len(w) < SHORT else self._whole_word(w) for w in words])
-            parts.append(Fragment(True, groups="".join(groups), links=b"".join(links), n_a=sum(n_a), n_b=sum(n_b), same_bytes=all(same)))
-        return join(parts + rest)
+        """The fragment of the tokens of a text that end after byte ``start`` and not after ``stop``.
+
+        The text begins with a space, and at a place where both tokenizers end a token.
+        """
+        if not text:
+            return BEGIN
+        data = text.encode()
+        stop = len(data) if stop is None else stop
+        a, b = self.bpe.encode_to_numpy(text, disallowed_special=()).astype(np.int32), self.pieces.encode(text[1:]) or [self.pieces.piece_to_id("▁")]
+        same = b"".join(map(self.piece_bytes.__getitem__, b)) == data  # a byte-level BPE gives back every text
+        b = np.array(b, np.int32)
+        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        inside_a, inside_b = (slice(*np.searchsorted(ends, [start, stop], side="right")) for ends in (ends_a, ends_b))
+        _, last_a, last_b = np.intersect1d(ends_a[inside_a], ends_b[inside_b], assume_unique=True, return_indices=True)
+        a, b = 2 * a[inside_a], 2 * (self.first_b + b[inside_b])
+        if not len(last_a):
+            found = Fragment(False, a.tobytes(), b.tobytes(), same_bytes=same)
+        else:
+            (first_a, first_b), (n_a, n_b) = (last_a[0] + 1, last_b[0] + 1), (last_a[-1] + 1, last_b[-1] + 1)
+            head, tail = (a[:first_a].tobytes(), b[:first_b].tobytes()), (a[n_a:].tobytes(), b[n_b:].tobytes())
+            a[last_a] |= 1
+            b[last_b] |= 1
+            # A token's place is its own number and that of the other side's tokens in the groups before it, or up to it.
+            codes, to_a, to_b = np.empty(n_a + n_b, np.int32), np.arange(n_a), np.arange(n_b)
+            codes[to_a + np.r_[0, last_b + 1][np.searchsorted(last_a, to_a)]] = a[:n_a]
+            codes[to_b + (last_a + 1)[np.searchsorted(last_b, to_b)]] = b[:n_b]
+            found = Fragment(True, *head, codes[first_a + first_b:].tobytes(), *tail, same)
+        return found if start else join([BEGIN, found])
+
+    def read(self, whole: Fragment) -> tuple[int, int, str, np.ndarray]:
+        """Of a whole text's fragment: both numbers of tokens, its groups as text, and the last two ids of each group, packed."""
+        codes = np.frombuffer(whole.groups if whole.same_bytes else b"", np.int32)
+        is_b, ids = codes >= 2 * self.first_b, codes.astype(np.int64) >> 1
+        last = (codes & 1).astype(bool)
+        links = ids[last & ~is_b] << 32 | ids[last & is_b] - self.first_b
+        n_b = int(is_b.sum())
+        return len(codes) - n_b, n_b, "".join(map(self.texts.__getitem__, codes.tolist()))[:-1], links
 
 
 @lru_cache(2)
@@ -146,46 +154,37 @@ def byte_ranges(text: str, size: int = RANGE, longest_word: int = WORD) -> list[
     return out
 
 
-FRAGMENT = pa.struct([("closes", pa.bool_()), *((name, pa.string()) for name in ("head_a", "head_b", "groups", "tail_a", "tail_b")),
-                      ("links", pa.binary()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("same_bytes", pa.bool_())])
-FRAGMENT_DDL = ("struct<closes:boolean,head_a:string,head_b:string,groups:string,tail_a:string,tail_b:string,links:binary,n_a:bigint,n_b:bigint,"
-                "same_bytes:boolean>")
+FRAGMENT = pa.struct([("closes", pa.bool_()), *((name, pa.binary()) for name in ("head_a", "head_b", "groups", "tail_a", "tail_b")), ("same_bytes", pa.bool_())])
+FRAGMENT_DDL = "struct<closes:boolean,head_a:binary,head_b:binary,groups:binary,tail_a:binary,tail_b:binary,same_bytes:boolean>"
 
 
 def _column(fragments: Iterable[Fragment]) -> pa.Array:
     return pa.array([f._asdict() for f in fragments], FRAGMENT)
 
 
-def _aligned(ranks: bytes, pieces: bytes, *text: Column) -> Column:
-    """Fragments of texts, or of ranges (text, start, stop) of texts."""
+def _long_texts(rows: DataFrame, ranks: bytes, pieces: bytes, size: int) -> DataFrame:
+    """(doc_id, fragment) of whole texts whose ranges are read by different tasks and joined FAN at a time."""
+    @F.arrow_udf("array<struct<text:string,start:int,stop:int>>")
+    def ranges(texts: pa.Array) -> pa.Array:
+        return pa.array([byte_ranges(t.as_py(), size) for t in texts], pa.list_(pa.struct([("text", pa.string()), ("start", pa.int32()), ("stop", pa.int32())])))
+
     @F.arrow_udf(FRAGMENT_DDL)
-    def aligned(texts: pa.Array, *limits: pa.Array) -> pa.Array:
+    def aligned(*columns: pa.Array) -> pa.Array:
         align = aligner(ranks, pieces).align
-        return _column(align(*row) for row in zip((t.as_py() for t in texts), *(limit.to_pylist() for limit in limits)))
-    return aligned(*text)
-
+        return _column(align(*row) for row in zip(*(c.to_pylist() for c in columns)))
 
-def _joined(fragments: Column) -> Column:
     @F.arrow_udf(FRAGMENT_DDL)
-    def joined(rows: pa.Array) -> pa.Array:
-        return _column(join(Fragment(**f) for f in row.as_py()) for row in rows)
-    return joined(fragments)
-
+    def joined(lists: pa.Array) -> pa.Array:
+        return _column(join(Fragment(**f) for f in row.as_py()) for row in lists)
 
-def _long_texts(docs: DataFrame, ranks: bytes, pieces: bytes, size: int) -> DataFrame:
-    """Fragments of whole texts whose ranges are read by different tasks and joined FAN at a time."""
-    @F.arrow_udf("array<struct<text:string,start:int,stop:int>>")
-    def ranges(texts: pa.Array) -> pa.Array:
-        return pa.array([byte_ranges(t.as_py(), size) for t in texts], pa.list_(pa.struct([("text", pa.string()), ("start", pa.int32()), ("stop", pa.int32())])))
-
-    parts = docs.withColumn("row", F.monotonically_increasing_id()).select("doc_id", "row", F.posexplode(ranges("text")).alias("part", "range"))
+    parts = rows.withColumn("row", F.monotonically_increasing_id()).select("doc_id", "row", F.posexplode(ranges("text")).alias("part", "range"))
     parts = stored(parts.repartition("row", "part"), "text-ranges")
     last = parts.agg(F.max("part")).first()[0] or 0
-    parts = parts.select("doc_id", "row", "part", _aligned(ranks, pieces, F.col("range.text"), F.col("range.start"), F.col("range.stop")).alias("fragment"))
+    parts = parts.select("doc_id", "row", "part", aligned("range.text", "range.start", "range.stop").alias("fragment"))
     while last:
         gathered = F.sort_array(F.collect_list(F.struct("part", "fragment")))
         parts = parts.groupBy("doc_id", "row", F.expr(f"part div {FAN}").cast("int").alias("part")).agg(gathered.alias("parts")).select(
-            "doc_id", "row", "part", _joined(F.col("parts.fragment")).alias("fragment"))
+            "doc_id", "row", "part", joined(F.col("parts.fragment")).alias("fragment"))
         last //= FAN
     return parts.select("doc_id", "fragment")
 
@@ -201,19 +200,25 @@ def align_texts(docs: DataFrame, ranks: bytes, pieces: bytes, size: int = RANGE)
     text = F.concat(F.lit(" "), F.when(F.col("text") != "", F.col("text")))
     rows = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
     is_long = F.octet_length("text") > size
-    short = rows.filter(~is_long).select("doc_id", _aligned(ranks, pieces, F.col("text")).alias("fragment"))
-    found = short.unionByName(_long_texts(rows.filter(is_long), ranks, pieces, size))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_a long, n_b long, groups string, links array<long>"
+
+    def table(ids: pa.Array, fragments: Iterable[Fragment]) -> pa.RecordBatch:
+        n_a, n_b, groups, links = zip(*map(aligner(ranks, pieces).read, fragments))
+        offsets = pa.array(np.cumsum([0, *map(len, links)]).astype(np.int32))
+        return pa.RecordBatch.from_arrays([ids, pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
+                                           pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(links)))], names=["doc_id", "n_a", "n_b", "groups", "links"])
+
+    def short_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.portions(batches, most_bytes=PORTION):
+            yield table(batch.column("doc_id"), map(aligner(ranks, pieces).align, batch.column("text").to_pylist()))
 
-    @F.arrow_udf("array<bigint>")
-    def unpacked(links: pa.Array) -> pa.Array:
-        sizes = [len(x.as_buffer()) // 8 for x in links]
-        values = np.frombuffer(b"".join(x.as_py() for x in links), np.int64)
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(values))
+    def long_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in arrays.in_slices(batch, 1):
+                yield table(row.column("doc_id"), [Fragment(**row.column("fragment")[0].as_py())])
 
-    same = F.col("fragment.same_bytes")
-    count = lambda name: F.when(same, F.col(f"fragment.{name}")).otherwise(0).alias(name)
-    return found.select("doc_id", count("n_a"), count("n_b"), F.when(same, F.rtrim("fragment.groups", F.lit(";"))).otherwise("").alias("groups"),
-                        unpacked(F.when(same, F.col("fragment.links")).otherwise(F.lit(b""))).alias("links"))
+    return rows.filter(~is_long).mapInArrow(short_texts, schema).unionByName(
+        _long_texts(rows.filter(is_long), ranks, pieces, size).mapInArrow(long_texts, schema))
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -222,6 +227,5 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     Of two linked tokens one ends with the other, so there are at most as many pairs as the vocabularies' tokens have ends: a
     few hundred thousand, however large the corpus is.
     """
-    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n"))
-    best = counts.groupBy(F.expr("link & 4294967295").alias("b")).agg(F.max("n").alias("most"))
-    return counts.withColumn("b", F.expr("link & 4294967295")).join(best, "b").select("link", "n", "most")
+    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n")).withColumn("b", F.expr("link & 4294967295"))
+    return counts.join(counts.groupBy("b").agg(F.max("n").alias("most")), "b").select("link", "n", "most")

@@ -189,10 +189,15 @@ def ranks_of_json(tokenizer: bytes) -> bytes:
     return b"\n".join(b64encode(bytes(letters[c] for c in token)) + b" %d" % rank for token, rank in tokens.items())
 
 
+def read_ranks(ranks: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file: on each line a token in base64 and its rank."""
+    return {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 @lru_cache(4)
 def byte_pairs(ranks: bytes, pattern: str = SPLIT) -> BytePairs:
-    """The encoder of a rank file: on each line a token in base64 and its rank.  A worker builds it once."""
-    return BytePairs({b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}, pattern)
+    """The encoder of a rank file; a worker builds it once."""
+    return BytePairs(read_ranks(ranks), pattern)
 
 
 def encode_text(text: Column, ranks: bytes, pattern: str = SPLIT) -> Column:

@@ -124,7 +124,7 @@ def test_fragments_join_in_any_order(both):
     for _ in range(500):
         text = " " + (invented(rng, 40) or "x")
         whole = aligner.align(text)
-        assert whole.groups[:-1] == as_text(groups(text[1:], *both))
+        assert aligner.read(whole)[2] == as_text(groups(text[1:], *both))
         parts = [aligner.align(**r) for r in align.byte_ranges(text, rng.randrange(1, 20), rng.choice([2, 8, 1000]))]
         while len(parts) > 1:
             i = rng.randrange(len(parts) - 1)
