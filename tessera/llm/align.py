@@ -26,7 +26,7 @@ from tessera.session import stored
 #: Texts above this many bytes are read in ranges of as many.  A word longer than WORD bytes is never cut.
 RANGE, WORD = 1 << 16, 1 << 10
 #: Fragments that one task joins at a time, and bytes of text that it aligns at a time.
-FAN, PORTION = 16, 2 << 20
+FAN, PORTION = 16, 4 << 20
 #: Where both tokenizers end a token: before a space that follows anything but white space.
 WORD_START = re.compile(r"(?<=\S)(?= )")
 
@@ -126,7 +126,42 @@ class Aligner:
         last = (codes & 1).astype(bool)
         links = ids[last & ~is_b] << 32 | ids[last & is_b] - self.first_b
         n_b = int(is_b.sum())
-        return len(codes) - n_b, n_b, "".join(map(self.texts.__getitem__, codes.tolist()))[:-1], links
+        return len(codes) - n_b, n_b, "".join(map(self.texts.__getitem__, codes.tolist())), links
+
+    def read_words(self, words: list[str]) -> list[tuple[int, int, str, np.ndarray]]:
+        """What ``read`` returns for each word; most words are aligned together, as one text."""
+        # Between these words both tokenizers end a token, whatever comes next.
+        apart = [i for i, w in enumerate(words) if w[-1].isspace() or "▁" in w]
+        out = dict(zip(apart, (self.read(self.align(words[i])) for i in apart)))
+        rest = [i for i in range(len(words)) if i not in out]
+        whole = self.align("".join([words[i] for i in rest]))
+        if not whole.same_bytes:
+            return [self.read(self.align(w)) for w in words]
+        codes = np.frombuffer(whole.groups, np.int32)
+        is_b = codes >= 2 * self.first_b
+        sizes = np.r_[self.size_a, self.size_b][codes >> 1]
+        ends = np.cumsum([len(words[i].encode()) for i in rest])
+        cuts = np.searchsorted(np.cumsum(np.where(is_b, sizes, 0)), ends) + 1
+        n_b, last = np.r_[0, np.cumsum(is_b)], (codes & 1).astype(bool)
+        links = (codes[last & ~is_b].astype(np.int64) >> 1) << 32 | (codes[last & is_b] >> 1) - self.first_b
+        n_links = np.r_[0, np.cumsum(last & is_b)]
+        texts = list(map(self.texts.__getitem__, codes.tolist()))
+        for i, start, stop in zip(rest, np.r_[0, cuts[:-1]].tolist(), cuts.tolist()):
+            of_b = int(n_b[stop] - n_b[start])
+            out[i] = stop - start - of_b, of_b, "".join(texts[start:stop]), links[n_links[start]:n_links[stop]]
+        return [out[i] for i in range(len(words))]
+
+    def read_texts(self, texts: list[str]) -> list[tuple[int, int, str, np.ndarray]]:
+        """What ``read`` returns for each text.  Every distinct word is aligned once."""
+        number: dict[str, int] = {}
+        rows = [[number.setdefault(w, len(number)) for w in WORD_START.split(t)] if t else [] for t in texts]
+        words = list(number)
+        found = [word for i in range(0, len(words), 1000) for word in self.read_words(words[i:i + 1000])]
+        n_a, n_b, groups, links = zip(*found) if found else ((),) * 4
+        n_a, n_b = np.array(n_a, np.int64), np.array(n_b, np.int64)
+        none = 0, 0, "", np.empty(0, np.int64)
+        return [(int(n_a[row].sum()), int(n_b[row].sum()), "".join(map(groups.__getitem__, row)), np.concatenate([links[w] for w in row]))
+                if row and n_a[row].all() else none for row in rows]
 
 
 @lru_cache(2)
@@ -202,20 +237,20 @@ def align_texts(docs: DataFrame, ranks: bytes, pieces: bytes, size: int = RANGE)
     is_long = F.octet_length("text") > size
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_a long, n_b long, groups string, links array<long>"
 
-    def table(ids: pa.Array, fragments: Iterable[Fragment]) -> pa.RecordBatch:
-        n_a, n_b, groups, links = zip(*map(aligner(ranks, pieces).read, fragments))
+    def table(ids: pa.Array, found: list[tuple[int, int, str, np.ndarray]]) -> pa.RecordBatch:
+        n_a, n_b, groups, links = zip(*found)
         offsets = pa.array(np.cumsum([0, *map(len, links)]).astype(np.int32))
-        return pa.RecordBatch.from_arrays([ids, pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
+        return pa.RecordBatch.from_arrays([ids, pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array([g[:-1] for g in groups], pa.string()),
                                            pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(links)))], names=["doc_id", "n_a", "n_b", "groups", "links"])
 
     def short_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.portions(batches, most_bytes=PORTION):
-            yield table(batch.column("doc_id"), map(aligner(ranks, pieces).align, batch.column("text").to_pylist()))
+            yield table(batch.column("doc_id"), aligner(ranks, pieces).read_texts(batch.column("text").to_pylist()))
 
     def long_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in arrays.in_slices(batch, 1):
-                yield table(row.column("doc_id"), [Fragment(**row.column("fragment")[0].as_py())])
+                yield table(row.column("doc_id"), [aligner(ranks, pieces).read(Fragment(**row.column("fragment")[0].as_py()))])
 
     return rows.filter(~is_long).mapInArrow(short_texts, schema).unionByName(
         _long_texts(rows.filter(is_long), ranks, pieces, size).mapInArrow(long_texts, schema))

@@ -200,17 +200,30 @@ def byte_pairs(ranks: bytes, pattern: str = SPLIT) -> BytePairs:
     return BytePairs(read_ranks(ranks), pattern)
 
 
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+
+
 def encode_text(text: Column, ranks: bytes, pattern: str = SPLIT) -> Column:
     """Tokens of each whole text as an array of ints; none for null and empty texts.  Special tokens' strings are plain text."""
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         encode = byte_pairs(ranks, pattern).encode
-        rows = [encode(t.as_py() or "") for t in texts]
-        offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+        return _lists([encode(t.as_py() or "") for t in texts])
     return encoded(text)
 
 
+def round_trip(text: Column, ranks: bytes, pattern: str = SPLIT) -> Column:
+    """A struct of each text's ``tokens``, as ``encode_text`` gives them, and the bytes that these are ``decoded`` to."""
+    @F.arrow_udf("struct<tokens:array<int>,decoded:binary>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        pairs = byte_pairs(ranks, pattern)
+        rows = [pairs.encode(t.as_py() or "") for t in texts]
+        return pa.StructArray.from_arrays([_lists(rows), pa.array(map(pairs.decode, rows), pa.binary())], names=["tokens", "decoded"])
+    return there_and_back(text)
+
+
 def decode_tokens(tokens: Column, ranks: bytes) -> Column:
     """The bytes that arrays of tokens stand for; they need not be valid UTF-8.  Null gives no bytes."""
     @F.arrow_udf("binary")

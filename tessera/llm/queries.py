@@ -108,10 +108,10 @@ def vocabulary(name: str, folder: str | None = None) -> bytes:
 
 def encoded_texts(spark: SparkSession, folder: str, ranks: str = "byte_bpe_50k.tiktoken") -> DataFrame:
     """Number and digest of each document's tokens, and of the bytes that they decode to."""
-    rank_file = vocabulary(ranks)
-    coded = table(spark, folder, "documents").select("doc_id", byte_bpe.encode_text(F.col("text"), rank_file).alias("tokens"))
-    return coded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                        F.sha2(byte_bpe.decode_tokens(F.col("tokens"), rank_file), 256).alias("decoded_sha256"))
+    coded = table(spark, folder, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), vocabulary(ranks)).alias("coded"))
+    ids = F.array_join(F.col("coded.tokens").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("coded.tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def verified_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,6 +87,13 @@ def test_encoded_documents(spark, tmp_path, library):
     assert Counter(map(tuple, queries.encoded_texts(spark, str(tmp_path)).collect())) == want
 
 
+def test_columns_of_tokens(spark, library):
+    docs, ranks = odd_documents(spark), queries.vocabulary("byte_bpe_50k.tiktoken")
+    rows = docs.select("text", byte_bpe.encode_text(F.col("text"), ranks).alias("coded")).select(
+        "text", "coded", byte_bpe.decode_tokens(F.col("coded"), ranks).alias("back")).collect()
+    assert all(r.coded == library.encode_ordinary(r.text or "") and bytes(r.back).decode() == (r.text or "") for r in rows)
+
+
 def groups(text: str | None, a: tokenizers.Tokenizer, b: sentencepiece.SentencePieceProcessor, a_bytes: dict[int, bytes]) -> list[tuple[list[int], list[int]]]:
     """Walks along both encodings of a text and closes a group wherever both have come equally far."""
     if not text:
@@ -124,7 +131,7 @@ def test_fragments_join_in_any_order(both):
     for _ in range(500):
         text = " " + (invented(rng, 40) or "x")
         whole = aligner.align(text)
-        assert aligner.read(whole)[2] == as_text(groups(text[1:], *both))
+        assert aligner.read(whole)[2][:-1] == as_text(groups(text[1:], *both))
         parts = [aligner.align(**r) for r in align.byte_ranges(text, rng.randrange(1, 20), rng.choice([2, 8, 1000]))]
         while len(parts) > 1:
             i = rng.randrange(len(parts) - 1)
