@@ -32,8 +32,8 @@ END = "\n"
 COMMON = 1e-6
 #: Times a sequence must occur to be stored, at any size of corpus.
 LEAST_COUNT = 2
-#: Words of context, and the gain in nats over the training tokens that keeps a context.
-DEPTH, LEAST_GAIN = 2, 20.0
+#: The gain in nats over the training tokens that keeps a context.
+LEAST_GAIN = 20.0
 #: A sketch has 2 ** SKETCH bits.  A fuller one lets more sequences through to the exact join and changes no result.
 SKETCH = 28
 WORD_CODES = A.byte_codes(11)
@@ -90,16 +90,19 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sketch(ids: DataFrame) -> np.ndarray:
     """Bits that are set for every id of the table, and by chance for some others."""
-    bit = f"shiftrightunsigned(id, {64 - SKETCH})"
-    rows = ids.groupBy(F.expr(f"shiftright({bit}, 6)").alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, cast({bit} & 63 as int)))").alias("bits")).toPandas()
-    out = np.zeros(1 << (SKETCH - 6), np.uint64)
-    out[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    bit = F.shiftrightunsigned("id", 64 - SKETCH) + 1  # Spark numbers bits from 1, in buckets of some thousands
+    rows = ids.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("at")).groupBy("bucket").agg(
+        F.bitmap_construct_agg("at").alias("bits"))
+    out = np.zeros((1 << SKETCH) // 8, np.uint8)
+    for row in rows.toLocalIterator():
+        start = (row["bucket"] - 1) * len(row["bits"])
+        out[start:start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
     return out
 
 
 def _may_hold(sketch: np.ndarray, ids: np.ndarray) -> np.ndarray:
     bit = ids >> np.uint64(64 - SKETCH)
-    return (sketch[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
+    return (sketch[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,29 +129,32 @@ def _count_sequences(length: int, shorter_ones):
     return task
 
 
-def fit_tree(texts: DataFrame, words: DataFrame) -> list[DataFrame]:
-    """Weights (id, n, weight) of the sequences and contexts that the tree of ``texts`` (text) keeps.
+def fit_tree(texts: DataFrame, words: DataFrame) -> tuple[list[DataFrame], int]:
+    """Weights (id, n, weight) of the sequences and contexts that the tree of ``texts`` (text) keeps, and its longest context.
 
-    ``words`` holds the id, count n and log10 probability p of each word.
+    ``words`` holds the id, count n and log10 probability p of each word.  Contexts get longer by a word at a time until the
+    divergence test keeps none.
     """
     weights = []
     level = words.filter(F.col("n") >= LEAST_COUNT)
-    for length in range(2, DEPTH + 2):
+    for length in itertools.count(2):
         sketch = texts.sparkSession.sparkContext.broadcast(_sketch(level))
         counted = texts.mapInArrow(_count_sequences(length, sketch), "context long, shorter long, n long").groupBy("context", "shorter").agg(
             F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
         counted = stored(counted.join(level.select(F.col("id").alias("context"), F.col("n").alias("total")), "context").join(
             level.select(F.col("id").alias("shorter"), F.col("p").alias("shorter_p")), "shorter"), "sequences")
+        sketch.unpersist()
         n, total, seen, kinds = (F.col(c) for c in ("n", "total", "seen", "kinds"))
         gain = F.sum(n * (F.log(n / total) - F.col("shorter_p") * math.log(10)))
         kept = stored(counted.groupBy("context").agg(F.max("total").alias("total"), F.sum("n").alias("seen"), (F.count("*") + 1).alias("kinds"), gain.alias("gain")).filter(
             F.col("gain") >= LEAST_GAIN).select("context", (total + kinds).alias("size"), ((total - seen + kinds) / (total + kinds)).alias("rest")), "contexts")
+        if kept.isEmpty():
+            return weights, length - 2
         p = F.log10(n / F.col("size") + F.col("rest") * F.pow(F.lit(10.0), "shorter_p"))
         level = stored(counted.join(kept, "context", "left").select(
             F.xxhash64("context", "shorter").alias("id"), "n", F.coalesce(p, "shorter_p").alias("p"), (p - F.col("shorter_p") - F.log10("rest")).alias("weight")), "tree-level")
         weights += [level.filter("weight is not null").select("id", "n", "weight"),
                     kept.select(F.col("context").alias("id"), F.col("size").alias("n"), F.log10("rest").alias("weight"))]
-    return weights
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -170,7 +176,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     # Every token starts from the probability of an unseen one.
     above = F.col("p") - unseen
     weights = words.select("id", "n", F.lit(1).alias("known"), above.alias("base"), above.alias("weight"))
-    for part in fit_tree(texts, words):
+    parts, depth = fit_tree(texts, words)
+    for part in parts:
         weights = weights.unionByName(part.select("id", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "weight"))
     weights = stored(weights.groupBy("id").agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "weight")]), "weights")
     is_common = F.col("n") >= max(COMMON * n_all, 1)
@@ -189,7 +196,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             rows = np.fromiter(row, np.int64, batch.num_rows)
             words = _word_ids(distinct)[codes]
             sums, rare = np.zeros((3, batch.num_rows)), []
-            for sequence, fits in [(words, np.ones(len(words), bool)), *((s, f) for s, _, f in _sequences(words, starts, DEPTH + 1))]:
+            for sequence, fits in [(words, np.ones(len(words), bool)), *((s, f) for s, _, f in _sequences(words, starts, depth + 1))]:
                 at = np.flatnonzero(fits & _may_hold(sketch, sequence))
                 place, found = _find(ids, sequence[at])
                 for total, value in zip(sums, values):

@@ -99,7 +99,7 @@ def test_language_model_counts_and_gains(spark):
     assert all(got[i]["score"] > 0.7 * got[i]["base_score"] for i in range(1, 60, 5))
 
 
-def tree_scores(texts, learn, depth=2):
+def tree_scores(texts, learn, depth=8):
     """Scores by a suffix tree of plain dictionaries."""
     split = [["\n", *t.split(), "\n"] for t in texts]
     counts = [Counter(tuple(w[i - k:i + 1]) for w, known in zip(split, learn) if known for i in range(max(k, 1), len(w))) for k in range(depth + 1)]
