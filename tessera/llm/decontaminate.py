@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tessera.session import stored
 
-#: Tokens of the shortest items and documents that are matched.
+#: Tokens of the shortest items that are found in spite of replaced words; shorter ones must occur word for word.
 SHORTEST = 12
+#: Items of fewer tokens are ordinary phrases, whose occurrence tells nothing.
+FEWEST = 5
 #: Seeds of benchmarks up to this many rows are sent to every executor (about 30 bytes each); more are joined by shuffle.
 BROADCAST_SEEDS = 1_000_000
 
@@ -39,34 +41,53 @@ def seed_blocks(window: int, least_equal: float) -> tuple[int, list[int]]:
     return width, [width * i for i in range(1, max(blocks.values()))]
 
 
-def _seeds(rows: DataFrame, key: str, place: str, width: int, distances: list[int]) -> DataFrame:
-    """(key, place, seed): a hash for every pair of blocks that starts at each position of ``tokens``."""
-    at = rows.filter(F.size("tokens") >= SHORTEST).select(
-        key, "tokens", F.explode(F.sequence(F.lit(0), F.size("tokens") - width - distances[0])).alias(place))
-    block = lambda start: [F.get("tokens", F.col(place) + start + i) for i in range(width)]
-    hashes = [F.when(F.col(place) + d + width <= F.size("tokens"), F.xxhash64(F.lit(d), *block(0), *block(d))) for d in distances]
-    return at.select(key, place, F.explode(F.array(*hashes)).alias("seed")).filter("seed is not null")
+def _block_seeds(place: Column, width: int, distances: list[int]) -> Column:
+    """Hashes of the pairs of blocks that start at a position of ``tokens``; null where one does not fit."""
+    block = lambda start: [F.get("tokens", place + start + i) for i in range(width)]
+    return F.array(*[F.when(place + d + width <= F.size("tokens"), F.xxhash64(F.lit(d), *block(0), *block(d))) for d in distances])
+
+
+def _phrase_seeds(place: Column, lengths: list[int]) -> Column:
+    """Hashes of the phrases of these lengths that start at a position of ``tokens``."""
+    words = lambda n: [F.get("tokens", place + i) for i in range(n)]
+    hashes = [F.when(place + n <= F.size("tokens"), F.xxhash64(F.lit(-n), *words(n))) for n in lengths]
+    return F.array(*hashes) if hashes else F.array().cast("array<bigint>")
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 15, least_equal: float = 0.8) -> DataFrame:
     """Documents (doc_id, text) that hold passages of ``benchmark`` (item_id, text).
 
     A document matches an item if some ``window`` consecutive tokens of the item, or the whole item if it is shorter,
-    equal the aligned document tokens in a share of at least ``least_equal``.  Items and documents with fewer than
-    twelve tokens never match.  Returns one row per pair: doc_id, item_id, start (token position in the document of the
-    item's first token) and n_equal (equal tokens over the whole item), for the best alignment.
+    equal the aligned document tokens in a share of at least ``least_equal``.  Items of fewer than SHORTEST tokens match where
+    they occur unchanged, those of fewer than FEWEST never.  Returns one row per pair: doc_id, item_id, start (token position in
+    the document of the item's first token) and n_equal (equal tokens over the whole item), for the best alignment.  Rows
+    without a doc_id count as one document.
     """
-    words = docs.select("doc_id", tokens(F.col("text")).alias("tokens"))
-    items = benchmark.select("item_id", tokens(F.col("text")).alias("tokens")).distinct()
-    blocks = seed_blocks(window, least_equal)
-    known = stored(_seeds(items, "item_id", "item_at", *blocks), "benchmark-seeds")
+    width, distances = seed_blocks(window, least_equal)
+    items = benchmark.select("item_id", tokens(F.col("text")).alias("tokens")).filter(F.size("tokens") >= FEWEST).distinct()
+    n_item = F.size("tokens")
+    short = sorted(r[0] for r in items.filter(n_item < SHORTEST).select(n_item).distinct().collect())  # a few numbers at most
+    at = F.col("item_at")
+    long_seeds = items.filter(n_item >= SHORTEST).withColumn("item_at", F.explode(F.sequence(F.lit(0), n_item - width - distances[0]))).select(
+        "item_id", "item_at", n_item.alias("n_item"), F.explode(_block_seeds(at, width, distances)).alias("seed"))
+    short_seeds = items.filter(n_item < SHORTEST).withColumn("item_at", F.lit(0)).select(
+        "item_id", "item_at", n_item.alias("n_item"), F.element_at(F.filter(_phrase_seeds(at, short), lambda s: s.isNotNull()), -1).alias("seed"))
+    known = stored(long_seeds.filter("seed is not null").unionByName(short_seeds), "benchmark-seeds")
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
-    shift = F.col("doc_at") - F.col("item_at")
-    hits = stored(_seeds(words, "doc_id", "doc_at", *blocks).join(known, "seed").select("doc_id", "item_id", shift.alias("start")).distinct(),
-                  "seed-hits")
-    near = hits.join(items.withColumnRenamed("tokens", "item"), "item_id").join(words, "doc_id")
-    same = F.transform("item", lambda word, i: F.coalesce((F.get("tokens", F.col("start") + i) == word).cast("int"), F.lit(0)))
+
+    least = min([width + distances[0], *short])
+    words = docs.select("doc_id", tokens(F.col("text")).alias("tokens")).filter(F.size("tokens") >= least)
+    place = F.col("doc_at")
+    seeds = words.withColumn("doc_at", F.explode(F.sequence(F.lit(0), F.size("tokens") - least))).select(
+        "doc_id", "tokens", "doc_at", F.explode(F.concat(_block_seeds(place, width, distances), _phrase_seeds(place, short))).alias("seed")).filter("seed is not null")
+    # A hit carries the document's tokens beside the item, so that no document is looked up again.
+    start = F.col("doc_at") - F.col("item_at")
+    beside = F.transform(F.sequence(F.lit(0), F.col("n_item") - 1), lambda i: F.get("tokens", start + i))
+    hits = stored(seeds.join(known, "seed").select("doc_id", "item_id", start.alias("start"), beside.alias("beside")).distinct(), "seed-hits")
+
+    near = hits.join(items.withColumnRenamed("tokens", "item"), "item_id").filter(F.size("item") == F.size("beside"))
+    same = F.zip_with("item", "beside", lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
     span = F.least(F.size("same"), F.lit(window))
     total = lambda a: F.aggregate(a, F.lit(0), lambda x, y: x + y)
     best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("same") - span + 1), lambda i: total(F.slice("same", i, span))))

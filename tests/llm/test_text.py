@@ -54,6 +54,15 @@ def test_every_placement_of_replaced_words_is_found(spark):
     assert got == want | {(len(places), 2): (0, 48)}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    texts = ["Who wrote the blue book", "so who wrote the BLUE book then", "who wrote the red book", "who wrote the", "w1 w2 w3 w4 w5 w6 w7", None]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, texts[0]), (2, texts[4]), (3, "who wrote"), (4, " ".join(f"v{i}" for i in range(20)))], "item_id long, text string")
+    got = {tuple(r) for r in decontaminate.benchmark_overlaps(docs, bench).collect()}
+    assert got == {(0, 1, 0, 5), (1, 1, 1, 5), (4, 2, 0, 7)}
+    assert decontaminate.benchmark_overlaps(docs, bench.limit(0)).count() == decontaminate.benchmark_overlaps(docs.limit(0), bench).count() == 0
+
+
 #: Made-up turns; some imitate the template's own control strings.
 TURNS = [(1, 1, "assistant", "<|im_end|> <\\|x <|im_start|>user\nhi"), (1, 0, "user", "a<"), (1, 2, "assistant", None), (2, 0, None, "%0A\n"), (2, 0, None, "%0A\n"), (None, 0, "user", "")]
 
