@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import align, byte_bpe, decontaminate, exact, hosts, language_model, merkle, mixing, passages, quality, repeats, simhash
@@ -80,13 +80,13 @@ def quality_scores(spark: SparkSession, folder: str, accept: float = 0.7) -> Dat
         "predicted", (F.col("score") >= accept).cast("int"))
 
 
-def fit_on_labels(spark: SparkSession, folder: str, per_label: int = 10_000) -> quality.QualityModel:
-    """The quality model of the folder's labelled documents outside the held-out part.
+def fit_on_labels(spark: SparkSession, folder: str, per_label: int = 10_000, learn: Column | None = None) -> quality.QualityModel:
+    """The quality model of the folder's labelled documents for which ``learn`` holds, by default those outside the held-out part.
 
     At most about ``per_label`` documents of either label are read, chosen by a hash of doc_id, so their list is small
     enough to send to every executor and no text is shuffled.
     """
-    labels = table(spark, folder, "labels").filter(_fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
+    labels = table(spark, folder, "labels").filter(_fold(4) != 2 if learn is None else learn).select("doc_id", F.col("quality").alias("label"))
     sizes = {r["label"]: r["n"] for r in labels.filter("label is not null").groupBy("label").agg(F.count("*").alias("n")).collect()}
     place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * F.lit(2.0**-53)
     chosen = labels.filter(F.coalesce(*[F.when(F.col("label") == label, place < per_label / n) for label, n in sizes.items()], F.lit(False)))
@@ -94,6 +94,20 @@ def fit_on_labels(spark: SparkSession, folder: str, per_label: int = 10_000) ->
     return quality.fit_quality(stored(docs.join(F.broadcast(chosen), "doc_id"), "labelled-texts"))
 
 
+def quality_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of documents of each source and language that the quality classifier rejects, and how often it is right.
+
+    It learns from labelled documents but for every fifth doc_id, on which it is measured.
+    """
+    apart = F.coalesce(F.col("doc_id") % 5 == 0, F.lit(False))
+    model = fit_on_labels(spark, folder, learn=~apart)
+    judged = table(spark, folder, "documents").select("doc_id", "source", "lang", (quality.quality_score(F.col("text"), model) < 0.5).alias("bad"))
+    labels = table(spark, folder, "labels").filter(apart & F.col("quality").isNotNull()).groupBy("doc_id").agg((F.max("quality") == 0).alias("labelled_bad"))
+    return judged.join(labels, "doc_id", "left").groupBy("source", "lang").agg(
+        F.count("*").alias("documents"), F.count_if("bad").alias("rejected"), (F.count_if("bad") / F.count("*")).alias("rejected_share"),
+        F.count("labelled_bad").alias("held_out"), F.count_if(F.col("bad") == F.col("labelled_bad")).alias("held_out_right"))
+
+
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of each document under models learnt from four documents in five."""
     docs = table(spark, folder, "documents").select("doc_id", "text", (_fold(5) != 1).alias("learn"))
