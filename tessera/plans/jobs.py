@@ -359,6 +359,21 @@ RENAMES = {"regions": "region", "periods": "period", "season_name": "season", "t
 DEFAULTS = {"unlim_cap": 0, "annual": 0, "reserve": 0, "curtail": 0, "retire": 0, "flex": 0, "exchange": 0}
 
 
+#: All tables of a 3.1 database, in the order in which they are created.
+TABLES_3_1 = """
+MetaData MetaDataReal SeasonLabel SectorLabel CapacityCredit CapacityFactorProcess CapacityFactorTech CapacityToActivity Commodity
+CommodityType ConstructionInput CostEmission CostFixed CostInvest CostVariable Demand DemandSpecificDistribution EndOfLifeOutput
+Efficiency EfficiencyVariable EmissionActivity EmissionEmbodied EmissionEndOfLife ExistingCapacity TechGroup LoanLifetimeProcess
+LoanRate LifetimeProcess LifetimeTech Operator OutputDualVariable OutputObjective OutputCurtailment OutputNetCapacity
+OutputBuiltCapacity OutputRetiredCapacity OutputFlowIn OutputFlowOut OutputStorageLevel OutputEmission OutputCost
+LimitGrowthCapacity LimitDegrowthCapacity LimitGrowthNewCapacity LimitDegrowthNewCapacity LimitGrowthNewCapacityDelta
+LimitDegrowthNewCapacityDelta LimitStorageLevelFraction LimitActivity LimitActivityShare LimitAnnualCapacityFactor LimitCapacity
+LimitCapacityShare LimitNewCapacity LimitNewCapacityShare LimitResource LimitSeasonalCapacityFactor LimitTechInputSplit
+LimitTechInputSplitAnnual LimitTechOutputSplit LimitTechOutputSplitAnnual LimitEmission LinkedTech PlanningReserveMargin
+RampDownHourly RampUpHourly Region ReserveCapacityDerate TimeSegmentFraction StorageDuration LifetimeSurvivalCurve TechnologyType
+TimeNext TimeOfDay TimePeriod TimeSeason TimeSeasonSequential TimePeriodType RPSRequirement TechGroupMember Technology DataSource
+DataQualityCredibility DataQualityGeography DataQualityStructure DataQualityTechnology DataQualityTime DataSet
+""".split()
 #: Lookup rows that every 3.1 database starts with: code and description.
 SEEDED = {
     "CommodityType": {"s": "source commodity", "a": "annual commodity", "p": "physical commodity", "d": "demand commodity",
@@ -366,38 +381,39 @@ SEEDED = {
     "Operator": {"e": "equal to", "le": "less than or equal to", "ge": "greater than or equal to"},
     "TechnologyType": {"p": "production technology", "pb": "baseload production technology", "ps": "storage production technology"},
     "TimePeriodType": {"e": "existing vintages", "f": "future"},
-}
+} | {table: {"1": "excellent", "2": "good", "3": "acceptable", "4": "lacking", "5": "unacceptable"} for table in TABLES_3_1 if table.startswith("DataQuality")}
 #: The version that a conformed database states, whatever it was before.
 TARGET_VERSION = {"DB_MAJOR": 3.0, "DB_MINOR": 1.0}
-#: Tables that stay empty until a selection of days fills them.
-EMPTY = ("SeasonLabel", "TimeOfDay", "TimeSeason", "TimeSeasonSequential", "TimeSegmentFraction")
+#: Metadata that a database gets unless it has its own.
+DEFAULT_METADATA = {"MetaData": {"days_per_period": 365.0}, "MetaDataReal": {"global_discount_rate": 0.03, "default_loan_rate": 0.03}}
 
 
 def schema_conform(spark: SparkSession, folder: str) -> DataFrame:
-    """Every database in the 3.1 layout: renamed columns resolved, defaults filled, missing columns NULL.
+    """Every database in the 3.1 layout: renamed columns resolved, defaults filled, missing columns NULL, all tables there.
 
     Tables differ in their columns, so ``row`` holds a row's columns as JSON, NULLs included.  Seeded rows have no
     ``row_id``; a table without rows is one line whose ``row`` is NULL.  Seasonal activity limits have no table in 3.1 and
     keep their older names, MinSeasonalActivity and MaxSeasonalActivity.
     """
     tables = DB.read_table_set(spark, folder)
-    parts = []
+    dbs = stored(TB.all_dbs(*tables.values()), "databases")
+    meta = lambda element, value: json.dumps({"element": element, "value": value, "notes": None})
+    seeds = [(table, None, json.dumps({"code": code, "description": text})) for table, rows in SEEDED.items() for code, text in rows.items()]
+    seeds += [("MetaData", None, meta(element, value)) for element, value in TARGET_VERSION.items()]
+    seeds += [(table, element, meta(element, value)) for table, rows in DEFAULT_METADATA.items() for element, value in rows.items()]
+    own = tables["model_meta"].select("db", "element").distinct()
+    seeded = dbs.crossJoin(spark.createDataFrame(seeds, "table string, element string, row string")).join(own, ["db", "element"], "left_anti")
+    out = seeded.select("db", "table", F.lit(None).cast("bigint").alias("row_id"), "row")
     for name, df in tables.items():
         target, cols = TARGET_3_1[name]
         conf = TB.schema_conform(df, {"db": "string", "row_id": "bigint", **cols}, RENAMES, DEFAULTS)
         if name == "model_meta":
             conf = conf.filter(~F.coalesce(F.col("element").isin(*TARGET_VERSION), F.lit(False)))
         table = F.concat(F.initcap("kind"), F.lit(target)) if name == "seasonal_limits" else F.lit(target)
-        parts.append(conf.select("db", table.alias("table"), "row_id",
-                                 F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row")))
-    seeds = [(table, json.dumps({"code": code, "description": text})) for table, rows in SEEDED.items() for code, text in rows.items()]
-    seeds += [("MetaData", json.dumps({"element": element, "value": value, "notes": None})) for element, value in TARGET_VERSION.items()]
-    seeds += [(table, None) for table in EMPTY]
-    extra = TB.all_dbs(*tables.values()).crossJoin(spark.createDataFrame(seeds, "table string, row string"))
-    out = extra.select("db", "table", F.lit(None).cast("bigint").alias("row_id"), "row")
-    for part in parts:
-        out = out.unionByName(part)
-    return out
+        out = out.unionByName(conf.select("db", table.alias("table"), "row_id", F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row")))
+    every = dbs.crossJoin(spark.createDataFrame([(table,) for table in TABLES_3_1], "table string"))
+    empty = every.join(out.select("db", "table").distinct(), ["db", "table"], "left_anti")
+    return out.unionByName(empty, allowMissingColumns=True)
 
 
 def reduce_and_apply_all(spark: SparkSession, folder: str, dataset: str = "base") -> DataFrame:

@@ -67,6 +67,9 @@ def test_conformed_databases_have_seeded_and_empty_tables(spark, small_dir):
         assert sorted((m["element"], m["value"]) for m in meta if m["element"].startswith("DB_M")) == [("DB_MAJOR", 3.0), ("DB_MINOR", 1.0)], db
         assert (rows["table"] == "CommodityType").sum() == 8
         assert rows[rows["table"] == "TimeSeason"]["row"].tolist() == [None]
+        assert set(J.TABLES_3_1) <= set(rows["table"]) and len(J.TABLES_3_1) == len(set(J.TABLES_3_1)) == 88
+        assert [m["element"] for m in meta].count("days_per_period") == 1
+        assert (rows["table"] == "DataQualityTime").sum() == 5 and (rows["table"] == "MetaDataReal").sum() == 2
     limits = read_table(spark, small_dir, "seasonal_limits").toPandas()["kind"].value_counts()
     assert (found["table"] == "MinSeasonalActivity").sum() == limits["min"]
     assert (found["table"] == "MaxSeasonalActivity").sum() == limits["max"]
