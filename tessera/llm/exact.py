@@ -59,7 +59,7 @@ def drop_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(text.alias("text"), text_digest(text).alias("digest"), F.col("doc_id").alias("salt_by"),
-                       F.struct(*[docs[c] for c in docs.columns if c != "text"], docs["text"].isNull().alias("_null")).alias("row"))
+                       F.struct(F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("rest"), docs["text"].isNull().alias("no_text")).alias("row"))
     # max_by skips rows whose ordering is null, so a missing doc_id orders below every other.
     order = F.coalesce(F.col("salt_by").cast("long"), F.lit(-(2**63)))
     best = _combine(
@@ -67,5 +67,5 @@ def drop_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
         [F.max_by("row", "order").alias("row"), F.max("order").alias("order")],
         [F.max_by("row", "order").alias("row")],
     )
-    return best.select(*[F.when(~F.col("row._null"), F.col("text")).alias("text") if c == "text"
-                         else F.col("row").getField(c).alias(c) for c in docs.columns])
+    return best.select(*[F.when(~F.col("row.no_text"), F.col("text")).alias("text") if c == "text"
+                         else F.col("row.rest").getField(c).alias(c) for c in docs.columns])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.session import stored
 
 #: Second-level labels that belong to the public suffix below a two-letter country domain (as in co.uk).
-COUNTRY_SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
+COUNTRY_SECOND_LEVEL = ("ac", "co", "com", "edu", "go", "gov", "ne", "net", "or", "org")
 LEVELS = ("suffix", "domain", "host")
 
 
@@ -41,16 +41,20 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
 
 
-def _levels(host: Column) -> dict[str, Column]:
-    labels = F.split(host, r"\.")
+def levels(host: Column) -> dict[str, Column]:
+    """Public suffix and registered domain of a host, without its port; an address in numbers is its own domain and suffix."""
+    name = F.regexp_replace(host, r"^.*@|:[0-9]*$", "")
+    labels = F.split(name, r"\.")
     country = (F.length(F.element_at(labels, -1)) == 2) & F.coalesce(F.get(labels, F.size(labels) - 2).isin(*COUNTRY_SECOND_LEVEL), F.lit(False))
     last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
-    return {"suffix": F.when(country, last(2)).otherwise(last(1)), "domain": F.when(country, last(3)).otherwise(last(2))}
+    address = name.rlike(r"^[0-9.]+$|^\[.*\]$")
+    return {"suffix": F.when(address, name).when(country, last(2)).otherwise(last(1)),
+            "domain": F.when(address, name).when(country, last(3)).otherwise(last(2))}
 
 
 def _strength(groups: DataFrame, parent_mean: str) -> Column:
     """Prior strength of a level by moments: large where groups differ no more than chance makes them."""
-    p = F.sum(F.col("n") * F.col(parent_mean)) / F.sum("n")
+    p = F.try_divide(F.sum(F.col("n") * F.col(parent_mean)), F.sum("n"))
     chance = F.sum(F.when(F.col("n") > 0, F.col(parent_mean) * (1 - F.col(parent_mean))))
     seen = F.sum(F.when(F.col("n") > 0, F.col("n") * F.pow(F.col("bad") / F.col("n") - F.col(parent_mean), 2)))
     spread = F.greatest(seen - chance, F.lit(0.0)) / F.greatest(F.sum("n") - F.count(F.when(F.col("n") > 0, 1)), F.lit(1))
@@ -63,7 +67,7 @@ def host_reputation(pages: DataFrame, bound_z: float = 1.645) -> DataFrame:
     Returns host, n_labelled, bad_mean and bad_floor, the lower posterior bound.
     """
     hosts = pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    hosts = stored(hosts.withColumns(_levels(F.col("host"))), "host-outcomes")
+    hosts = stored(hosts.withColumns(levels(F.col("host"))), "host-outcomes")
     prior = hosts.agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("prior"))
     above: list[str] = []
     for level in LEVELS:

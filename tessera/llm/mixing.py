@@ -60,14 +60,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, flatten: floa
     """
     rates = repetition_rates(docs, weights, flatten, budget)
     parts = F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int")
-    rates = stored(rates.select(F.col("source").alias("_of"), parts.alias("_parts"),
-                                poisson_table(F.col("rate") / parts).alias("_upto")), "repetition-rates")
-    draws = lambda a, i: a + F.size(F.filter("_upto", lambda p: p <= uniform(seed, F.col("doc_id"), i)))
-    times = F.aggregate(F.sequence(F.lit(1), F.col("_parts")), F.lit(0), draws)
+    rates = stored(rates.select("source", parts.alias("parts"), poisson_table(F.col("rate") / parts).alias("upto")), "repetition-rates")
+    draws = lambda a, i: a + F.size(F.filter("upto", lambda p: p <= uniform(seed, F.col("row.doc_id"), i)))
+    times = F.aggregate(F.sequence(F.lit(1), F.col("parts")), F.lit(0), draws)
     kept = docs.drop("copy")
     mixed = (
-        kept.join(rates, kept["source"].eqNullSafe(rates["_of"])).withColumn("_times", times).filter("_times > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-        .withColumn("_place", F.xxhash64(F.lit(seed + 1), "doc_id", "copy"))
+        kept.select(F.struct("*").alias("row")).join(rates, F.col("row.source").eqNullSafe(F.col("source")))
+        .withColumn("times", times).filter("times > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
+        .withColumn("place", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy"))
     )
-    return mixed.repartition("_place").sortWithinPartitions("_place").select(*kept.columns, "copy")
+    return mixed.repartition("place").sortWithinPartitions("place").select("row.*", "copy")

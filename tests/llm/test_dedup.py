@@ -133,3 +133,8 @@ def test_empty_tables(spark):
 
 def test_digest_of_text(spark):
     assert spark.createDataFrame([("é",)], "t string").select(exact.text_digest(F.col("t"))).first()[0] == sha256("é".encode()).hexdigest()
+
+
+def test_copies_keep_clashing_columns(spark):
+    rows = spark.createDataFrame([(1, None, 5), (2, "", 6), (3, "x", 7)], "doc_id long, text string, _null int").withColumn("rest", F.lit("clash"))
+    assert {tuple(r) for r in exact.drop_copies(rows).collect()} == {(2, "", 6, "clash"), (3, "x", 7, "clash")}

@@ -26,6 +26,20 @@ def test_urls_split_and_judged(spark):
     assert got[5][3] == "block" and got[6][3] == "allow" and len(got) == 127
 
 
+def test_domains_of_hosts(spark):
+    hosts_of = {"a.b.example.com": ("com", "example.com"), "a.or.jp": ("or.jp", "a.or.jp"), "x.co.uk:8080": ("co.uk", "x.co.uk"), "10.0.0.7": ("10.0.0.7",) * 2,
+                "[::1]:80": ("[::1]",) * 2, "localhost": ("localhost",) * 2, "": ("", "")}
+    rows = spark.createDataFrame([(h,) for h in hosts_of], "host string").withColumns(hosts.levels(F.col("host"))).collect()
+    assert {r.host: (r.suffix, r.domain) for r in rows} == hosts_of
+
+
+def test_pages_without_labels_are_allowed(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/x"), (2, None)], "page_id long, url string")
+    none = spark.createDataFrame([], "page_id long, bad int")
+    assert {r.verdict for r in hosts.judge_urls(pages, none, []).collect()} == {"allow"}
+    assert hosts.judge_urls(pages.limit(0), none, []).count() == 0
+
+
 def test_benchmark_passages_survive_substitutions(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
@@ -155,8 +169,11 @@ def test_mix_reaches_its_weights(spark):
     rows = mixing.mix_sources(docs, weights).collect()
     share = Counter(r["source"] for r in rows)
     assert share["small"] / len(rows) == pytest.approx(0.5, abs=0.03) and share["big"] / len(rows) == pytest.approx(0.25, abs=0.03)
-    assert sorted(rows) == sorted(mixing.mix_sources(docs.repartition(7), weights).collect()) if None not in share else True
+    by_id = lambda found: sorted((r["doc_id"], r["copy"]) for r in found)
+    assert by_id(rows) == by_id(mixing.mix_sources(docs.repartition(7), weights).collect())
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+    clashing = docs.withColumns({c: F.lit("clash") for c in ("_upto", "upto", "times", "place", "row", "parts")})
+    assert all(r["upto"] == r["times"] == r["row"] == "clash" for r in mixing.mix_sources(clashing, weights).collect())
 
 
 def test_poisson_table_is_a_distribution(spark):
