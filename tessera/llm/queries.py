@@ -151,7 +151,7 @@ def aligned_tokenizers(spark: SparkSession, folder: str, a: str = "byte_bpe_50k.
     found = found.withColumn("row", F.monotonically_increasing_id())
     links = found.select("row", F.explode("links").alias("link")).join(F.broadcast(stored(align.link_counts(found), "link-counts")), "link")
     scores = links.groupBy("row").agg(F.count_if(F.col("n") == F.col("most")).alias("n_best"), F.sum("n").alias("count_sum"))
-    n_links = F.size("links").cast("long")
+    counts = found.select("row", "doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_links"), "groups_sha256")
     none = F.lit(0).cast("long")
-    return found.join(scores, "row", "left").select("doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), F.coalesce("n_best", none).alias("n_best"),
-                                                    F.coalesce("count_sum", none).alias("count_sum"), "groups_sha256")
+    return counts.join(scores, "row", "left").select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", F.coalesce("n_best", none).alias("n_best"),
+                                                     F.coalesce("count_sum", none).alias("count_sum"), "groups_sha256")
