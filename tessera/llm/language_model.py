@@ -113,37 +113,47 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys
 
 
-def _count_sequences(length: int, shorter_ones):
-    """Counts of sequences of ``length`` words, leaving out those with a shorter part that is surely not stored."""
+def _count_sequences(length: int, stored_ones, kept_ones=None):
+    """Counts of sequences of ``length`` words, leaving out those with a shorter part that is surely not stored.
+
+    ``suffix`` is the context without its earliest word; it must perhaps be one of ``kept_ones``.
+    """
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in A.portions(batches):
             codes, distinct, starts = _tokens(batch.column("text"))
-            sequence = words = _word_ids(distinct)[codes]
-            for longer, context, fits in _sequences(words, starts, length):
-                last, sequence = sequence, longer
-            at = np.flatnonzero(fits & _may_hold(shorter_ones.value, context) & _may_hold(shorter_ones.value, last))
+            sequence = context = _word_ids(distinct)[codes]
+            for longer, before, fits in _sequences(sequence, starts, length):
+                last, suffix, sequence, context = sequence, context, longer, before
+            if kept_ones is not None:
+                fits = fits & _may_hold(kept_ones.value, suffix)
+            at = np.flatnonzero(fits)
+            at = at[_may_hold(stored_ones.value, context[at]) & _may_hold(stored_ones.value, last[at])]
             _, first, n = np.unique(sequence[at], return_index=True, return_counts=True)
             at = at[first]
-            yield from A.in_slices(pa.RecordBatch.from_arrays(
-                [pa.array(context[at].view(np.int64)), pa.array(last[at].view(np.int64)), pa.array(n.astype(np.int64))], names=["context", "shorter", "n"]))
+            ids = [pa.array(x[at].view(np.int64)) for x in (context, last, suffix)]
+            yield from A.in_slices(pa.RecordBatch.from_arrays([*ids, pa.array(n.astype(np.int64))], names=["context", "shorter", "suffix", "n"]))
     return task
 
 
 def fit_tree(texts: DataFrame, words: DataFrame) -> tuple[list[DataFrame], int]:
     """Weights (id, n, weight) of the sequences and contexts that the tree of ``texts`` (text) keeps, and its longest context.
 
-    ``words`` holds the id, count n and log10 probability p of each word.  Contexts get longer by a word at a time until the
-    divergence test keeps none.
+    ``words`` holds the id, count n and log10 probability p of each word.  The tree grows from its root until the divergence
+    test keeps no context: of longer sequences, only those are stored whose middle, without both end words, is a kept context
+    and whose two parts without one end word are stored.
     """
-    weights = []
+    weights, kept, share = [], None, texts.sparkSession.sparkContext.broadcast
     level = words.filter(F.col("n") >= LEAST_COUNT)
     for length in itertools.count(2):
-        sketch = texts.sparkSession.sparkContext.broadcast(_sketch(level))
-        counted = texts.mapInArrow(_count_sequences(length, sketch), "context long, shorter long, n long").groupBy("context", "shorter").agg(
-            F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
+        sketches = [share(_sketch(ids)) for ids in (level, kept and kept.select(F.col("context").alias("id"))) if ids]
+        counted = texts.mapInArrow(_count_sequences(length, *sketches), "context long, shorter long, suffix long, n long").groupBy(
+            "context", "shorter").agg(F.first("suffix").alias("suffix"), F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
+        if kept:
+            counted = counted.join(kept.select(F.col("context").alias("suffix")), "suffix", "left_semi")
         counted = stored(counted.join(level.select(F.col("id").alias("context"), F.col("n").alias("total")), "context").join(
             level.select(F.col("id").alias("shorter"), F.col("p").alias("shorter_p")), "shorter"), "sequences")
-        sketch.unpersist()
+        for sketch in sketches:
+            sketch.unpersist()
         n, total, seen, kinds = (F.col(c) for c in ("n", "total", "seen", "kinds"))
         gain = F.sum(n * (F.log(n / total) - F.col("shorter_p") * math.log(10)))
         kept = stored(counted.groupBy("context").agg(F.max("total").alias("total"), F.sum("n").alias("seen"), (F.count("*") + 1).alias("kinds"), gain.alias("gain")).filter(

@@ -137,11 +137,13 @@ def tree_scores(texts, learn, depth=8):
         size = total + len(after) + 1
         return after.get(sequence[-1], 0) / size + (total - sum(after.values()) + len(after) + 1) / size * p(sequence[1:])
 
+    stored = set(counts[0])
     for k in range(1, depth + 1):
         followers = {}
-        for sequence, n in counts[k].items():
-            if n >= 2:
-                followers.setdefault(sequence[:-1], {})[sequence[-1]] = n
+        found = {s for s, n in counts[k].items() if n >= 2 and s[:-1] in stored and s[1:] in stored and (k == 1 or s[1:-1] in kept)}
+        for sequence in found:
+            followers.setdefault(sequence[:-1], {})[sequence[-1]] = counts[k][sequence]
+        stored = found
         new = {c: (after, counts[k - 1][c]) for c, after in followers.items()
                if sum(n * math.log(n / counts[k - 1][c] / p((*c[1:], w))) for w, n in after.items()) >= 20}
         kept.update(new)
