@@ -147,8 +147,8 @@ def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokenizers(spark: SparkSession, folder: str, a: str = "byte_bpe_50k.json", b: str = "piece_bpe_32k.model") -> DataFrame:
     """How two tokenizers' tokens group in each document, and how usual its links between tokens are in the whole corpus."""
     found = align.align_texts(table(spark, folder, "documents"), byte_bpe.ranks_of_json(vocabulary(a)), vocabulary(b))
-    found = stored(found.select("doc_id", "n_a", "n_b", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "links"), "aligned-texts")
-    found = found.withColumn("row", F.monotonically_increasing_id())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    found = stored(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links"), "aligned-texts")
     links = found.select("row", F.explode("links").alias("link")).join(F.broadcast(stored(align.link_counts(found), "link-counts")), "link")
     scores = links.groupBy("row").agg(F.count_if(F.col("n") == F.col("most")).alias("n_best"), F.sum("n").alias("count_sum"))
     counts = found.select("row", "doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_links"), "groups_sha256")
