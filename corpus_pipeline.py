@@ -22,22 +22,27 @@ LEAST_QUALITY = 0.5
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that are likelier good than bad by their text, a model learnt from the folder's labels judging; empty ones as well."""
     return docs.filter(quality_score(F.col("text"), fit_on_labels(spark, sf_dir)) >= LEAST_QUALITY)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of documents with the same text, the one with the largest doc_id."""
     return drop_copies(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group whose fingerprints are linked by two differing bits at most."""
     return drop_near_duplicates(docs, shingle=3, bits=2)
 
 
 def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no passage of the folder's benchmark."""
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents repeated or left out so that each source has a share like the square root of its size, in random order."""
     return mix_sources(docs)
 
 
