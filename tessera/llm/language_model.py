@@ -34,7 +34,7 @@ COMMON = 1e-6
 LEAST_COUNT = 2
 #: The gain in nats over the training tokens that keeps a context.
 LEAST_GAIN = 20.0
-#: A sketch has 2 ** SKETCH bits.  A fuller one lets more sequences through to the exact join and changes no result.
+#: A sketch has 2 ** SKETCH bits at most.  A fuller one lets more sequences through to the exact join and changes no result.
 SKETCH = 28
 WORD_CODES = A.byte_codes(11)
 
@@ -89,11 +89,12 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sketch(ids: DataFrame) -> np.ndarray:
-    """Bits that are set for every id of the table, and by chance for some others."""
-    bit = F.shiftrightunsigned("id", 64 - SKETCH) + 1  # Spark numbers bits from 1, in buckets of some thousands
+    """Bits that are set for every id of the table, and by chance for some others: eight or more for each id if they may be as many."""
+    log = min(max((8 * ids.count()).bit_length(), 16), SKETCH)
+    bit = F.shiftrightunsigned("id", 64 - log) + 1  # Spark numbers bits from 1, in buckets of some thousands
     rows = ids.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("at")).groupBy("bucket").agg(
         F.bitmap_construct_agg("at").alias("bits"))
-    out = np.zeros((1 << SKETCH) // 8, np.uint8)
+    out = np.zeros((1 << log) // 8, np.uint8)
     for row in rows.toLocalIterator():
         start = (row["bucket"] - 1) * len(row["bits"])
         out[start:start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
@@ -101,7 +102,7 @@ def _sketch(ids: DataFrame) -> np.ndarray:
 
 
 def _may_hold(sketch: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    bit = ids >> np.uint64(64 - SKETCH)
+    bit = ids >> np.uint64(62 - len(sketch).bit_length())  # a sketch has 8 * len(sketch) bits, a power of two
     return (sketch[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0
 
 
@@ -153,7 +154,7 @@ def fit_tree(texts: DataFrame, words: DataFrame) -> tuple[list[DataFrame], int]:
         counted = stored(counted.join(level.select(F.col("id").alias("context"), F.col("n").alias("total")), "context").join(
             level.select(F.col("id").alias("shorter"), F.col("p").alias("shorter_p")), "shorter"), "sequences")
         for sketch in sketches:
-            sketch.unpersist()
+            sketch.destroy()
         n, total, seen, kinds = (F.col(c) for c in ("n", "total", "seen", "kinds"))
         gain = F.sum(n * (F.log(n / total) - F.col("shorter_p") * math.log(10)))
         kept = stored(counted.groupBy("context").agg(F.max("total").alias("total"), F.sum("n").alias("seen"), (F.count("*") + 1).alias("kinds"), gain.alias("gain")).filter(
