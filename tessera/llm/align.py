@@ -26,7 +26,7 @@ from tessera.session import stored
 #: Texts above this many bytes are read in ranges of as many.  A word longer than WORD bytes is never cut.
 RANGE, WORD = 1 << 16, 1 << 10
 #: Fragments that one task joins at a time, and bytes of text that it aligns at a time.
-FAN, PORTION = 16, 2 << 20
+FAN, PORTION = 16, 1 << 20
 #: Where both tokenizers end a token: before a space that follows anything but white space.
 WORD_START = re.compile(r"(?<=\S)(?= )")
 
