@@ -191,3 +191,19 @@ def leaf_paths(manifest: DataFrame) -> DataFrame:
 def fold(leaf: Column, path: Column) -> Column:
     """The root that a leaf and its path lead to, in hex."""
     return F.aggregate(path, leaf, lambda digest, step: F.sha2(F.concat(step["left"], digest, step["right"]), 256))
+
+
+def verify_documents(docs: DataFrame) -> DataFrame:
+    """Proof of each document against the Merkle root of all, and whether its text of today still leads there.
+
+    ``docs`` has doc_id, source, lang, n_chars, text, of which the manifest is made, and text_now.  Returns doc_id, leaf, subroot
+    (its source's root), root, proof_sha256 (digest of all siblings from the leaf up), folded_root (what the document of today and
+    the siblings lead to) and verified.  Rows without a doc_id come first in their source; repeated rows are leaves of their own.
+    """
+    digest = lambda text: row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), F.col(text))
+    now = F.when(~F.col("text_now").eqNullSafe(F.col("text")), digest("text_now"))
+    manifest = build_manifest(docs, digest("text"), F.col("source"), F.col("doc_id"), F.col("doc_id"), now.alias("now"))
+    root, both = F.lit(root_of(manifest)).cast("string"), lambda step: F.concat(step["left"], step["right"])
+    found = leaf_paths(manifest).withColumn("folded_root", fold(F.coalesce("about.now", "leaf"), F.col("path")))
+    return found.select("about.doc_id", "leaf", "subroot", root.alias("root"), F.sha2(F.array_join(F.transform("path", both), ""), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == root).alias("verified"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import align, byte_bpe, decontaminate, exact, hosts, language_model, merkle, mixing, passages, quality, repeats, simhash
+from tessera.llm import align, byte_bpe, decontaminate, exact, hosts, language_model, mixing, passages, quality, repeats, simhash
 from tessera.session import stored
 
 
@@ -128,22 +128,6 @@ def encoded_texts(spark: SparkSession, folder: str, ranks: str = "byte_bpe_50k.t
                         F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
-def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Proof of each document against the corpus's Merkle root, and whether it still leads there.
-
-    In one document of five, A-Z are lower-cased after the manifest is made, as a change that the proof must reveal.
-    """
-    docs = table(spark, folder, "documents")
-    digest = lambda text: merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
-    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    now = F.when(changed, digest(hosts.ascii_lower(F.col("text"))))
-    manifest = merkle.build_manifest(docs, digest(F.col("text")), F.col("source"), F.col("doc_id"), F.col("doc_id"), now.alias("now"))
-    root, side = F.lit(merkle.root_of(manifest)).cast("string"), lambda step: F.concat(step["left"], step["right"])
-    found = merkle.leaf_paths(manifest).withColumn("folded_root", merkle.fold(F.coalesce("about.now", "leaf"), F.col("path")))
-    return found.select("about.doc_id", "leaf", "subroot", root.alias("root"), F.sha2(F.array_join(F.transform("path", side), ""), 256).alias("proof_sha256"),
-                        "folded_root", (F.col("folded_root") == root).alias("verified"))
-
-
 def aligned_tokenizers(spark: SparkSession, folder: str, a: str = "byte_bpe_50k.json", b: str = "piece_bpe_32k.model") -> DataFrame:
     """How two tokenizers' tokens group in each document, and how usual its links between tokens are in the whole corpus."""
     found = align.align_texts(table(spark, folder, "documents"), byte_bpe.ranks_of_json(vocabulary(a)), vocabulary(b))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import zlib
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import merkle, queries
+from tessera.llm import merkle
+from tessera.llm.hosts import ascii_lower
 
 
 def digest(text: str) -> str:
@@ -57,11 +57,12 @@ def rows(sizes: dict[str | None, int]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("sizes", [{"only": 1}, {None: 300, "": 1, "b": 17, "é": 16, "a": 2}, {"hot": 70_000, "cold": 3}, {f"s{i}": 1 for i in range(300)}])
-def test_verified_documents(spark, tmp_path, sizes):
+def test_verified_documents(spark, sizes):
     docs = rows(sizes)
     table = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long")
-    table.withColumn("tree", F.lit("clash")).withColumn("place", F.lit(0)).write.parquet(str(tmp_path / "documents.parquet"))
-    got = {r.doc_id: tuple(r) for r in queries.verified_documents(spark, str(tmp_path)).collect()}
+    now = F.when(F.col("doc_id") % 5 == 0, ascii_lower(F.col("text"))).otherwise(F.col("text"))
+    table = table.withColumns({"tree": F.lit("clash"), "place": F.lit(0), "text_now": now})
+    got = {r.doc_id: tuple(r) for r in merkle.verify_documents(table).collect()}
 
     field = lambda value: "-" if value is None else f"{len(str(value).encode())}:{value}"
     leaf = lambda doc, text: digest("".join(map(field, (doc[0], doc[3], doc[2], doc[4], text))))
@@ -74,7 +75,7 @@ def test_verified_documents(spark, tmp_path, sizes):
     root, above = tree([below[name][0] for name in names])
     for name, rest in zip(names, above):
         for doc, path in zip(by_source[name], below[name][1]):
-            folded = leaf(doc, lower(doc[1]) if zlib.crc32(str(doc[0]).encode()) % 5 == 0 else doc[1])
+            folded = leaf(doc, lower(doc[1]) if doc[0] % 5 == 0 else doc[1])
             for left, right in path + rest:
                 folded = digest(left + folded + right)
             proof = digest("".join(a + b for a, b in path + rest))
@@ -82,10 +83,10 @@ def test_verified_documents(spark, tmp_path, sizes):
     assert not got
 
 
-def test_repeated_rows_missing_ids_and_empty_tables(spark, tmp_path):
+def test_repeated_rows_missing_ids_and_empty_tables(spark):
     table = spark.createDataFrame([(None, "x", None, None, None), (None, "x", None, None, None), (1, None, "a", "b", 2)],
                                   "doc_id long, text string, lang string, source string, n_chars long")
-    table.write.parquet(str(tmp_path / "some" / "documents.parquet"))
-    table.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
-    assert all(r.verified for r in queries.verified_documents(spark, str(tmp_path / "some")).collect() if r.doc_id is None)
-    assert queries.verified_documents(spark, str(tmp_path / "none")).count() == 0
+    table = table.withColumn("text_now", F.col("text"))
+    found = merkle.verify_documents(table).collect()
+    assert len(found) == 3 and all(r.verified for r in found)
+    assert merkle.verify_documents(table.limit(0)).count() == 0
