@@ -81,9 +81,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 15,
     place = F.col("doc_at")
     seeds = words.withColumn("doc_at", F.explode(F.sequence(F.lit(0), F.size("tokens") - least))).select(
         "doc_id", "tokens", "doc_at", F.explode(F.concat(_block_seeds(place, width, distances), _phrase_seeds(place, short))).alias("seed")).filter("seed is not null")
-    # A hit carries the document's tokens beside the item, so that no document is looked up again.
+    # A hit carries the document's tokens beside the item, so that no document is looked up again, and no more of them: Spark
+    # holds all hits of a document at once, and there may be as many as it has tokens.
     start = F.col("doc_at") - F.col("item_at")
-    beside = F.transform(F.sequence(F.lit(0), F.col("n_item") - 1), lambda i: F.get("tokens", start + i))
+    before, after = F.greatest(-start, F.lit(0)), F.greatest(start + F.col("n_item") - F.size("tokens"), F.lit(0))
+    nothing = lambda n: F.array_repeat(F.lit(None).cast("string"), n)
+    beside = F.concat(nothing(before), F.slice("tokens", start + before + 1, F.col("n_item") - before - after), nothing(after))
     hits = stored(seeds.join(known, "seed").select("doc_id", "item_id", start.alias("start"), beside.alias("beside")).distinct(), "seed-hits")
 
     near = hits.join(items.withColumnRenamed("tokens", "item"), "item_id").filter(F.size("item") == F.size("beside"))

@@ -54,6 +54,14 @@ def test_benchmark_passages_survive_substitutions(spark):
     assert {r["doc_id"] for r in decontaminate.drop_contaminated(docs, bench).collect()} == {2, 3, 5, 6}
 
 
+def test_a_long_document_may_repeat_a_passage_in_every_line(spark):
+    item = [f"w{i}" for i in range(30)]
+    docs = spark.createDataFrame([(i, " ".join(item * 1500)) for i in range(4)] + [(4, " ".join(item[10:])), (5, " ".join(item[:20]))], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {tuple(r) for r in decontaminate.benchmark_overlaps(docs, bench).collect()}
+    assert got == {(i, 1, 0, 30) for i in range(4)} | {(4, 1, -10, 20), (5, 1, 0, 20)}
+
+
 def test_every_placement_of_replaced_words_is_found(spark):
     item = [f"w{i}" for i in range(15)]
     places = [c for n in range(5) for c in itertools.combinations(range(15), n)]
