@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
+from tessera.operators import pca, periods
 from tessera.plans import jobs as J
 from tessera.plans import prepare as P
 
@@ -53,3 +55,26 @@ def test_component_scores_match_numpy(spark, small_dir):
             if abs(vecs[:, k].sum()) < 1e-9:  # loadings summing to 0: the sign rule cannot decide
                 want = want if np.dot(m, want) >= 0 else -want
             np.testing.assert_allclose(m, want, rtol=1e-6, atol=1e-6 * np.abs(want).max())
+
+
+def test_components_of_small_and_large_groups_together(spark):
+    rng = np.random.default_rng(4)
+    factors = rng.normal(size=(60, 3)) * [9, 5, 3]
+    rows = [(d, f"s{i}", t, float(v)) for d, n in (("large", 40), ("small", 3), ("tiny", 1)) for i in range(n)
+            for t, v in enumerate(factors @ rng.normal(size=3) + 0.01 * rng.normal(size=60))]
+    z = spark.createDataFrame(rows, "dataset string, series string, t long, z double")
+    scores = lambda df: {(r["dataset"], r["component"], r["t"]): r["score"] for r in pca.component_scores(df, 3).collect()}
+    together = scores(z)
+    assert len(together) == 60 * (3 + 3 + 1)
+    for d in ("large", "small"):
+        alone = scores(z.filter(z.dataset == d))
+        assert {k: v for k, v in together.items() if k[0] == d} == pytest.approx(alone, abs=1e-5)
+
+
+@pytest.mark.parametrize("horizon,steps", [(None, 24), (60, 24), (None, 7)])
+def test_profiles_equal_those_of_single_hours(spark, horizon, steps):
+    rows = [("a", s, t, None if t % 11 == 0 else float(t * t % 17)) for s in "xy" for t in range(-3, 75) if not (s == "y" and t < 50)] + [("b", "c", 3, 2.0), ("b", "n", 4, None)]
+    points = spark.createDataFrame(rows, "dataset string, series string, t long, value double")
+    table = lambda df: {tuple(r[:3]): (r["vec"], r["n_real"]) for r in df.collect()}
+    want = table(periods.period_vectors(periods.dense_cells(points, horizon, steps), steps))
+    assert table(periods.period_profiles(points, horizon, steps)) == want
