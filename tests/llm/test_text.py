@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, decontaminate, hosts, language_model, mixing, quality
+from tessera.llm import chat, decontaminate, hosts, language_model, mixing, quality, queries
 
 
 def test_urls_split_and_judged(spark):
@@ -173,6 +173,12 @@ def test_rare_phrases_are_learnt_in_a_large_corpus(spark, monkeypatch, common):
     assert got[300]["score"] > got[300]["base_score"] + 5 and got[300]["score"] > got[301]["score"] + 3
 
 
+def test_documents_without_a_number_are_learnt_from(spark, tmp_path):
+    spark.createDataFrame([(None, "red apple"), (None, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.text_likelihood(spark, str(tmp_path)).collect()
+    assert sorted((r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) for r in rows) == [(False, 1, 1, 4), (False, 3, 3, 4)]
+
+
 def test_mix_reaches_its_weights(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("x" * 9).alias("text"), F.when(F.col("id") % 3 > 0, F.lit("big")).when(F.col("id") % 2 == 0, F.lit("small")).alias("source"), F.lit(0).alias("copy"))
     weights = spark.createDataFrame([("big", 1.0), ("small", 2.0), (None, 1.0)], "source string, weight double")
