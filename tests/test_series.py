@@ -78,3 +78,18 @@ def test_profiles_equal_those_of_single_hours(spark, horizon, steps):
     table = lambda df: {tuple(r[:3]): (r["vec"], r["n_real"]) for r in df.collect()}
     want = table(periods.period_vectors(periods.dense_cells(points, horizon, steps), steps))
     assert table(periods.period_profiles(points, horizon, steps)) == want
+
+
+def test_components_that_hardly_stand_out_need_few_passes(spark, monkeypatch):
+    """Made-up series of noise: the variances along the components nearly equal the rest."""
+    rng = np.random.default_rng(3)
+    values = rng.normal(size=(600, 300))
+    z = (values - values.mean(0)) / values.std(0)
+    frame = pd.DataFrame({"dataset": "d", "series": np.repeat([f"s{i:03d}" for i in range(300)], 600), "t": np.tile(np.arange(600), 300), "z": z.T.ravel()})
+    passes, products = [], pca._products
+    monkeypatch.setattr(pca, "_products", lambda *args: passes.append(1) or products(*args))
+    got = pca.component_scores(spark.createDataFrame(frame), 6).toPandas().pivot(index="t", columns="component", values="score").to_numpy()
+    vectors = np.linalg.svd(z, full_matrices=False)[2][:6].T
+    want = z @ (vectors * np.where(vectors.sum(0) < 0, -1, 1))
+    np.testing.assert_allclose(got, want, atol=1e-4 * np.abs(want).max())
+    assert len(passes) <= 10
