@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,6 +11,7 @@ import pytest
 from tessera.operators import pca, periods
 from tessera.plans import jobs as J
 from tessera.plans import prepare as P
+from tessera.sources import weather
 
 from test_clustering import _clean
 
@@ -93,3 +96,12 @@ def test_components_that_hardly_stand_out_need_few_passes(spark, monkeypatch):
     want = z @ (vectors * np.where(vectors.sum(0) < 0, -1, 1))
     np.testing.assert_allclose(got, want, atol=1e-4 * np.abs(want).max())
     assert len(passes) <= 10
+
+
+def test_many_readings_are_merged_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(weather, "READINGS_PER_TASK", 50)
+    rows = [(i, "d", f"s{i % 40}", "z", "load", datetime.datetime(2018, 1, 1, i // 40), float(i), datetime.datetime(2018, 1, 2)) for i in range(800)]
+    readings = spark.createDataFrame(rows, "obs_id long, dataset string, series string, zone string, variable string, ts timestamp_ntz, value double, received_at timestamp_ntz")
+    clean = weather.clean_points(readings)
+    assert clean.rdd.getNumPartitions() == 16
+    assert {(r["series"], r["t"], r["value"]) for r in clean.collect()} == {(f"s{i % 40}", i // 40, float(i)) for i in range(800)}
