@@ -74,26 +74,23 @@ def represent_distribution(cells: DataFrame, assignment: DataFrame, steps: int =
     return out.select(*CENTRE_KEY, value.alias("value"))
 
 
-def represent_distribution_global(cells: DataFrame, assignment: DataFrame) -> DataFrame:
+def represent_distribution_global(vectors: DataFrame, cells: DataFrame, assignment: DataFrame) -> DataFrame:
     """Distribution-preserving centres over the whole series.
 
     Per (dataset, series): cells (cluster, step) are ranked by the cluster mean at that step; walking the
     ranks, each cell takes the next slice of the ascending series values, as long as its cluster has
-    members, and its value is that slice's mean.  The slices partition the series exactly.
+    members, and its value is that slice's mean.  The slices partition the series exactly.  A series' values are sorted as
+    one array of its length, which the calendar bounds.
     """
-    members = _members(cells, assignment)
-    sizes = assignment.groupBy("dataset", "cluster").agg(F.count("*").alias("n"))
-    means = members.groupBy(*CENTRE_KEY).agg(F.avg("x").alias("m")).join(sizes, ["dataset", "cluster"])
-    w = Window.partitionBy("dataset", "series").orderBy("m", "cluster", "step")
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    slots = means.withColumn("_end", F.sum("n").over(run)).withColumn("_start", F.col("_end") - F.col("n"))
-    owners = slots.select(
-        "dataset", "series", "cluster", "step",
-        F.explode(F.sequence(F.col("_start"), F.col("_end") - 1)).alias("_i"),
-    )
-    wv = Window.partitionBy("dataset", "series").orderBy("x", "period_idx", "step")
-    ordered = members.select("dataset", "series", "x", (F.row_number().over(wv) - 1).alias("_i"))
-    return owners.join(ordered, ["dataset", "series", "_i"]).groupBy(*CENTRE_KEY).agg(F.avg("x").alias("value"))
+    sizes = assignment.groupBy("dataset", "cluster").agg(F.count("*").cast("int").alias("n"))
+    means = represent_mean(cells, assignment).join(sizes, ["dataset", "cluster"])
+    run = Window.partitionBy("dataset", "series").orderBy("value", "cluster", "step").rowsBetween(Window.unboundedPreceding, 0)
+    slots = means.withColumn("start", (F.sum("n").over(run) - F.col("n") + 1).cast("int"))
+    slots = slots.groupBy("dataset", "series").agg(F.collect_list(F.struct("cluster", "step", "start", "n")).alias("slots"))
+    ordered = vectors.groupBy("dataset", "series").agg(F.sort_array(F.flatten(F.collect_list("vec"))).alias("x"))
+    mean = lambda s: F.aggregate(F.slice("x", s["start"], s["n"]), F.lit(0.0), lambda a, b: a + b) / s["n"]
+    filled = F.transform("slots", lambda s: F.struct(s["cluster"].alias("cluster"), s["step"].alias("step"), mean(s).alias("value")))
+    return ordered.join(slots, ["dataset", "series"]).select("dataset", "series", F.inline(filled)).select(*CENTRE_KEY, "value")
 
 
 def cluster_sizes(assignment: DataFrame) -> DataFrame:
