@@ -1,7 +1,7 @@
 """Segmenting typical periods: merging adjacent steps into fewer segments with durations.
 
 Per (dataset, cluster) the squared distances between the steps of the typical period (summed over series)
-form a steps x steps matrix, computed by a Spark self-join per series.  Adjacent Ward merging on that small
+form a steps x steps matrix, computed by Spark from one row per series.  Adjacent Ward merging on that small
 matrix runs in one pandas task per typical period.
 """
 
@@ -23,11 +23,11 @@ SEG_SCHEMA = T.StructType([
 
 def step_distances(centres: DataFrame) -> DataFrame:
     """(dataset, cluster, i, j, d2) for steps i < j of each typical period."""
-    a = centres.select("dataset", "cluster", "series", F.col("step").alias("i"), F.col("value").alias("vi"))
-    b = centres.select("dataset", "cluster", "series", F.col("step").alias("j"), F.col("value").alias("vj"))
-    return a.join(b, ["dataset", "cluster", "series"]).filter(F.col("i") < F.col("j")).groupBy(
-        "dataset", "cluster", "i", "j"
-    ).agg(F.sum((F.col("vi") - F.col("vj")) ** 2).alias("d2"))
+    days = centres.groupBy("dataset", "series", "cluster").agg(F.collect_list(F.struct("step", "value")).alias("day"))
+    first = days.select("dataset", "cluster", "day", F.explode("day").alias("a"))
+    pairs = first.select("dataset", "cluster", "a", F.explode("day").alias("b")).filter("a.step < b.step")
+    return pairs.groupBy("dataset", "cluster", F.col("a.step").alias("i"), F.col("b.step").alias("j")).agg(
+        F.sum((F.col("a.value") - F.col("b.value")) ** 2).alias("d2"))
 
 
 def step_segments_of(centres: DataFrame, n_segments: int) -> DataFrame:
